@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .params import ReportParams
 from .plans import lines as L
+from .plans import analysis as A
+from .plans import quality as Q
 from .plans import report as R
+from .plans import sales as S
 from .session import scratch_path
 from .sources import load_tables
 from .storage import store
@@ -106,3 +109,186 @@ def commission_report_by_month(spark: SparkSession, source_dir: str) -> DataFram
 
 def commission_report_by_attendant_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.commission_report(_t(spark, source_dir), DEFAULT, attendant_key="id")
+
+
+# Sales cubes over active lines.
+
+def product_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.product_daily_volume(_t(spark, source_dir))
+
+
+def session_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.session_summary(_t(spark, source_dir))
+
+
+def receipt_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.receipt_totals(_t(spark, source_dir))
+
+
+def discount_surcharge_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.discount_surcharge_summary(_t(spark, source_dir))
+
+
+def product_margin_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.product_margin_monthly(_t(spark, source_dir))
+
+
+def attendant_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.attendant_return_rate(_t(spark, source_dir))
+
+
+def station_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.station_daily_kpis(_t(spark, source_dir))
+
+
+def top_attendants_by_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.top_attendants_by_volume(_t(spark, source_dir))
+
+
+def top_products_by_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.top_products_by_gross(_t(spark, source_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.hourly_sales_profile(_t(spark, source_dir))
+
+
+def fuel_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fuel_price_history(_t(spark, source_dir), DEFAULT)
+
+
+def fuel_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fuel_price_changes(_t(spark, source_dir), DEFAULT)
+
+
+def fuel_mix_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fuel_mix_share(_t(spark, source_dir))
+
+
+def approx_distinct_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.approx_distinct_receipts(_t(spark, source_dir))
+
+
+def fill_volume_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.fill_volume_quantiles(_t(spark, source_dir), DEFAULT)
+
+
+def audit_sample_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.audit_sample_lines(_t(spark, source_dir))
+
+
+def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.returns_by_product(_t(spark, source_dir))
+
+
+def cancellation_rate_by_attendant(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.cancellation_rate_by_attendant(_t(spark, source_dir))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.late_arrivals(_t(spark, source_dir))
+
+
+def sale_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.sale_date_mismatch(_t(spark, source_dir))
+
+
+# Analyses of the report.
+
+def attendant_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.attendant_monthly_summary(_t(spark, source_dir), DEFAULT)
+
+
+def commission_payout_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.commission_payout_monthly(_t(spark, source_dir), DEFAULT)
+
+
+def target_hit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.target_hit_rates(_t(spark, source_dir), DEFAULT)
+
+
+def award_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.award_sensitivity(_t(spark, source_dir), DEFAULT)
+
+
+def line_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.line_margin(_t(spark, source_dir), DEFAULT)
+
+
+def unpriced_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unpriced_sale_lines(_t(spark, source_dir), DEFAULT)
+
+
+def attendant_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.attendant_running_totals(_t(spark, source_dir), DEFAULT)
+
+
+def first_target_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.first_target_day(_t(spark, source_dir), DEFAULT)
+
+
+def award_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.award_streaks(_t(spark, source_dir), DEFAULT)
+
+
+def unusual_attendant_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.unusual_attendant_days(_t(spark, source_dir), DEFAULT)
+
+
+def daily_volume_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.daily_volume_percentiles(_t(spark, source_dir), DEFAULT)
+
+
+def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.category_sales_rollup(_t(spark, source_dir), DEFAULT)
+
+
+# Data quality.
+
+def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.load_sources(spark, source_dir, scratch_path(spark, "curated"))
+
+
+def quarantine_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = scratch_path(spark, "sale_lines_checked")
+    return Q.quarantine_sale_lines(_t(spark, source_dir), f"{base}/clean", f"{base}/quarantine")
+
+
+def dedupe_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store(Q.dedupe_sale_lines(_t(spark, source_dir)), scratch_path(spark, "sale_lines_dedup"))
+
+
+def receipt_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.receipt_current_state(_t(spark, source_dir))
+
+
+def key_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.key_uniqueness_check(_t(spark, source_dir))
+
+
+def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.referential_integrity_report(_t(spark, source_dir))
+
+
+def category_cycle_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.category_cycle_check(_t(spark, source_dir))
+
+
+def category_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.category_paths(_t(spark, source_dir))
+
+
+def flag_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.flag_value_profile(_t(spark, source_dir))
+
+
+def dangling_return_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.dangling_return_links(_t(spark, source_dir))
+
+
+def namesake_attendants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.namesake_attendants(_t(spark, source_dir))
+
+
+def attendant_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.attendant_name_variants(_t(spark, source_dir))

@@ -92,18 +92,26 @@ def active_lines(
     line_cols: Sequence[str] = (),
     receipt_cols: Sequence[str] = (),
     session_cols: Sequence[str] = ("id_empresa", "data_movimento"),
+    keep_session_id: bool = False,
+    flags: bool = True,
 ) -> DataFrame:
     """Distinct sale lines whose current receipt and session exist, both flags exactly 'N'.
 
     Returns the line keys plus the requested line, receipt-state and session
-    columns.  No date, product or station filter applies.
+    columns.  No date, product or station filter applies.  With ``flags``
+    False the cancellation flags are ignored (only existence is required).
     """
-    lines = t.item_venda_cf.where(F.col("cancelado") == ACTIVE_FLAG).select(*LINE_KEYS, *line_cols)
-    receipts = receipt_state(t.venda_cf).where("ativa").select(
-        "id_venda_cf", "id_movimento_venda_terminal", *receipt_cols
-    )
+    lines = t.item_venda_cf
+    receipts = receipt_state(t.venda_cf)
+    if flags:
+        lines = lines.where(F.col("cancelado") == ACTIVE_FLAG)
+        receipts = receipts.where("ativa")
+    lines = lines.select(*LINE_KEYS, *line_cols)
+    receipts = receipts.select("id_venda_cf", "id_movimento_venda_terminal", *receipt_cols)
     sessions = t.movimento_venda_terminal.select("id_movimento_venda_terminal", *session_cols)
-    scoped = receipts.join(sessions, "id_movimento_venda_terminal").drop("id_movimento_venda_terminal")
+    scoped = receipts.join(sessions, "id_movimento_venda_terminal")
+    if not keep_session_id:
+        scoped = scoped.drop("id_movimento_venda_terminal")
     return drop_replays(lines.join(scoped, "id_venda_cf"), LINE_KEYS)
 
 
@@ -120,6 +128,7 @@ def report_line_facts(
     t: PosTables,
     params: ReportParams = ReportParams(),
     line_cols: Sequence[str] = ("id_item", "id_atendente", "quantidade", "total_bruto"),
+    monthly: bool = False,
 ) -> DataFrame:
     """Valid report lines before attendant names are attached.
 
@@ -127,14 +136,17 @@ def report_line_facts(
     version), its session belongs to the station (or to any existing station
     when ``company_id`` is None), the session date and the dates of the
     receipt and sale timestamps all lie in the period, and its product is in
-    scope.  The attendant's existence is checked where names are attached.
-    Columns: line keys, ``id_empresa``, ``data_movimento`` and ``line_cols``.
+    scope.  With ``monthly`` every calendar month of the range is a period of
+    its own: the three dates must also share the session's month, exactly as
+    if the report were run once per month.  The attendant's existence is
+    checked where names are attached.  Columns: line keys, ``id_empresa``,
+    ``data_movimento`` and ``line_cols``.
     """
     ids = [int(i) for i in params.product_ids]
     products = _maybe_broadcast(
         products_in_scope(t, params).select("id_item"), len(ids), BROADCAST_PRODUCT_LIMIT
     )
-    cols = list(dict.fromkeys(["id_item", "id_atendente", *line_cols]))
+    cols = list(dict.fromkeys(["id_item", "id_atendente", *line_cols, *(["data_venda"] if monthly else [])]))
     lines = (
         t.item_venda_cf.where(
             (F.col("cancelado") == ACTIVE_FLAG)
@@ -158,11 +170,20 @@ def report_line_facts(
         "id_movimento_venda_terminal", "id_empresa", "data_movimento"
     )
     scoped = (
-        receipts.select("id_venda_cf", "id_movimento_venda_terminal")
+        receipts.select("id_venda_cf", "id_movimento_venda_terminal", *(["data_cupom"] if monthly else []))
         .join(sessions, "id_movimento_venda_terminal")
         .drop("id_movimento_venda_terminal")
     )
-    return drop_replays(lines.join(scoped, "id_venda_cf"), LINE_KEYS)
+    joined = lines.join(scoped, "id_venda_cf")
+    if monthly:
+        month = F.trunc("data_movimento", "month")
+        joined = joined.where(
+            (F.trunc(F.to_date("data_cupom"), "month") == month)
+            & (F.trunc(F.to_date("data_venda"), "month") == month)
+        ).drop("data_cupom")
+        if "data_venda" not in line_cols:
+            joined = joined.drop("data_venda")
+    return drop_replays(joined, LINE_KEYS)
 
 
 def station_names(t: PosTables, params: ReportParams) -> DataFrame:

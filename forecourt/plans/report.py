@@ -190,9 +190,15 @@ def _number_in_order(df: DataFrame, order) -> DataFrame:
     )
 
 
-def _day_keys(attendant_key: str, by_month: bool) -> list[str]:
+def _day_keys(attendant_key: str, by_month: bool, station_key: bool = False) -> list[str]:
     first = "atendente" if attendant_key == "name" else "id_pessoa"
-    return [first, *(["mes"] if by_month else []), "dia", "nome_empresa"]
+    return [
+        first,
+        *(["id_empresa"] if station_key else []),
+        *(["mes"] if by_month else []),
+        "dia",
+        "nome_empresa",
+    ]
 
 
 def attendant_day_totals(
@@ -202,23 +208,27 @@ def attendant_day_totals(
     by_month: bool = False,
     count_receipts: bool = False,
     fan_out: bool = True,
+    monthly: bool = False,
+    station_key: bool = False,
 ) -> DataFrame:
     """Daily totals per attendant, station name and day of month.
 
     ``attendant_key`` 'name' merges namesakes (the report's key), 'id' keeps
     them apart.  ``by_month`` keeps equal day numbers of different months
-    apart.  ``count_receipts`` counts receipts with a large fill instead of
-    lines.  Totals are first taken per (attendant id, station id, day) and only
-    then joined with names, so the name lookups touch aggregated rows only.
+    apart; ``monthly`` also applies the report's date tests month by month.
+    ``station_key`` keeps station ids apart (one report per station).
+    ``count_receipts`` counts receipts with a large fill instead of lines.
+    Totals are first taken per (attendant id, station id, day) and only then
+    joined with names, so the name lookups touch aggregated rows only.
     """
-    facts = report_line_facts(t, params, ("id_item", "id_atendente", "quantidade", "total_bruto"))
+    facts = report_line_facts(t, params, ("id_item", "id_atendente", "quantidade", "total_bruto"), monthly=monthly)
     net = _netted(facts, t, fan_out).withColumn("dia", F.dayofmonth("data_movimento"))
     fine = ["id_atendente", "id_empresa", "dia"]
-    if by_month:
+    if by_month or monthly:
         net = net.withColumn("mes", month_start(F.col("data_movimento")))
         fine.append("mes")
     qty = F.col("quantidade_liquida")
-    keys = _day_keys(attendant_key, by_month)
+    keys = _day_keys(attendant_key, by_month or monthly, station_key)
     people = attendant_names(t)
     if attendant_key == "id":
         people = people.withColumnRenamed("id_atendente", "id_pessoa").withColumn("id_atendente", F.col("id_pessoa"))
@@ -248,7 +258,11 @@ def daily_totals(t: PosTables, params: ReportParams = ReportParams(), **options)
 def daily_awards(t: PosTables, params: ReportParams = ReportParams(), **options) -> DataFrame:
     """The three awards of each attendant-day."""
     totals = attendant_day_totals(t, params, **options)
-    keys = _day_keys(options.get("attendant_key", "name"), options.get("by_month", False))
+    keys = _day_keys(
+        options.get("attendant_key", "name"),
+        options.get("by_month", False) or options.get("monthly", False),
+        options.get("station_key", False),
+    )
     ordered = [keys[0], *[k for k in keys if k not in (keys[0], "dia")], "dia"]
     return apply_awards(totals, ordered, params)
 
@@ -269,10 +283,24 @@ def commission_report(
     by_month: bool = False,
     calendars: dict[str, str] = CALENDARS,
     as_arrays: bool = True,
+    monthly: bool = False,
+    station_key: bool = False,
 ) -> DataFrame:
-    """One row per attendant with a 31-day calendar per target, 'X' on days it was met."""
-    awards = daily_awards(t, params, attendant_key=attendant_key, by_month=by_month)
-    keys = ["atendente" if attendant_key == "name" else "id_pessoa", *(["mes"] if by_month else [])]
+    """One row per attendant with a 31-day calendar per target, 'X' on days it was met.
+
+    ``monthly`` with ``station_key`` gives one report per station and month
+    (keys ``id_empresa``, ``mes``, attendant) from a single pass.
+    """
+    awards = daily_awards(
+        t, params, attendant_key=attendant_key, by_month=by_month, monthly=monthly, station_key=station_key
+    )
+    keys = [
+        *(["id_empresa"] if station_key else []),
+        *(["mes"] if (by_month or monthly) else []),
+        "atendente" if attendant_key == "name" else "id_pessoa",
+    ]
+    if not station_key and not monthly:
+        keys = [keys[-1], *keys[:-1]]
     grid = calendar_grid(awards, keys, calendars, as_arrays=as_arrays)
     if attendant_key == "id":
         names = t.pessoa.select("id_pessoa", F.col("nome").alias("atendente"))
