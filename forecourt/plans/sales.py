@@ -185,9 +185,7 @@ def _fuel_lines(t: PosTables, cols) -> DataFrame:
 
 def top_attendants_by_volume(t: PosTables, top: int = 5) -> DataFrame:
     """The ``top`` attendants by fuel volume per station and month."""
-    lines = _fuel_lines(t, ("id_atendente", "quantidade")).where(
-        F.col("id_atendente").isNotNull() & F.col("data_movimento").isNotNull()
-    )
+    lines = _fuel_lines(t, ("id_atendente", "quantidade")).where(F.col("id_atendente").isNotNull())
     per = (
         lines.withColumn("mes", month_start(F.col("data_movimento")))
         .groupBy("id_empresa", "mes", "id_atendente")
