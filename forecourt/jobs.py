@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from .params import ReportParams
 from .plans import lines as L
 from .plans import analysis as A
+from .plans import batch as B
 from .plans import quality as Q
 from .plans import report as R
 from .plans import sales as S
 from .session import scratch_path
 from .sources import load_tables
+from .streaming import ingest as SI
+from .streaming import report_stream as SR
 from .storage import store
 
 DEFAULT = ReportParams()
@@ -292,3 +295,55 @@ def namesake_attendants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attendant_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.attendant_name_variants(_t(spark, source_dir))
+
+
+# Batch maintenance.
+
+def commission_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.commission_report_backfill(_t(spark, source_dir), scratch_path(spark, "commission_report_backfill"))
+
+
+def merge_sale_lines_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.merge_sale_lines_incremental(_t(spark, source_dir), scratch_path(spark, "sale_lines_merged"))
+
+
+def merge_receipts_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.merge_receipts_incremental(_t(spark, source_dir), scratch_path(spark, "receipts_merged"))
+
+
+def incremental_daily_totals_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return B.refresh_daily_totals(_t(spark, source_dir), scratch_path(spark, "daily_totals_refresh"))
+
+
+# Streaming.
+
+def stream_sale_lines_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_sale_lines")
+    return SI.ingest_sale_lines(spark, source_dir, f"{root}/table", f"{root}/_checkpoint")
+
+
+def stream_late_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_late_lines")
+    return SI.late_line_quarantine(spark, source_dir, f"{root}/main", f"{root}/late", f"{root}/_checkpoint")
+
+
+def stream_receipt_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_receipt_cancellations")
+    return SI.receipt_cancellations(spark, source_dir, f"{root}/state", f"{root}/_checkpoint")
+
+
+def stream_hourly_fuel_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_hourly_fuel")
+    return SI.hourly_fuel_volume(spark, source_dir, _t(spark, source_dir), f"{root}/state", f"{root}/_checkpoint")
+
+
+def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SR.stream_daily_totals(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))
+
+
+def stream_commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SR.stream_commission_report(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))
+
+
+def stream_award_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SR.stream_award_alerts(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))

@@ -56,6 +56,10 @@ def descendants(
         """,
         e=_edges(edges, id_col, parent_col),
     )
+    # The expansion is stored once (it is as small as the subtree) so that the
+    # cycle test and every later use read it instead of recursing again.
+    shared_dir(spark)
+    walk = walk.checkpoint()
     back_to_root = (F.col("node") == root) & (F.col("depth") > 1)
     if not walk.where(back_to_root).isEmpty():
         raise CategoryCycleError(f"category {root} lies on a cycle of parent links")

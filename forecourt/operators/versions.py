@@ -40,7 +40,7 @@ def latest_values(
     )
 
 
-def latest_rows(df: DataFrame, key: str, order_col: str, count_as: str | None = None) -> DataFrame:
+def latest_rows(df: DataFrame, key: str | Sequence[str], order_col: str, count_as: str | None = None) -> DataFrame:
     """Per key, the whole row with the greatest ``order_col``.
 
     With ``count_as``, adds the number of distinct ``order_col`` values of the
@@ -48,10 +48,11 @@ def latest_rows(df: DataFrame, key: str, order_col: str, count_as: str | None =
     each partition; a key holds only its own few versions, so no task grows
     with the table.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
     out = df.withColumn("_pos", F.row_number().over(w))
     if count_as:
         out = out.withColumn("_rank", F.dense_rank().over(w)).withColumn(
-            count_as, F.max("_rank").over(Window.partitionBy(key)).cast("bigint")
+            count_as, F.max("_rank").over(Window.partitionBy(*keys)).cast("bigint")
         )
     return out.where(F.col("_pos") == 1).drop("_pos", "_rank")

@@ -129,6 +129,8 @@ def report_line_facts(
     params: ReportParams = ReportParams(),
     line_cols: Sequence[str] = ("id_item", "id_atendente", "quantidade", "total_bruto"),
     monthly: bool = False,
+    session_dates: DataFrame | None = None,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Valid report lines before attendant names are attached.
 
@@ -139,13 +141,15 @@ def report_line_facts(
     scope.  With ``monthly`` every calendar month of the range is a period of
     its own: the three dates must also share the session's month, exactly as
     if the report were run once per month.  The attendant's existence is
-    checked where names are attached.  Columns: line keys, ``id_empresa``,
-    ``data_movimento`` and ``line_cols``.
+    checked where names are attached.  ``session_dates`` (a ``data_movimento``
+    column) restricts the sessions to those dates; ``products`` may supply the
+    product ids in scope already resolved.  Columns: line keys,
+    ``id_empresa``, ``data_movimento`` and ``line_cols``.
     """
     ids = [int(i) for i in params.product_ids]
-    products = _maybe_broadcast(
-        products_in_scope(t, params).select("id_item"), len(ids), BROADCAST_PRODUCT_LIMIT
-    )
+    if products is None:
+        products = products_in_scope(t, params).select("id_item")
+    products = _maybe_broadcast(products, len(ids), BROADCAST_PRODUCT_LIMIT)
     cols = list(dict.fromkeys(["id_item", "id_atendente", *line_cols, *(["data_venda"] if monthly else [])]))
     lines = (
         t.item_venda_cf.where(
@@ -166,6 +170,8 @@ def report_line_facts(
         sessions = sessions.where(F.col("id_empresa") == F.lit(int(params.company_id)))
         # At most one row: station ids are unique.
         companies = F.broadcast(companies.where(F.col("id_empresa") == F.lit(int(params.company_id))))
+    if session_dates is not None:
+        sessions = sessions.join(session_dates.select("data_movimento"), "data_movimento", "left_semi")
     sessions = sessions.join(companies, "id_empresa", "left_semi").select(
         "id_movimento_venda_terminal", "id_empresa", "data_movimento"
     )

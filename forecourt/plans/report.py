@@ -44,8 +44,10 @@ def valid_line_facts(t: PosTables, params: ReportParams, line_cols: Sequence[str
     return facts.join(people, "id_atendente", "left_semi")
 
 
-def _netted(facts: DataFrame, t: PosTables, fan_out: bool = True) -> DataFrame:
-    return _net(facts, return_summary(t.sis_referencia_registro, t.item_nfe, distinct_links=not fan_out), fan_out)
+def _netted(facts: DataFrame, t: PosTables, fan_out: bool = True, summary: DataFrame | None = None) -> DataFrame:
+    if summary is None:
+        summary = return_summary(t.sis_referencia_registro, t.item_nfe, distinct_links=not fan_out)
+    return _net(facts, summary, fan_out)
 
 
 def net_of_returns(t: PosTables, params: ReportParams = ReportParams(), fan_out: bool = True) -> DataFrame:
@@ -210,6 +212,9 @@ def attendant_day_totals(
     fan_out: bool = True,
     monthly: bool = False,
     station_key: bool = False,
+    session_dates: DataFrame | None = None,
+    products: DataFrame | None = None,
+    returns: DataFrame | None = None,
 ) -> DataFrame:
     """Daily totals per attendant, station name and day of month.
 
@@ -218,11 +223,20 @@ def attendant_day_totals(
     apart; ``monthly`` also applies the report's date tests month by month.
     ``station_key`` keeps station ids apart (one report per station).
     ``count_receipts`` counts receipts with a large fill instead of lines.
+    ``session_dates``, ``products`` and ``returns`` let incremental jobs
+    restrict the sessions and reuse resolved products and return summaries.
     Totals are first taken per (attendant id, station id, day) and only then
     joined with names, so the name lookups touch aggregated rows only.
     """
-    facts = report_line_facts(t, params, ("id_item", "id_atendente", "quantidade", "total_bruto"), monthly=monthly)
-    net = _netted(facts, t, fan_out).withColumn("dia", F.dayofmonth("data_movimento"))
+    facts = report_line_facts(
+        t,
+        params,
+        ("id_item", "id_atendente", "quantidade", "total_bruto"),
+        monthly=monthly,
+        session_dates=session_dates,
+        products=products,
+    )
+    net = _netted(facts, t, fan_out, returns).withColumn("dia", F.dayofmonth("data_movimento"))
     fine = ["id_atendente", "id_empresa", "dia"]
     if by_month or monthly:
         net = net.withColumn("mes", month_start(F.col("data_movimento")))
