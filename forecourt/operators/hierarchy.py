@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-class CategoryCycleError(RuntimeError):
-    """The subtree asked for contains a cycle of parent links."""
+CYCLE_MESSAGE = "lies on a cycle of parent links"
 
 
 def _edges(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -37,18 +36,20 @@ def descendants(
 
     Returns ``(id_col, parent_col, level_col)`` and, with ``with_path``, the
     array ``caminho`` of ids from the root down to the node.  Empty when no row
-    has the root id.  Raises :class:`CategoryCycleError` when a cycle is
-    reachable from the root; that happens exactly when the root itself lies on
-    a cycle, so the expansion stops at the root's second visit and checks for it.
+    has the root id.  The query fails with an error naming the root when a
+    cycle is reachable from it; that happens exactly when the root itself lies
+    on a cycle, so the expansion stops at the root's second visit and raises.
     """
     root = int(root)
     spark = edges.sparkSession
+    # Each step joins the edge table with one level of the tree; a level never
+    # holds more nodes than the category dimension itself, so it is broadcast.
     walk = spark.sql(
         f"""
         WITH RECURSIVE walk(node, parent, depth, path) AS (
             SELECT node, parent, 1, array(node) FROM {{e}} WHERE node = {root}
             UNION ALL
-            SELECT e.node, e.parent, w.depth + 1, concat(w.path, array(e.node))
+            SELECT /*+ BROADCAST(w) */ e.node, e.parent, w.depth + 1, concat(w.path, array(e.node))
             FROM {{e}} AS e JOIN walk AS w ON e.parent = w.node
             WHERE w.depth = 1 OR w.node <> {root}
         )
@@ -56,21 +57,20 @@ def descendants(
         """,
         e=_edges(edges, id_col, parent_col),
     )
-    # The expansion is stored once (it is as small as the subtree) so that the
-    # cycle test and every later use read it instead of recursing again.
-    shared_dir(spark)
-    walk = walk.checkpoint()
+    # A cycle through the root makes the expansion revisit the root; that row
+    # raises when the query runs, so the check costs no job of its own.
     back_to_root = (F.col("node") == root) & (F.col("depth") > 1)
-    if not walk.where(back_to_root).isEmpty():
-        raise CategoryCycleError(f"category {root} lies on a cycle of parent links")
+    checked = F.when(
+        back_to_root, F.raise_error(F.lit(f"category {root} lies on a cycle of parent links"))
+    ).otherwise(F.col("node"))
     cols = [
-        F.col("node").alias(id_col),
+        checked.alias(id_col),
         F.col("parent").alias(parent_col),
         F.col("depth").cast("int").alias(level_col),
     ]
     if with_path:
         cols.append(F.col("path").alias("caminho"))
-    return walk.where(~back_to_root).select(*cols)
+    return walk.select(*cols)
 
 
 def root_paths(

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.money import as_money, as_quantity, component_total
-from ..operators.hierarchy import descendants
 from ..operators.targets import AWARD_COLUMNS
 from ..params import QUARTER, ReportParams
 from ..sources import DISCOUNT_COLUMNS, SURCHARGE_COLUMNS, PosTables
 from . import report as R
+from .lines import category_subtree
 
 
 def attendant_monthly_summary(t: PosTables, params: ReportParams = ReportParams()) -> DataFrame:
@@ -223,7 +223,7 @@ def category_sales_rollup(t: PosTables, params: ReportParams = ReportParams()) -
     then added to every category on its path from the root, so the fan-out
     touches one row per (category, ancestor), not per line.
     """
-    subtree = descendants(t.categoria_item, params.root, with_path=True)
+    subtree = category_subtree(t, params.root, with_path=True)
     facts = R.valid_line_facts(t, params, ("id_item", "id_atendente", "quantidade", "total_bruto"))
     lines = R._netted(facts, t).join(t.item.select("id_item", "id_categoria_item"), "id_item")
     own = lines.groupBy("id_categoria_item").agg(

@@ -55,16 +55,20 @@ def receipt_state(venda_cf: DataFrame) -> DataFrame:
     )
 
 
-def category_subtree(t: PosTables, root: int = FUEL_ROOT_CATEGORY) -> DataFrame:
-    """The root category and all its descendants with depth ``nivel``."""
-    return descendants(t.categoria_item, root)
+def category_subtree(t: PosTables, root: int = FUEL_ROOT_CATEGORY, with_path: bool = False) -> DataFrame:
+    """The root category and all its descendants with depth ``nivel`` (and ``caminho``)."""
+    return t.derived(("subtree", int(root), with_path), lambda: descendants(t.categoria_item, root, with_path=with_path))
 
 
 def products_in_scope(t: PosTables, params: ReportParams = ReportParams()) -> DataFrame:
     """Requested products whose category lies in the root subtree and whose unit exists."""
-    ids = [int(i) for i in params.product_ids]
-    subtree = category_subtree(t, params.root).select("id_categoria_item")
-    items = t.item.where(F.col("id_item").isin(ids))
+    ids = tuple(sorted({int(i) for i in params.product_ids}))
+    return t.derived(("products", ids, int(params.root)), lambda: _products_in_scope(t, ids, params.root))
+
+
+def _products_in_scope(t: PosTables, ids: tuple[int, ...], root: int) -> DataFrame:
+    subtree = category_subtree(t, root).select("id_categoria_item")
+    items = t.item.where(F.col("id_item").isin(list(ids)))
     cats = t.categoria_item.select("id_categoria_item", F.col("denominacao").alias("categoria_produto"))
     units = t.unidade_medida.select("id_unidade_medida", F.col("sigla").alias("unidade"))
     return (

@@ -99,10 +99,26 @@ class PosTables:
     sis_referencia_registro: DataFrame
     item_nfe: DataFrame
 
+    def __post_init__(self):
+        object.__setattr__(self, "_derived", {})
+
+    def derived(self, key, build):
+        """A small table derived from this export, built once and kept in memory.
+
+        Used for dimension-sized results (the category subtree, the products in
+        scope) that several stages of one job read.
+        """
+        if key not in self._derived:
+            self._derived[key] = build().persist()
+        return self._derived[key]
+
     def replace(self, **tables: DataFrame) -> "PosTables":
         current = {f.name: getattr(self, f.name) for f in fields(self)}
         current.update(tables)
-        return PosTables(**current)
+        out = PosTables(**current)
+        if not set(tables) & {"categoria_item", "item", "unidade_medida"}:
+            out._derived.update(self._derived)
+        return out
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}

@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 
-from forecourt.operators.hierarchy import CategoryCycleError
 from forecourt.params import RETURN_LINK_TYPE
 from forecourt.plans import lines as L
 from forecourt.plans import report as R
@@ -182,7 +181,7 @@ def test_empty_runs_keep_the_shape(spark, change):
 def test_cycle_under_root_fails(spark):
     rows = golden_rows()
     cats = [r if r[0] != 399 else (399, 402, "Fuel") for r in rows["categoria_item"]]
-    with pytest.raises(CategoryCycleError):
+    with pytest.raises(Exception, match="cycle"):
         R.commission_report(golden_tables(spark, {"categoria_item": cats}), GOLDEN_PARAMS).collect()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from forecourt.operators.hierarchy import CategoryCycleError, broken_chains, descendants, root_paths
+from forecourt.operators.hierarchy import broken_chains, descendants, root_paths
 
 # Made up: roots 1 and 50; 1 -> 2 -> 3; a three-node cycle 10 -> 11 -> 12 -> 10 with
 # 13 hanging below it; a self-parent 20 with 21 below; 30 under a missing parent 99
@@ -31,10 +31,10 @@ def test_missing_root_is_empty(edges):
 
 
 def test_root_on_a_cycle_fails(edges):
-    with pytest.raises(CategoryCycleError):
-        descendants(edges, 11)
-    with pytest.raises(CategoryCycleError):
-        descendants(edges, 20)
+    with pytest.raises(Exception, match="cycle"):
+        descendants(edges, 11).collect()
+    with pytest.raises(Exception, match="cycle"):
+        descendants(edges, 20).collect()
 
 
 def test_below_a_cycle_is_a_tree(edges):
