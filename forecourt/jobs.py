@@ -14,6 +14,7 @@ from .params import ReportParams
 from .plans import lines as L
 from .plans import analysis as A
 from .plans import batch as B
+from .plans import models as M
 from .plans import quality as Q
 from .plans import report as R
 from .plans import sales as S
@@ -248,6 +249,10 @@ def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Data quality.
 
+def source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.source_tables(_t(spark, source_dir))
+
+
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.load_sources(spark, source_dir, scratch_path(spark, "curated"))
 
@@ -347,3 +352,17 @@ def stream_commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_award_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return SR.stream_award_alerts(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))
+
+
+# Models.
+
+def daily_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.daily_volume_forecast(_t(spark, source_dir))
+
+
+def attendant_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.attendant_segments(_t(spark, source_dir))
+
+
+def return_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.return_risk_scoring(_t(spark, source_dir))

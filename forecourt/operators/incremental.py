@@ -78,7 +78,13 @@ def batch_id(day: date) -> str:
 
 
 class MergeOnReadTable:
-    """An upserted table keyed by ``key``: a key's row is replaced only by a later ``order_col``."""
+    """An upserted table keyed by ``key``: a key's row is replaced only by a later ``order_col``.
+
+    Every ``compact_every`` merges the current rows are written as a new base
+    snapshot; readers then take the latest base plus the batches merged after
+    it, so a read never has to scan more than ``compact_every`` batch
+    partitions besides the base.
+    """
 
     def __init__(
         self,
@@ -87,13 +93,16 @@ class MergeOnReadTable:
         key: str | list[str],
         order_col: str,
         schema: T.StructType | None = None,
+        compact_every: int = 32,
     ):
         self.schema = schema
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order_col = order_col
+        self.compact_every = compact_every
         self.log = ProgressLog(spark, f"{self.path}/_progress")
+        self.bases = ProgressLog(spark, f"{self.path}/_bases")
 
     def merge(self, batch: DataFrame, batch_key: str) -> None:
         """Store the batch's latest row per key, then record the batch as merged."""
@@ -106,17 +115,40 @@ class MergeOnReadTable:
             .parquet(f"{self.path}/rows")
         )
         self.log.mark(batch_key)
-
-    def current(self, columns: Iterable[str]) -> DataFrame:
+        base = self.bases.last()
+        pending = [b for b in self.log.done() if base is None or b > base]
+        if self.compact_every and len(pending) >= self.compact_every:
+            self.compact()
+
+    def _columns(self, columns: Iterable[str] | None) -> list[str]:
+        if columns is not None:
+            return list(columns)
+        if self.schema is not None:
+            return self.schema.fieldNames()
+        return [c for c in self.spark.read.parquet(f"{self.path}/rows").columns if c != "lote"]
+
+    def current(self, columns: Iterable[str] | None = None) -> DataFrame:
         """The table as of the last merged batch: each key's row with the greatest ``order_col``."""
         done = self.log.done()
-        columns = list(columns)
+        columns = self._columns(columns)
         if not done:
             raise ValueError(f"no batch merged into {self.path}")
         if not self.log.exists(f"{self.path}/rows"):
             return self.spark.createDataFrame([], self.schema).select(*columns)
-        rows = self.spark.read.parquet(f"{self.path}/rows").where(F.col("lote").isin(done))
-        return latest_rows(rows.select(*columns), self.key, self.order_col).select(*columns)
+        base = self.bases.last()
+        recent = [b for b in done if base is None or b > base]
+        rows = self.spark.read.parquet(f"{self.path}/rows").where(F.col("lote").isin(recent)).select(*columns)
+        if base is not None:
+            rows = self.spark.read.parquet(f"{self.path}/base/v={base}").select(*columns).unionByName(rows)
+        return latest_rows(rows, self.key, self.order_col).select(*columns)
+
+    def compact(self) -> None:
+        """Write the current rows as a new base snapshot covering every merged batch."""
+        last = self.log.last()
+        if last is None or last == self.bases.last():
+            return
+        self.current().write.mode("overwrite").parquet(f"{self.path}/base/v={last}")
+        self.bases.mark(last)
 
 
 def merge_in_batches(

@@ -39,6 +39,11 @@ def table_counts(name: str, df: DataFrame) -> DataFrame:
     ).select(F.lit(name).alias("tabela"), "linhas", "chaves", "soma_chaves")
 
 
+def source_tables(t: PosTables) -> DataFrame:
+    """Rows, distinct keys and key sum of each of the eleven tables as read."""
+    return _union([table_counts(name, df) for name, df in t.as_dict().items()])
+
+
 def load_sources(spark: SparkSession, source_dir: str, curated_dir: str) -> DataFrame:
     """Read the eleven tables with declared schemas, store them curated, report counts.
 
@@ -193,10 +198,17 @@ def category_paths(t: PosTables) -> DataFrame:
 
 
 def flag_value_profile(t: PosTables) -> DataFrame:
-    """Stored values of both cancellation flags, exactly as written, with their counts."""
-    def profile(name: str, df: DataFrame, col: str) -> DataFrame:
+    """Stored values of both cancellation flags, exactly as written, with their counts.
+
+    Replayed rows are identical to their original, so one row per receipt
+    version (id, change time) or per line id is kept before counting; only
+    those key columns and the flag are shuffled.
+    """
+
+    def profile(name: str, df: DataFrame, keys: list[str], col: str) -> DataFrame:
         return (
-            df.distinct()
+            df.select(*keys, col)
+            .distinct()
             .groupBy(F.col(col).alias("valor"))
             .agg(F.count(F.lit(1)).alias("linhas"))
             .select(
@@ -207,8 +219,8 @@ def flag_value_profile(t: PosTables) -> DataFrame:
             )
         )
 
-    return profile("venda_cf", t.venda_cf, "cancelada").unionByName(
-        profile("item_venda_cf", t.item_venda_cf, "cancelado")
+    return profile("venda_cf", t.venda_cf, ["id_venda_cf", "data_alteracao"], "cancelada").unionByName(
+        profile("item_venda_cf", t.item_venda_cf, ["id_item_venda_cf"], "cancelado")
     )
 
 

@@ -149,6 +149,7 @@ GROUP BY forma HAVING count(DISTINCT nome) >= 2
 
 REFERENCE_SQL = {
     "load_sources": LOAD_SOURCES,
+    "source_tables": LOAD_SOURCES,
     "key_uniqueness_check": KEY_UNIQUENESS_CHECK,
     "dedupe_sale_lines": DEDUPE_SALE_LINES,
     "receipt_current_state": RECEIPT_CURRENT_STATE,

@@ -336,10 +336,11 @@ def returns_by_product(t: PosTables) -> DataFrame:
 
 def cancellation_rate_by_attendant(t: PosTables) -> DataFrame:
     """How often each attendant's lines are cancelled, and how many carry an unknown flag."""
+    # Replays are identical, so a whole-row distinct of the three columns keeps one per line.
     lines = (
         t.item_venda_cf.select("id_item_venda_cf", "id_atendente", "cancelado")
         .where(F.col("id_atendente").isNotNull())
-        .dropDuplicates(["id_item_venda_cf"])
+        .distinct()
     )
     flag = F.col("cancelado")
     return (
