@@ -50,26 +50,13 @@ def load_sources(spark: SparkSession, source_dir: str, curated_dir: str) -> Data
     Every table's schema is checked before anything is written, so a bad
     export leaves the curated folder untouched.
     """
-    tables = load_tables(spark, source_dir)
+    tables = load_tables(spark, source_dir, eager=True)
     for name, df in tables.as_dict().items():
         write_table(df, f"{curated_dir}/{name}")
     curated = {name: read_table(spark, f"{curated_dir}/{name}") for name in TABLE_NAMES}
     return _union([table_counts(name, df) for name, df in curated.items()])
 
 
-QUARANTINE_CHECKS = (
-    "atendente_ausente",
-    "cupom_ausente",
-    "componente_nulo",
-    "data_nula",
-    "estoque_ausente",
-    "flag_invalida",
-    "item_ausente",
-    "quantidade_invalida",
-    "total_nulo",
-)
-
-
 def _flag_ids(ids: DataFrame, col: str, flag: str) -> DataFrame:
     return ids.select(F.col(col)).distinct().withColumn(flag, F.lit(True))
 

@@ -11,7 +11,8 @@ written.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,24 +84,30 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), table)
 
 
-@dataclass(frozen=True)
 class PosTables:
-    """The eleven tables of one point-of-sale export, as lazy DataFrames."""
-
-    sis_empresa: DataFrame
-    pessoa: DataFrame
-    unidade_medida: DataFrame
-    categoria_item: DataFrame
-    item: DataFrame
-    movimento_venda_terminal: DataFrame
-    venda_cf: DataFrame
-    item_venda_cf: DataFrame
-    movimento_estoque: DataFrame
-    sis_referencia_registro: DataFrame
-    item_nfe: DataFrame
-
-    def __post_init__(self):
-        object.__setattr__(self, "_derived", {})
+    """The eleven tables of one point-of-sale export, as lazy DataFrames.
+
+    A table given as a zero-argument function is read (and its schema
+    checked) the first time a job touches it, so a job reading three tables
+    never opens the other eight.
+    """
+
+    def __init__(self, frames: dict[str, DataFrame | Callable[[], DataFrame]]):
+        missing = set(TABLE_NAMES) - set(frames)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._frames = dict(frames)
+        self._derived: dict = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        frames = self.__dict__.get("_frames")
+        if frames is None or name not in frames:
+            raise AttributeError(name)
+        value = frames[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            frames[name] = value
+        return value
 
     def derived(self, key, build):
         """A small table derived from this export, built once and kept in memory.
@@ -113,22 +120,25 @@ class PosTables:
         return self._derived[key]
 
     def replace(self, **tables: DataFrame) -> "PosTables":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(tables)
-        out = PosTables(**current)
+        out = PosTables({**self._frames, **tables})
         if not set(tables) & {"categoria_item", "item", "unidade_medida"}:
             out._derived.update(self._derived)
         return out
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in TABLE_NAMES}
 
 
-def load_tables(spark: SparkSession, source_dir: str) -> PosTables:
-    """Read all eleven tables of ``source_dir`` with their declared schemas."""
-    return PosTables(**{name: read_table(spark, source_dir, name) for name in TABLE_NAMES})
+def load_tables(spark: SparkSession, source_dir: str, eager: bool = False) -> PosTables:
+    """The eleven tables of ``source_dir`` with their declared schemas.
+
+    Each table is opened on first use; with ``eager`` all schemas are checked now.
+    """
+    if eager:
+        return PosTables({name: read_table(spark, source_dir, name) for name in TABLE_NAMES})
+    return PosTables({name: partial(read_table, spark, source_dir, name) for name in TABLE_NAMES})
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> PosTables:
     """Conform caller-supplied DataFrames (for example from a catalog) to the declared schemas."""
-    return PosTables(**{name: conform(frames[name], name) for name in TABLE_NAMES})
+    return PosTables({name: conform(frames[name], name) for name in TABLE_NAMES})
