@@ -3,10 +3,11 @@
 Each constant is a complete DuckDB query over the eleven tables registered as
 views under their own names, with the default report parameters (station 1,
 January 2024, products 12576 to 12586, root 399, large fill 20 L, targets 10
-fills, 200 L of one fuel, 500 L in total, award 3).  They follow the joins of
-the original report literally (one row per link before grouping), so they are
-an independent statement of the same rules.  Unit prices use integer
-arithmetic in thousandths, as DuckDB divides decimals in floating point.
+fills, 200 L of one fuel, 500 L in total, award 3).  They state the rules the
+plain way, joining every return link to its line and grouping afterwards,
+so they check the Spark plans, which summarise the links first.  Unit prices
+use integer arithmetic in thousandths, as DuckDB divides decimals in floating
+point.
 """
 
 from __future__ import annotations
