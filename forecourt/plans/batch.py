@@ -88,16 +88,19 @@ TOTALS_KEYS = ("atendente", "mes", "dia", "nome_empresa")
 
 
 def _touched_dates(t: PosTables, seen: PosTables, day: date) -> DataFrame:
-    """Session dates whose lines a batch adds, changes or withdraws."""
+    """Session dates whose lines a batch adds, changes or withdraws.
+
+    Every step is a semi-join, which tolerates repeated keys, so no step
+    needs a shuffle to deduplicate.
+    """
     new_lines = day_batch(t.item_venda_cf, "data_alteracao", day).select("id_venda_cf")
     new_receipts = day_batch(t.venda_cf, "data_alteracao", day).select("id_venda_cf")
-    receipts = new_lines.union(new_receipts).distinct()
-    sessions = seen.venda_cf.join(receipts, "id_venda_cf", "left_semi").select("id_movimento_venda_terminal").distinct()
+    receipts = new_lines.unionByName(new_receipts)
+    sessions = seen.venda_cf.join(receipts, "id_venda_cf", "left_semi").select("id_movimento_venda_terminal")
     return (
         seen.movimento_venda_terminal.join(sessions, "id_movimento_venda_terminal", "left_semi")
         .select("data_movimento")
         .where(F.col("data_movimento").isNotNull())
-        .distinct()
     )
 
 

@@ -141,8 +141,19 @@ def key_uniqueness_check(t: PosTables) -> DataFrame:
 
 
 def _dangling(name: str, refs: DataFrame, col: str, targets: DataFrame, target_col: str) -> DataFrame:
-    found = targets.select(F.col(target_col).alias("_v")).distinct().withColumn("_hit", F.lit(True))
-    j = refs.select(F.col(col).alias("_v")).join(found, "_v", "left")
+    """Referencing rows whose value matches no target row, and NULL references.
+
+    The target keys are first reduced to those referenced (a semi-join), so a
+    large target table is never deduplicated as a whole.
+    """
+    values = refs.select(F.col(col).alias("_v"))
+    found = (
+        targets.select(F.col(target_col).alias("_v"))
+        .join(values.where(F.col("_v").isNotNull()).distinct(), "_v", "left_semi")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    j = values.join(found, "_v", "left")
     return j.agg(
         F.count_if(F.col("_v").isNotNull() & F.col("_hit").isNull()).alias("pendentes"),
         F.count_if(F.col("_v").isNull()).alias("nulos"),
@@ -216,7 +227,12 @@ def dangling_return_links(t: PosTables) -> DataFrame:
     links = return_links(t.sis_referencia_registro)
     per = links.groupBy("id_item_venda_cf", "id_item_nfe").agg(F.count(F.lit(1)).alias("copias"))
     missing = per.join(t.item_nfe.select("id_item_nfe"), "id_item_nfe", "left_anti")
-    sold = t.item_venda_cf.select("id_item_venda_cf").distinct().withColumn("_l", F.lit(True))
+    sold = (
+        t.item_venda_cf.select("id_item_venda_cf")
+        .join(missing.select("id_item_venda_cf"), "id_item_venda_cf", "left_semi")
+        .distinct()
+        .withColumn("_l", F.lit(True))
+    )
     return missing.join(sold, "id_item_venda_cf", "left").select(
         F.col("id_item_venda_cf").alias("id_chave_registro_a"),
         F.col("id_item_nfe").alias("id_chave_registro_b"),

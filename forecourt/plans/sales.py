@@ -317,9 +317,16 @@ def audit_sample_lines(t: PosTables, fraction: float = 0.01, seed: int = 2024010
 
 
 def returns_by_product(t: PosTables) -> DataFrame:
-    """Returned quantity and value per product and month, each distinct return link once."""
-    lines = active_lines(t, ("id_item",), flags=False, session_cols=("data_movimento",))
+    """Returned quantity and value per product and month, each distinct return link once.
+
+    Only lines that carry a return link are resolved against receipts and
+    sessions: the lines are first reduced to the linked ids (a semi-join
+    whose small side is the link table), so the costly part never sees the
+    bulk of the sales.
+    """
     links = return_links(t.sis_referencia_registro, distinct=True)
+    linked = t.item_venda_cf.join(links.select("id_item_venda_cf").distinct(), "id_item_venda_cf", "left_semi")
+    lines = active_lines(t.replace(item_venda_cf=linked), ("id_item",), flags=False, session_cols=("data_movimento",))
     returned = t.item_nfe.select("id_item_nfe", F.col("quantidade").alias("_rq"), F.col("total_produto").alias("_rv"))
     joined = links.join(lines, "id_item_venda_cf").join(returned, "id_item_nfe", "left")
     return (

@@ -123,10 +123,10 @@ class ReportMaintainer:
         self.log.mark(bid)
 
     def _touched_days(self, seen: PosTables, new_lines: DataFrame, new_receipts: DataFrame) -> DataFrame:
-        receipts = new_lines.select("id_venda_cf").union(new_receipts.select("id_venda_cf")).distinct()
+        receipts = new_lines.select("id_venda_cf").unionByName(new_receipts.select("id_venda_cf"))
         sessions = seen.venda_cf.join(receipts, "id_venda_cf", "left_semi").select("id_movimento_venda_terminal")
         return (
-            seen.movimento_venda_terminal.join(sessions.distinct(), "id_movimento_venda_terminal", "left_semi")
+            seen.movimento_venda_terminal.join(sessions, "id_movimento_venda_terminal", "left_semi")
             .where(F.col("data_movimento").isNotNull())
             .select(F.dayofmonth("data_movimento").alias("dia"))
             .distinct()
