@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +136,9 @@ def load_tables(spark: SparkSession, source_dir: str, eager: bool = False) -> Po
     """
     if eager:
         return PosTables({name: read_table(spark, source_dir, name) for name in TABLE_NAMES})
-    return PosTables({name: partial(read_table, spark, source_dir, name) for name in TABLE_NAMES})
+    # Each loader remembers its DataFrame, so views made with ``replace`` share
+    # the tables already opened instead of reading their footers again.
+    return PosTables({name: cache(partial(read_table, spark, source_dir, name)) for name in TABLE_NAMES})
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> PosTables:

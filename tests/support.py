@@ -47,7 +47,8 @@ def _canon(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, Decimal):
-        return str(v.normalize()) if v == v.to_integral_value() or True else str(v)
+        # Compare decimals by value: 5.880 and 5.88 are the same amount.
+        return str(v.normalize())
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
