@@ -62,3 +62,25 @@ def test_backfill_rerun_replaces_partitions(spark, t, tmp_path):
     single = R.commission_report(t, ReportParams(company_id=1, start_date=QUARTER[0], end_date=QUARTER[0].replace(day=31)))
     jan = {r[2:] for r in station_one if str(r[1]) == "2024-01-01"}
     assert jan == {r for r in spark_rows(single)}
+
+
+def test_compaction_keeps_the_latest_version(spark, tmp_path):
+    from forecourt.operators.incremental import MergeOnReadTable
+
+    # Made-up versions of three keys, merged in small batches with frequent compaction.
+    schema = "id bigint, alt bigint, flag string"
+    table = MergeOnReadTable(spark, str(tmp_path / "t"), "id", "alt", compact_every=2)
+    batches = [
+        [(1, 10, "N"), (2, 10, "N")],
+        [(1, 30, "S")],
+        [(3, 5, "N"), (2, 20, "S")],
+        [(1, 20, "N")],
+        [(3, 1, "S")],
+    ]
+    for i, rows in enumerate(batches):
+        table.merge(spark.createDataFrame(rows, schema), f"b{i}")
+    assert table.bases.last() is not None
+    got = sorted(tuple(r) for r in table.current(["id", "alt", "flag"]).collect())
+    assert got == [(1, 30, "S"), (2, 20, "S"), (3, 5, "N")]
+    table.merge(spark.createDataFrame(batches[3], schema), "b3")
+    assert sorted(tuple(r) for r in table.current(["id", "alt", "flag"]).collect()) == got
