@@ -47,6 +47,27 @@ def commission_report_partitions(
     return report.select(*BACKFILL_COLUMNS)
 
 
+def _partition_markers(t: PosTables, stations: list[int] | None, months: tuple[date, date]) -> DataFrame:
+    """One row per requested station and month with empty calendars.
+
+    Writing a marker into every requested partition makes a rebuild replace a
+    partition even when it has no report rows left; readers drop the markers.
+    """
+    ids = t.sis_empresa.select("id_empresa").distinct()
+    if stations is not None:
+        ids = ids.where(F.col("id_empresa").isin([int(s) for s in stations]))
+    first, last = F.lit(months[0].replace(day=1)), F.lit(months[1].replace(day=1))
+    empty = F.lit(None).cast("array<string>")
+    return ids.select(
+        "id_empresa",
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("mes"),
+        F.lit(None).cast("string").alias("atendente"),
+        empty.alias("ger"),
+        empty.alias("car"),
+        empty.alias("comb"),
+    )
+
+
 def commission_report_backfill(
     t: PosTables,
     out_path: str,
@@ -56,15 +77,19 @@ def commission_report_backfill(
 ) -> DataFrame:
     """Rebuild and store the report partitions of the given stations and months.
 
-    Only the partitions produced by this run are overwritten; a rerun of any
-    subset replaces those partitions and never duplicates rows.
+    Only the requested partitions are overwritten, each of them always (a
+    station-month that lost all its lines loses its old rows too); a rerun of
+    any subset replaces those partitions and never duplicates rows.
     """
-    overwrite_partitions(commission_report_partitions(t, params, stations, months), out_path, ["id_empresa", "mes"])
+    report = commission_report_partitions(t, params, stations, months)
+    rows = report.unionByName(_partition_markers(t, stations, months))
+    overwrite_partitions(rows, out_path, ["id_empresa", "mes"])
     return read_backfill(t.item.sparkSession, out_path)
 
 
 def read_backfill(spark, out_path: str) -> DataFrame:
-    stored = read_table(spark, out_path)
+    """The stored report partitions without their markers."""
+    stored = read_table(spark, out_path).where(F.col("ger").isNotNull())
     return stored.select(
         F.col("id_empresa").cast("bigint"), F.col("mes").cast("date"), "atendente", "ger", "car", "comb"
     )

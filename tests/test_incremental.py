@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.plans import batch as B
 from forecourt.plans import quality as Q
@@ -84,3 +85,16 @@ def test_compaction_keeps_the_latest_version(spark, tmp_path):
     assert got == [(1, 30, "S"), (2, 20, "S"), (3, 5, "N")]
     table.merge(spark.createDataFrame(batches[3], schema), "b3")
     assert sorted(tuple(r) for r in table.current(["id", "alt", "flag"]).collect()) == got
+
+
+def test_backfill_rebuild_clears_a_station_month_without_lines(spark, t, tmp_path):
+    out = str(tmp_path / "backfill")
+    first = spark_rows(B.commission_report_backfill(t, out))
+    stations = {r[0] for r in first}
+    assert stations
+    gone = sorted(stations)[0]
+    # The same export with that station's sessions removed.
+    without = t.replace(movimento_venda_terminal=t.movimento_venda_terminal.where(F.col("id_empresa") != gone))
+    again = spark_rows(B.commission_report_backfill(without, out, stations=[gone]))
+    assert {r[0] for r in again} == stations - {gone}
+    assert again == [r for r in first if r[0] != gone]
