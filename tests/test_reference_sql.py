@@ -32,7 +32,9 @@ ODD = [
     "valid_sale_lines", "net_of_returns", "line_pricing", "sale_lines", "daily_totals", "commission_report",
     "commission_report_network", "product_daily_volume", "receipt_totals", "station_daily_kpis",
     "sale_date_mismatch", "quarantine_sale_lines", "key_uniqueness_check", "referential_integrity_report",
-    "category_cycle_check", "unpriced_sale_lines", "fuel_price_history",
+    "category_cycle_check", "unpriced_sale_lines", "fuel_price_history", "returns_by_product",
+    "dangling_return_links", "flag_value_profile", "receipt_current_state", "session_summary",
+    "attendant_return_rate", "top_attendants_by_volume", "category_paths", "daily_totals_receipt_fills",
 ]
 
 
