@@ -185,6 +185,10 @@ def returns_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.returns_by_product(_t(spark, source_dir))
 
 
+def station_attendant_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    return S.station_attendant_roster(_t(spark, source_dir))
+
+
 def cancellation_rate_by_attendant(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.cancellation_rate_by_attendant(_t(spark, source_dir))
 

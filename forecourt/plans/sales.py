@@ -390,3 +390,29 @@ def sale_date_mismatch(t: PosTables) -> DataFrame:
         F.count_if(F.to_date("data_cupom") != day).alias("cupom_outro_dia"),
         F.count_if(F.to_date("data_venda") != day).alias("venda_outro_dia"),
     )
+
+
+def station_attendant_roster(t: PosTables) -> DataFrame:
+    """Attendants who sold at each station per month: first and last day, days and lines.
+
+    Built from active lines with a session date and a known attendant; lines
+    are first counted per attendant and day, so the monthly step reads one
+    row per attendant-day.
+    """
+    lines = active_lines(t, ("id_atendente",)).where(
+        F.col("data_movimento").isNotNull() & F.col("id_atendente").isNotNull()
+    )
+    per_day = lines.groupBy("id_empresa", "id_atendente", "data_movimento").agg(_count())
+    people = t.pessoa.select(F.col("id_pessoa").alias("id_atendente"), F.col("nome").alias("atendente"))
+    return (
+        per_day.withColumn("mes", month_start(F.col("data_movimento")))
+        .groupBy("id_empresa", "mes", "id_atendente")
+        .agg(
+            F.min("data_movimento").alias("primeiro_dia"),
+            F.max("data_movimento").alias("ultimo_dia"),
+            F.count(F.lit(1)).alias("dias"),
+            F.sum("linhas").cast("bigint").alias("linhas"),
+        )
+        .join(people, "id_atendente")
+        .select("id_empresa", "mes", "id_atendente", "atendente", "primeiro_dia", "ultimo_dia", "dias", "linhas")
+    )

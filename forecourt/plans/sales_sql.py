@@ -216,7 +216,17 @@ JOIN movimento_venda_terminal m ON m.id_movimento_venda_terminal = r.id_moviment
 WHERE m.data_movimento IS NOT NULL GROUP BY 1, 2
 """
 
+STATION_ATTENDANT_ROSTER = _with(_BASE, _ACTIVE) + f"""
+SELECT a.id_empresa, {_MES.replace('data_movimento', 'a.data_movimento')} AS mes, a.id_atendente, p.nome AS atendente,
+       min(a.data_movimento) AS primeiro_dia, max(a.data_movimento) AS ultimo_dia,
+       CAST(count(DISTINCT a.data_movimento) AS BIGINT) AS dias, CAST(count(*) AS BIGINT) AS linhas
+FROM act a JOIN pessoa p ON p.id_pessoa = a.id_atendente
+WHERE a.data_movimento IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
 REFERENCE_SQL = {
+    "station_attendant_roster": STATION_ATTENDANT_ROSTER,
     "product_daily_volume": PRODUCT_DAILY_VOLUME,
     "session_summary": SESSION_SUMMARY,
     "receipt_totals": RECEIPT_TOTALS,
