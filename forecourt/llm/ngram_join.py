@@ -149,14 +149,18 @@ def entries(rows: DataFrame) -> DataFrame:
 
 
 def rare_entries(rows: DataFrame) -> DataFrame:
-    """The entries in which every document must meet each of its partners: the rarest n-grams of its row."""
+    """The entries in which every document must meet each of its partners: the rarest n-grams of its row.
+
+    ``room`` is the most that can overlap with a partner that is first met there.
+    """
     cells = entries(rows)
     counts = cells.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
     shared = cells.join(counts, "gram")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("rows", "gram"))
     n_shared = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
     # N-grams of one row only come first in that order and are left out here.
-    return shared.withColumns({"place": place, "n_shared": n_shared}).filter(F.col("place") <= may_lack() + 1 - (F.col("n") - F.col("n_shared"))).select("gram", "doc_id", "n")
+    first = shared.withColumns({"place": place, "n_shared": n_shared}).filter(F.col("place") <= may_lack() + 1 - (F.col("n") - F.col("n_shared")))
+    return first.select("gram", "doc_id", "n", (F.col("n_shared") - F.col("place") + 1).alias("room"))
 
 
 def overlaps(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -197,10 +201,10 @@ def links_between(rows: DataFrame) -> DataFrame:
     parts = columns.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("docs"))
     main = parts.groupBy("gram").agg(F.max_by("component", F.struct("docs", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
     mixed = keep(columns.join(main.select("gram", "main"), "gram"), "mixed-columns")
-    a = mixed.filter("component != main").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "component")))
-    b = mixed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "component", "main")))
+    a = mixed.filter("component != main").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "room", "component")))
+    b = mixed.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "room", "component", "main")))
     apart = (F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("main_b")) | (F.col("doc_id_a") < F.col("doc_id_b")))
-    near = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    near = (100 + PERCENT) * F.least("room_a", "room_b") >= PERCENT * (F.col("n_a") + F.col("n_b"))
     rest = a.join(b, (a["gram"] == b["gram"]) & apart & near).select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
     more = overlaps(rest.join(found, ["a", "b"], "left_anti"), rows).select("a", "b")
     return connected_components(found.unionByName(keep(more, "last-links")))
