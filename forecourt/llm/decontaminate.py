@@ -79,18 +79,13 @@ def windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, hash long, position long")
 
 
-def word_rows(texts: DataFrame) -> DataFrame:
-    """``id`` and ``words``: the hashes of a text's words, 8 bytes each."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, data, offsets in chunks(batch.column(1)):
-                words = hash_words(data, offsets)
-                cells = [words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(cells, pa.binary())], ["id", "words"])
-
-    rows = texts.toDF("id", "text").select("id", F.col("text").cast("binary"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, words binary")
+def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids and, for each, the hashes of its text's words, 8 bytes each."""
+    for batch in batches:
+        for first, last, data, offsets in chunks(batch.column(1)):
+            words = hash_words(data, offsets)
+            cells = [words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(cells, pa.binary())], [batch.schema.names[0], "words"])
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
@@ -135,13 +130,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeds = keep(windows(items).withColumnsRenamed({"id": "item_id", "position": "item_position"}), "benchmark-windows")
     low = F.col("hash").bitwiseAND((1 << BITS) - 1)
     bits = bitmap(seeds.select(F.explode(F.array(low, F.shiftrightunsigned("hash", 64 - BITS)))))
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.col("text").cast("binary"))
     hits = windows(texts, bits).join(seeds, "hash")
     aligned = keep(hits.select(F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct(), "alignments")
-    # The few documents with matches are read again; most others don't pass their bitmap.
-    found = aligned.select("doc_id").distinct()
-    words = word_rows(only_wanted(texts, found)).toDF("doc_id", "words").dropDuplicates(["doc_id"])
-    items = word_rows(items).toDF("item_id", "item_words")
+    kind = {name: df.schema[name].dataType.simpleString() for df, name in ((texts, "doc_id"), (items, "item_id"))}
+    words = only_wanted(texts, aligned.select("doc_id").distinct(), word_rows, f"doc_id {kind['doc_id']}, words binary").dropDuplicates(["doc_id"])
+    items = items.withColumn("text", F.col("text").cast("binary")).mapInArrow(word_rows, f"item_id {kind['item_id']}, words binary").withColumnRenamed("words", "item_words")
     return verified(aligned.join(items, "item_id").join(words, "doc_id").select("doc_id", "item_id", "shift", "item_words", "words"))
 
 

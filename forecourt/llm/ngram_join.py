@@ -130,8 +130,7 @@ def whole_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 cells = [grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(cells)), pa.array(np.diff(bounds)), pa.array(cells, pa.binary())], ["doc_id", "n", "grams"])
 
-    few = only_wanted(docs.select("doc_id", F.col("text").cast("binary")), wanted)
-    return few.mapInArrow(run, "doc_id long, n long, grams binary").dropDuplicates(["doc_id"])
+    return only_wanted(docs.select("doc_id", F.col("text").cast("binary")), wanted, run, "doc_id long, n long, grams binary").dropDuplicates(["doc_id"])
 
 
 def entries(rows: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import byte_bpe, cotraining, decontaminate, language_model, license_rules, line_dedup, ngram_join, quality_rules, sharding, token_files
+from forecourt.llm.storage import small_batches
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 

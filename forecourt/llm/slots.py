@@ -7,13 +7,12 @@ set only makes it let more rows through to the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 BITS = 24
 
@@ -23,22 +22,25 @@ def slot(key: Column | str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(1 << BITS))
 
 
-def only_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among those of ``wanted``, with nothing else moved.
+def only_wanted(docs: DataFrame, wanted: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Convert the rows of ``docs`` whose ``doc_id`` is among those of ``wanted``.
 
-    A bitmap drops most other rows in the scan, before the exact join.
+    A bitmap drops most other rows in the scan, before they are converted; an exact
+    join drops the rest.
     """
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap(wanted.select(slot("doc_id")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = packed.value
-        for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy()
-            found = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found))
-
-    rows = docs.select("*", slot("doc_id").alias("place in the bitmap")).mapInArrow(run, StructType(docs.schema.fields))
-    return rows.join(wanted.select("doc_id"), "doc_id", "left_semi")
+        def near() -> Iterator[pa.RecordBatch]:
+            bits = packed.value
+            for batch in batches:
+                at = batch.column(batch.num_columns - 1).to_numpy()
+                found = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+                yield batch.select(range(batch.num_columns - 1)).filter(pa.array(found))
+
+        return convert(near())
+
+    return docs.select("*", slot("doc_id").alias("place in the bitmap")).mapInArrow(run, schema).join(wanted.select("doc_id"), "doc_id", "left_semi")
 
 
 def bitmap(slots: DataFrame) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Vectorised word and shingle hashes over Arrow batches of texts.
 
-A batch is cut into chunks of a few megabytes; inside a chunk every word gets a
+A batch is cut into chunks of half a megabyte; inside a chunk every word gets a
 64-bit hash from one running sum over its bytes, so no Python code runs per word.
 Words are runs of bytes other than ASCII white space.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
