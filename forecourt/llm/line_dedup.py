@@ -12,8 +12,7 @@ as long (length filter).  Each line is compared with the earliest line that shar
 such a word; only lines without a match there meet the rest, so large groups of
 similar lines cost no more than their size.
 
-Case is ignored.  Words are told apart by 55 bits of their hash.  Null and empty
-texts have no lines.  Rows without a ``doc_id`` stay whole and match nothing.  Rows
+Words are told apart by 55 bits of their hash, case included.  Null and empty texts have no lines.  Rows without a ``doc_id`` stay whole and match nothing.  Rows
 with the same ``doc_id`` count as one document.  Everything runs in DataFrame functions.
 """
 
@@ -32,9 +31,9 @@ HASH_BITS = 55
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``line`` in lower case, for lines that are long enough."""
+    """``doc_id``, ``line_no`` (from 0) and ``line``, for lines that are long enough."""
     rows = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.filter(F.length("line") >= MIN_CHARS).withColumn("line", F.btrim(F.lower("line"), F.lit(" \t\x0b\f\r"))).filter("line != ''")
+    return rows.filter(F.length("line") >= MIN_CHARS).withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).filter("line != ''")
 
 
 def word_ranks(lines: DataFrame) -> DataFrame:
@@ -59,13 +58,18 @@ def with_words(lines: DataFrame, ranks: DataFrame) -> DataFrame:
         return F.get("word ranks", F.pmod(h, F.lit(BUCKETS)).cast("int")).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
 
     words = F.sort_array(F.transform(F.array_distinct(F.split("line", SPACE)), key))
-    # The optimizer puts the array itself in the place of its column, so no row carries it.
-    return lines.withColumn("word ranks", ranks.scalar()).select(*lines.columns, words.alias("words")).withColumn("n_words", F.size("words"))
+    # The optimizer puts the array itself in the place of its column, so no row carries
+    # it; exploding an array of one makes it compute the words once, not at every use.
+    found = lines.withColumn("word ranks", ranks.scalar()).select(*lines.columns, F.explode(F.array(words)).alias("words"))
+    return found.withColumn("n_words", F.size("words"))
 
 
-def needed(a: str, b: str) -> Column:
-    """The least overlap of two sets of these sizes at the similarity asked for."""
-    return F.ceil((F.col(a) + F.col(b)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+def may_match(a: str, b: str) -> Column:
+    """Whether two lines (structs with ``n_words`` and ``place``) can be similar if the
+    word at these places is the first that they share: a filter by length and position."""
+    n_a, n_b, place_a, place_b = F.col(f"{a}.n_words"), F.col(f"{b}.n_words"), F.col(f"{a}.place"), F.col(f"{b}.place")
+    needed = (n_a + n_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
+    return (F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (F.least(n_a - place_a, n_b - place_b) >= needed)
 
 
 def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -81,14 +85,16 @@ def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return near.join(wanted, "id", "left_semi")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, lines: DataFrame, ranks: DataFrame) -> DataFrame:
     """Of the pairs ``id``, ``earlier``, those that are similar enough, with their ``similarity``."""
+    wanted = keep(pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct(), "wanted-lines")
+    sets = keep(with_words(only_lines(lines, wanted), ranks).select("id", "words").dropDuplicates(["id"]), "word-sets")
     left = sets.select("id", F.col("words").alias("words_a"))
     right = sets.select(F.col("id").alias("earlier"), F.col("words").alias("words_b"))
     both = F.size(F.array_intersect("words_a", "words_b"))
-    rows = pairs.join(left, "id").join(right, "earlier").withColumn("overlap", both)
-    similarity = F.col("overlap") / (F.size("words_a") + F.size("words_b") - F.col("overlap"))
-    return rows.withColumn("similarity", similarity).filter(F.col("similarity") >= SIMILARITY - 1e-9).select("id", "earlier", "similarity")
+    rows = pairs.join(left, "id").join(right, "earlier").select("id", "earlier", both.alias("overlap"), (F.size("words_a") + F.size("words_b")).alias("words"))
+    similarity = F.col("overlap") / (F.col("words") - F.col("overlap"))
+    return rows.select("id", "earlier", similarity.alias("similarity")).filter(F.col("similarity") >= SIMILARITY - 1e-9)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -98,28 +104,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ranks = word_ranks(lines)
 
     # Lines with equal text: all but the first go, and the first stands for them.
-    ids = lines.select(F.struct("doc_id", "line_no").alias("id"), F.unhex(F.md5("line")).alias("text_key"))
+    text_key = F.struct(F.xxhash64("line"), F.hash("line"))
+    ids = lines.select(F.struct("doc_id", "line_no").alias("id"), text_key.alias("text_key"))
     first = ids.groupBy("text_key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = keep(first.filter("first != last").select("text_key", "first"), "repeated-texts")
     equal = ids.join(firsts, "text_key").filter("id != first").select("id", F.col("first").alias("earlier"), F.lit(1.0).alias("similarity"))
 
-    sized = with_words(lines, ranks)
+    # Each of the others under the words where it must meet a similar one.
     prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 1).cast("int"))
-    cells = sized.select(F.xxhash64("line").alias("text_hash"), F.struct("doc_id", "line_no").alias("id"), "n_words", F.posexplode(prefix).alias("place", "word"))
-    cells = cells.repartition("word").groupBy("word", "text_hash").agg(F.min("id").alias("id"), F.first("n_words").alias("n_words"), F.first("place").alias("place"))
-    ends = cells.groupBy("word").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).filter("earliest != latest")
-    cells = keep(cells.join(ends.select("word", "earliest"), "word"), "shared-words")
-
-    pairs = keep(cells.filter("id != earliest").select("id", F.col("earliest").alias("earlier")).distinct(), "first-pairs")
-    other = cells.select("word", F.col("id").alias("earlier"), F.col("n_words").alias("n_words_b"), F.col("place").alias("place_b"))
-    room = 1 + F.least(F.col("n_words") - F.col("place"), F.col("n_words_b") - F.col("place_b")) - 1
-    fits = (F.least("n_words", "n_words_b") >= SIMILARITY * F.greatest("n_words", "n_words_b") - 1e-9) & (room >= needed("n_words", "n_words_b"))
-    wanted = pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct()
-    sets = keep(only_lines(lines, wanted).transform(lambda x: with_words(x, ranks)).select("id", "words").dropDuplicates(["id"]), "word-sets")
-    found = keep(similar(pairs, sets), "first-matches")
-    open_cells = cells.join(found.select("id").distinct(), "id", "left_anti")
-    rest = open_cells.join(other, (open_cells["word"] == other["word"]) & (other["earlier"] < open_cells["id"]) & (other["earlier"] != open_cells["earliest"]) & fits)
-    more = similar(rest.select("id", "earlier").distinct(), sets)
+    cells = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).select("text_key", "doc_id", "line_no", "n_words", F.posexplode(prefix).alias("place", "word"))
+    line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place"))
+    cells = keep(cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line")).select("word", "line"), "prefix-words")
+    ends = cells.groupBy("word").agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("lines")).filter("lines > 1")
+    pairs = cells.join(ends, "word").filter("line.id != first.id").filter(may_match("line", "first"))
+    pairs = keep(pairs.select(F.col("line.id").alias("id"), F.col("first.id").alias("earlier")).distinct(), "first-pairs")
+    other = cells.select(F.col("word").alias("same_word"), F.col("line").alias("other"))
+    found = keep(similar(pairs, lines, ranks), "first-matches")
+    still_open = cells.withColumn("id", F.col("line.id")).join(found.select("id").distinct(), "id", "left_anti")
+    rest = still_open.join(other, (F.col("word") == F.col("same_word")) & (F.col("other.id") < F.col("line.id")) & may_match("line", "other"))
+    rest = rest.select("id", F.col("other.id").alias("earlier")).distinct().join(pairs, ["id", "earlier"], "left_anti")
+    more = similar(keep(rest, "other-pairs"), lines, ranks)
     best = equal.unionByName(found).unionByName(more).groupBy("id").agg(F.min(F.struct("earlier", "similarity")).alias("match"))
     return best.select("id.doc_id", "id.line_no", F.col("match.earlier.doc_id").alias("match_doc_id"), F.col("match.earlier.line_no").alias("match_line_no"), "match.similarity")
 

@@ -11,7 +11,7 @@ def expected(rows) -> set[tuple[int, int]]:
     seen, out = [], set()
     for doc_id, text in sorted((r for r in set(rows) if r[0] is not None), key=lambda r: r[0]):
         for k, line in enumerate((text or "").split("\n")):
-            if len(line) >= MIN_CHARS and (words := set(line.lower().split())):
+            if len(line) >= MIN_CHARS and (words := set(line.split())):
                 if any(len(words & other) >= SIMILARITY * len(words | other) - 1e-9 for other in seen):
                     out.add((doc_id, k))
                 seen.append(words)
@@ -47,8 +47,8 @@ def test_repeated_lines_equal_those_of_all_pairs(documents):
 
 
 def test_texts_without_the_repeated_lines(documents):
-    line, other = "a line that is long enough to be looked at by this job", "another line, as long as the first one, with its own words"
-    rows = [(1, f"Title\n{line}"), (2, f"Title\n{line.upper()}\n{other}"), (3, other), (4, None), (5, ""), (None, line)]
+    line, other = "here is a line that is long enough to be looked at by this job", "another line, as long as the first one, with its own words"
+    rows = [(1, f"Title\n{line}"), (2, f"Title\n{line.replace(' a ', '  a ')}  \n{other}"), (3, other), (4, None), (5, ""), (None, line)]
     found = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(documents(rows, extra=True)).collect()}
     kept = f"Title\n{other}"
     assert found == {1: (rows[0][1], len(rows[0][1])), 2: (kept, len(kept)), 4: (None, 0), 5: ("", 0), None: (line, len(line))}
