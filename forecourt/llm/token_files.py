@@ -17,6 +17,7 @@ repeated rows are written one by one.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -38,6 +39,7 @@ from forecourt.session import scratch_path
 DIRECTORY_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CACHED_WORDS = 1_000_000
 READ_BYTES = 8 << 20
+LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?![^\t-\r ])")
 
 
 def checksum(plain: bytes) -> int:
@@ -48,12 +50,12 @@ class TokenFileWriter:
     """Appends documents to an open binary stream."""
 
     def __init__(self, out, vocabulary_size: int) -> None:
-        self.out, self.kind = out, "H" if vocabulary_size <= 1 << 16 else "I"
+        self.out, self.kind = out, np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
         self.pack = zstandard.ZstdCompressor(level=1).compress
         self.frames, self.ids, self.nulls = array("I"), array("q"), 0
 
     def add(self, doc_id: int | None, token_ids: array) -> None:
-        plain = array(self.kind, token_ids).tobytes()
+        plain = np.frombuffer(token_ids, np.uint32).astype(self.kind).tobytes()
         frame = self.pack(plain)
         self.out.write(frame)
         self.frames.extend((len(frame), len(plain), checksum(plain)))
@@ -61,7 +63,7 @@ class TokenFileWriter:
         self.nulls += doc_id is None
 
     def finish(self) -> None:
-        listed = struct.pack("<BI", array(self.kind).itemsize, self.nulls) + zstandard.compress(self.ids.tobytes())
+        listed = struct.pack("<BI", self.kind.itemsize, self.nulls) + zstandard.compress(self.ids.tobytes())
         self.out.write(struct.pack("<II", DIRECTORY_MAGIC, len(listed)) + listed)
         table = self.frames.tobytes() + struct.pack("<IBI", len(self.ids), 0x80, FOOTER_MAGIC)
         self.out.write(struct.pack("<II", SEEK_MAGIC, len(table)) + table)
@@ -110,8 +112,9 @@ class TokenFileReader:
 class WordTokenizer:
     """Token ids of whole texts, with those of known words kept.
 
-    It suits tokenizers that drop white space before they look at words, so that a
-    text's ids are those of its words, one after another.
+    It suits tokenizers that ignore case and white space and part letters from marks, so
+    that a text's ids are those of its words, one after another, and a full stop or comma
+    that ends a word is a word of its own.
     """
 
     def __init__(self, path: str) -> None:
@@ -126,7 +129,7 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> Iterator[array]:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        texts = [text.split() for text in texts]
+        texts = [LAST_MARK.sub(rb" \1", text.lower()).split() for text in texts]
         if new := list(set().union(*texts).difference(self.known)):
             found = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
             self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found, strict=True))
