@@ -23,6 +23,7 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from forecourt.llm.storage import keep, partitions
 from forecourt.session import scratch_path
 
 DIRECTORY_MAGIC, SEEK_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_600_000  # per worker; about 200 bytes each
 READ_BYTES = 8 << 20
 LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?![^\t-\r ])")
 
@@ -130,11 +131,18 @@ class WordTokenizer:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         texts = [LAST_MARK.sub(rb" \1", text.lower()).split() for text in texts]
-        if new := list(set().union(*texts).difference(self.known)):
+        words = list(chain.from_iterable(texts))
+        parts = list(map(self.known.get, words))
+        if missing := [k for k, part in enumerate(parts) if part is None]:
+            new = list({words[k] for k in missing})
             found = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in new], add_special_tokens=False)
             self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found, strict=True))
-        for words in texts:
-            yield array("I", b"".join([self.known[word] for word in words]))
+            for k in missing:
+                parts[k] = self.known[words[k]]
+        start = 0
+        for text in texts:
+            yield array("I", b"".join(parts[start : start + len(text)]))
+            start += len(text)
 
 
 @lru_cache(maxsize=2)
