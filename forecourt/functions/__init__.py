@@ -8,7 +8,6 @@ from .money import (
     component_total,
     exact_ratio,
     null_as_zero_total,
-    sum_or_null,
 )
 from .dates import month_start
 
@@ -21,5 +20,4 @@ __all__ = [
     "exact_ratio",
     "month_start",
     "null_as_zero_total",
-    "sum_or_null",
 ]

@@ -47,8 +47,3 @@ def exact_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     A zero or NULL denominator gives NULL instead of an error.
     """
     return F.round(F.try_divide(numerator, denominator), places)
-
-
-def sum_or_null(c: Column) -> Column:
-    """SUM skipping NULLs; NULL when no term is non-NULL (Spark's own SUM semantics)."""
-    return F.sum(c)

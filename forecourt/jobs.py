@@ -18,7 +18,8 @@ from .plans import models as M
 from .plans import quality as Q
 from .plans import report as R
 from .plans import sales as S
-from .session import scratch_path
+from .plans import staffing as W
+from .session import job_path, scratch_path
 from .sources import load_tables
 from .streaming import ingest as SI
 from .streaming import report_stream as SR
@@ -100,6 +101,10 @@ def commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return store(report, scratch_path(spark, "commission_report"))
 
 
+def commission_report_receipt_fills(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.commission_report(_t(spark, source_dir), DEFAULT, count_receipts=True)
+
+
 def commission_report_network(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.commission_report(_t(spark, source_dir), DEFAULT.with_(company_id=None))
 
@@ -306,56 +311,64 @@ def attendant_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.attendant_name_variants(_t(spark, source_dir))
 
 
+def roster_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.roster_reconciliation(_t(spark, source_dir), spark.read.parquet(f"{source_dir}/lotacao_atendente.parquet"))
+
+
+def return_lag_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.return_lag_by_product(_t(spark, source_dir), spark.read.parquet(f"{source_dir}/item_nfe_emissao.parquet"))
+
+
 # Batch maintenance.
 
 def commission_report_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.commission_report_backfill(_t(spark, source_dir), scratch_path(spark, "commission_report_backfill"))
+    return B.commission_report_backfill(_t(spark, source_dir), job_path(spark, "commission_report_backfill", source_dir))
 
 
 def merge_sale_lines_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.merge_sale_lines_incremental(_t(spark, source_dir), scratch_path(spark, "sale_lines_merged"))
+    return B.merge_sale_lines_incremental(_t(spark, source_dir), job_path(spark, "sale_lines_merged", source_dir))
 
 
 def merge_receipts_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.merge_receipts_incremental(_t(spark, source_dir), scratch_path(spark, "receipts_merged"))
+    return B.merge_receipts_incremental(_t(spark, source_dir), job_path(spark, "receipts_merged", source_dir))
 
 
 def incremental_daily_totals_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.refresh_daily_totals(_t(spark, source_dir), scratch_path(spark, "daily_totals_refresh"))
+    return B.refresh_daily_totals(_t(spark, source_dir), job_path(spark, "daily_totals_refresh", source_dir))
 
 
 # Streaming.
 
 def stream_sale_lines_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_sale_lines")
+    root = job_path(spark, "stream_sale_lines", source_dir)
     return SI.ingest_sale_lines(spark, source_dir, f"{root}/table", f"{root}/_checkpoint")
 
 
 def stream_late_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_late_lines")
+    root = job_path(spark, "stream_late_lines", source_dir)
     return SI.late_line_quarantine(spark, source_dir, f"{root}/main", f"{root}/late", f"{root}/_checkpoint")
 
 
 def stream_receipt_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_receipt_cancellations")
+    root = job_path(spark, "stream_receipt_cancellations", source_dir)
     return SI.receipt_cancellations(spark, source_dir, f"{root}/state", f"{root}/_checkpoint")
 
 
 def stream_hourly_fuel_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_hourly_fuel")
+    root = job_path(spark, "stream_hourly_fuel", source_dir)
     return SI.hourly_fuel_volume(spark, source_dir, _t(spark, source_dir), f"{root}/state", f"{root}/_checkpoint")
 
 
 def stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SR.stream_daily_totals(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))
+    return SR.stream_daily_totals(_t(spark, source_dir), source_dir, job_path(spark, "stream_daily_totals", source_dir))
 
 
 def stream_commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SR.stream_commission_report(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))
+    return SR.stream_commission_report(_t(spark, source_dir), source_dir, job_path(spark, "stream_commission_report", source_dir))
 
 
 def stream_award_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SR.stream_award_alerts(_t(spark, source_dir), source_dir, scratch_path(spark, "stream_report"))
+    return SR.stream_award_alerts(_t(spark, source_dir), source_dir, job_path(spark, "stream_award_alerts", source_dir))
 
 
 # Models.

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-CYCLE_MESSAGE = "lies on a cycle of parent links"
+def _depth_limit(edges: DataFrame) -> int:
+    """More steps than any path without a cycle can have."""
+    return edges.count() + 2
 
 
 def _edges(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -42,14 +44,12 @@ def descendants(
     """
     root = int(root)
     spark = edges.sparkSession
-    # Each step joins the edge table with one level of the tree; a level never
-    # holds more nodes than the category dimension itself, so it is broadcast.
     walk = spark.sql(
         f"""
-        WITH RECURSIVE walk(node, parent, depth, path) AS (
+        WITH RECURSIVE walk(node, parent, depth, path) MAX RECURSION LEVEL {_depth_limit(edges)} AS (
             SELECT node, parent, 1, array(node) FROM {{e}} WHERE node = {root}
             UNION ALL
-            SELECT /*+ BROADCAST(w) */ e.node, e.parent, w.depth + 1, concat(w.path, array(e.node))
+            SELECT e.node, e.parent, w.depth + 1, concat(w.path, array(e.node))
             FROM {{e}} AS e JOIN walk AS w ON e.parent = w.node
             WHERE w.depth = 1 OR w.node <> {root}
         )
@@ -87,12 +87,12 @@ def root_paths(
     """
     spark = edges.sparkSession
     walk = spark.sql(
-        """
-        WITH RECURSIVE walk(node, root, depth, path) AS (
-            SELECT node, node, 1, array(node) FROM {e} WHERE parent IS NULL
+        f"""
+        WITH RECURSIVE walk(node, root, depth, path) MAX RECURSION LEVEL {_depth_limit(edges)} AS (
+            SELECT node, node, 1, array(node) FROM {{e}} WHERE parent IS NULL
             UNION ALL
             SELECT e.node, w.root, w.depth + 1, concat(w.path, array(e.node))
-            FROM {e} AS e JOIN walk AS w ON e.parent = w.node
+            FROM {{e}} AS e JOIN walk AS w ON e.parent = w.node
         )
         SELECT node, root, depth, path FROM walk
         """,
@@ -110,11 +110,11 @@ def _below(tops: DataFrame, edges: DataFrame) -> DataFrame:
     """Nodes of ``tops`` and all their descendants (tops must not lie on cycles)."""
     spark = edges.sparkSession
     return spark.sql(
-        """
-        WITH RECURSIVE walk(node) AS (
-            SELECT node FROM {t}
+        f"""
+        WITH RECURSIVE walk(node) MAX RECURSION LEVEL {_depth_limit(edges)} AS (
+            SELECT node FROM {{t}}
             UNION ALL
-            SELECT e.node FROM {e} AS e JOIN walk AS w ON e.parent = w.node
+            SELECT e.node FROM {{e}} AS e JOIN walk AS w ON e.parent = w.node
         )
         SELECT node FROM walk
         """,

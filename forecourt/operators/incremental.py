@@ -3,7 +3,8 @@
 A job that consumes arrival batches records each merged batch in a progress
 log (one marker file per batch, written through the cluster file system after
 the batch's data is stored).  A restarted job skips the batches already in
-the log; a batch that failed half-way is simply merged again, and because a
+the log but for the latest, which may have been merged before all its rows had
+arrived; a batch that failed half-way is simply merged again, and because a
 batch always overwrites exactly its own storage, merging it twice changes
 nothing.
 
@@ -47,6 +48,10 @@ class ProgressLog:
         out = self._fs.create(self._Path(f"{self.path}/{batch_id}.done"), True)
         out.close()
 
+    def remove(self, path: str) -> None:
+        """Delete a stored folder; callers pass only what they wrote in the same run."""
+        self._fs.delete(self._Path(path), True)
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
@@ -81,9 +86,9 @@ class MergeOnReadTable:
     """An upserted table keyed by ``key``: a key's row is replaced only by a later ``order_col``.
 
     Every ``compact_every`` merges the current rows are written as a new base
-    snapshot; readers then take the latest base plus the batches merged after
-    it, so a read never has to scan more than ``compact_every`` batch
-    partitions besides the base.
+    snapshot, which records the batches it covers; readers then take the latest
+    base plus all other batches, whatever their names.  The latest batch stays
+    out of it, so that it can be merged again once it is complete.
     """
 
     def __init__(
@@ -92,7 +97,7 @@ class MergeOnReadTable:
         path: str,
         key: str | list[str],
         order_col: str,
-        schema: T.StructType | None = None,
+        schema: T.StructType,
         compact_every: int = 32,
     ):
         self.schema = schema
@@ -115,40 +120,47 @@ class MergeOnReadTable:
             .parquet(f"{self.path}/rows")
         )
         self.log.mark(batch_key)
-        base = self.bases.last()
-        pending = [b for b in self.log.done() if base is None or b > base]
-        if self.compact_every and len(pending) >= self.compact_every:
+        if self.compact_every and len(self._pending()) > self.compact_every:
             self.compact()
 
-    def _columns(self, columns: Iterable[str] | None) -> list[str]:
-        if columns is not None:
-            return list(columns)
-        if self.schema is not None:
-            return self.schema.fieldNames()
-        return [c for c in self.spark.read.parquet(f"{self.path}/rows").columns if c != "lote"]
+    def _covered(self) -> ProgressLog | None:
+        """The batches that the latest base holds."""
+        base = self.bases.last()
+        return ProgressLog(self.spark, f"{self.path}/_covered/v={base}") if base else None
+
+    def _pending(self) -> list[str]:
+        covered = self._covered()
+        held = set(covered.done()) if covered else set()
+        return [b for b in self.log.done() if b not in held]
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("lote", T.StringType())])).parquet(path)
 
     def current(self, columns: Iterable[str] | None = None) -> DataFrame:
         """The table as of the last merged batch: each key's row with the greatest ``order_col``."""
-        done = self.log.done()
-        columns = self._columns(columns)
-        if not done:
+        if not self.log.done():
             raise ValueError(f"no batch merged into {self.path}")
-        if not self.log.exists(f"{self.path}/rows"):
-            return self.spark.createDataFrame([], self.schema).select(*columns)
-        base = self.bases.last()
-        recent = [b for b in done if base is None or b > base]
-        rows = self.spark.read.parquet(f"{self.path}/rows").where(F.col("lote").isin(recent)).select(*columns)
-        if base is not None:
-            rows = self.spark.read.parquet(f"{self.path}/base/v={base}").select(*columns).unionByName(rows)
+        return self._rows_of(self._pending(), list(columns or self.schema.fieldNames()))
+
+    def _rows_of(self, batches: list[str], columns: list[str]) -> DataFrame:
+        rows = self._read(f"{self.path}/rows").where(F.col("lote").isin(batches)).select(*columns)
+        if base := self.bases.last():
+            rows = self._read(f"{self.path}/base/v={base}").select(*columns).unionByName(rows)
         return latest_rows(rows, self.key, self.order_col).select(*columns)
 
     def compact(self) -> None:
-        """Write the current rows as a new base snapshot covering every merged batch."""
-        last = self.log.last()
-        if last is None or last == self.bases.last():
+        """Write the rows of all batches but the latest as a new base snapshot."""
+        ready = self._pending()
+        ready = [b for b in ready if b != self.log.last()]
+        if not ready:
             return
-        self.current().write.mode("overwrite").parquet(f"{self.path}/base/v={last}")
-        self.bases.mark(last)
+        covered = self._covered()
+        version = f"{len(self.bases.done()) + 1:08d}"
+        self._rows_of(ready, self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/base/v={version}")
+        holds = ProgressLog(self.spark, f"{self.path}/_covered/v={version}")
+        for batch in [*(covered.done() if covered else []), *ready]:
+            holds.mark(batch)
+        self.bases.mark(version)
 
 
 def merge_in_batches(
@@ -157,12 +169,14 @@ def merge_in_batches(
     arrival_col: str,
     stop_after: int | None = None,
 ) -> list[str]:
-    """Merge the source day by day in arrival order, skipping batches already merged.
+    """Merge the source day by day in arrival order, skipping days already merged.
+
+    The latest merged day is merged again, as more of its rows may have arrived.
 
     ``stop_after`` ends the run after that many batches (to resume later).
     Returns the ids of the batches merged by this run.
     """
-    done = set(table.log.done())
+    done = set(table.log.done()[:-1])
     merged = []
     for day in arrival_days((source, arrival_col)):
         bid = batch_id(day)

@@ -93,6 +93,6 @@ def apply_awards(totals: DataFrame, keys: Sequence[str], params) -> DataFrame:
     """Keys, the three awards and ``contador`` for each row of ``totals``."""
     return totals.select(
         *keys,
-        *award_columns(params.fill_target, params.fuel_target, params.total_target, params.award),
+        *award_columns(params.fill_target, params.fuel_target, params.total_target, params.award, params.tracked_fuels),
         F.col("contador").cast("bigint").alias("contador"),
     )

@@ -51,6 +51,9 @@ class ReportParams:
     fuel_target: Decimal = Decimal("200")
     total_target: Decimal = Decimal("500")
     award: Decimal = Decimal("3")
+    # The amount that the calendar marks; the fuels of the single-fuel target.
+    marked_award: Decimal | int = MARKED_AWARD
+    tracked_fuels: tuple[tuple[str, int], ...] = TRACKED_FUELS
 
     def with_(self, **changes) -> "ReportParams":
         return replace(self, **changes)

@@ -97,14 +97,14 @@ def read_backfill(spark, out_path: str) -> DataFrame:
 
 def merge_sale_lines_incremental(t: PosTables, target: str, stop_after: int | None = None) -> DataFrame:
     """Upsert sale lines day by day into a merge-on-read table; resumable."""
-    table = MergeOnReadTable(t.item.sparkSession, target, "id_item_venda_cf", "data_alteracao")
+    table = MergeOnReadTable(t.item.sparkSession, target, "id_item_venda_cf", "data_alteracao", SCHEMAS["item_venda_cf"])
     merge_in_batches(t.item_venda_cf, table, "data_alteracao", stop_after)
     return table.current(SCHEMAS["item_venda_cf"].fieldNames())
 
 
 def merge_receipts_incremental(t: PosTables, target: str, stop_after: int | None = None) -> DataFrame:
     """Upsert receipt versions day by day; a later version wins, an older late arrival never does."""
-    table = MergeOnReadTable(t.item.sparkSession, target, "id_venda_cf", "data_alteracao")
+    table = MergeOnReadTable(t.item.sparkSession, target, "id_venda_cf", "data_alteracao", SCHEMAS["venda_cf"])
     merge_in_batches(t.venda_cf, table, "data_alteracao", stop_after)
     return table.current(SCHEMAS["venda_cf"].fieldNames())
 
@@ -141,12 +141,15 @@ def refresh_daily_totals(
     recomputed from all rows arrived so far and replace that date's rows in
     the stored table; dates left without lines lose their rows.  Each
     refreshed table is stored as a new version and the batch is logged, so a
-    restart continues from the last logged version.
+    restart continues from the last logged version.  It repeats the latest logged
+    day, which may have been incomplete.  Versions that a run replaces itself go.
     """
     spark = t.item.sparkSession
     p = params.with_(start_date=QUARTER[0], end_date=QUARTER[1])
     log = ProgressLog(spark, f"{store}/_progress")
-    done = set(log.done())
+    versions = log.done()  # named after the day and how often it was refreshed
+    latest_day = versions[-1].partition("+")[0] if versions else None
+    done = {v.partition("+")[0] for v in versions} - {latest_day}
     shared_dir(spark)
     products = products_in_scope(t, p).select("id_item").checkpoint()
     returns = return_summary(t.sis_referencia_registro, t.item_nfe).checkpoint()
@@ -174,9 +177,12 @@ def refresh_daily_totals(
             )
             kept = read_table(spark, f"{store}/v={last}").join(days, ["mes", "dia"], "left_anti")
             fresh = kept.select(*fresh.columns).unionByName(fresh)
-        write_table(fresh, f"{store}/v={bid}")
-        log.mark(bid)
-        last = bid
+        version = f"{bid}+{sum(v.startswith(bid) for v in versions):06d}"
+        write_table(fresh, f"{store}/v={version}")
+        log.mark(version)
+        if ran:  # the version before is this run's own
+            log.remove(f"{store}/v={last}")
+        last = version
         ran += 1
     if last is None:
         raise ValueError("no batch to refresh from")

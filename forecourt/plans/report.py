@@ -248,20 +248,20 @@ def attendant_day_totals(
         people = people.withColumnRenamed("id_atendente", "id_pessoa").withColumn("id_atendente", F.col("id_pessoa"))
     stations = station_names(t, params)
     if not count_receipts:
-        partial = net.groupBy(*fine).agg(*line_measures(qty, F.col("id_item"), params.min_fill))
+        partial = net.groupBy(*fine).agg(*line_measures(qty, F.col("id_item"), params.min_fill, params.tracked_fuels))
         named = partial.join(people, "id_atendente").join(stations, "id_empresa")
-        totals = named.groupBy(*keys).agg(*retotal())
+        totals = named.groupBy(*keys).agg(*retotal(params.tracked_fuels))
     else:
         partial = net.groupBy(*fine, "id_venda_cf").agg(
-            *line_measures(qty, F.col("id_item"), params.min_fill)
+            *line_measures(qty, F.col("id_item"), params.min_fill, params.tracked_fuels)
         )
         named = partial.join(people, "id_atendente").join(stations, "id_empresa")
-        per_receipt = named.groupBy(*keys, "id_venda_cf").agg(*retotal())
+        per_receipt = named.groupBy(*keys, "id_venda_cf").agg(*retotal(params.tracked_fuels))
         totals = per_receipt.groupBy(*keys).agg(
             F.count_if(F.col("contador") > 0).alias("contador"),
-            *[c for c in retotal()[1:]],
+            *[c for c in retotal(params.tracked_fuels)[1:]],
         )
-    return totals.select(*keys, *totals_columns())
+    return totals.select(*keys, *totals_columns(params.tracked_fuels))
 
 
 def daily_totals(t: PosTables, params: ReportParams = ReportParams(), **options) -> DataFrame:
@@ -299,14 +299,19 @@ def commission_report(
     as_arrays: bool = True,
     monthly: bool = False,
     station_key: bool = False,
+    count_receipts: bool = False,
+    fan_out: bool = True,
 ) -> DataFrame:
     """One row per attendant with a 31-day calendar per target, 'X' on days it was met.
 
     ``monthly`` with ``station_key`` gives one report per station and month
     (keys ``id_empresa``, ``mes``, attendant) from a single pass.
+    ``count_receipts`` and ``fan_out`` choose the readings of large fills and returns,
+    as in :func:`attendant_day_totals`.
     """
     awards = daily_awards(
-        t, params, attendant_key=attendant_key, by_month=by_month, monthly=monthly, station_key=station_key
+        t, params, attendant_key=attendant_key, by_month=by_month, monthly=monthly, station_key=station_key,
+        count_receipts=count_receipts, fan_out=fan_out,
     )
     keys = [
         *(["id_empresa"] if station_key else []),
@@ -315,7 +320,7 @@ def commission_report(
     ]
     if not station_key and not monthly:
         keys = [keys[-1], *keys[:-1]]
-    grid = calendar_grid(awards, keys, calendars, as_arrays=as_arrays)
+    grid = calendar_grid(awards, keys, calendars, marked_award=params.marked_award, as_arrays=as_arrays)
     if attendant_key == "id":
         names = t.pessoa.select("id_pessoa", F.col("nome").alias("atendente"))
         grid = grid.join(names, "id_pessoa").select("id_pessoa", "atendente", *[c for c in grid.columns if c != "id_pessoa"])

@@ -16,9 +16,10 @@ from ..functions.dates import month_start
 from ..functions.money import as_money, as_price, as_quantity, null_as_zero_total
 from ..operators.returns import return_links
 from ..operators.sampling import stratified_sample
+from ..operators.versions import drop_replays
 from ..params import ACTIVE_FLAG, CANCELLED_FLAG, FUEL_ROOT_CATEGORY, ReportParams
 from ..sources import DISCOUNT_COLUMNS, SURCHARGE_COLUMNS, PosTables
-from .lines import active_lines, distinct_lines, products_in_scope, receipt_state, subtree_products
+from .lines import LINE_KEYS, active_lines, distinct_lines, products_in_scope, receipt_state, subtree_products
 
 
 def _count():
@@ -66,11 +67,11 @@ def session_summary(t: PosTables) -> DataFrame:
 
 def receipt_totals(t: PosTables) -> DataFrame:
     """Per receipt: current status and gross, discount, surcharge and net of its active lines."""
-    lines = (
-        distinct_lines(t)
-        .where(F.col("cancelado") == ACTIVE_FLAG)
-        .select("id_venda_cf", "total_bruto", *DISCOUNT_COLUMNS, *SURCHARGE_COLUMNS)
+    # Lines move once, by receipt: copies are dropped and sums taken where they land.
+    lines = t.item_venda_cf.where(F.col("cancelado") == ACTIVE_FLAG).select(
+        *LINE_KEYS, "total_bruto", *DISCOUNT_COLUMNS, *SURCHARGE_COLUMNS
     )
+    lines = drop_replays(lines.repartition("id_venda_cf"), LINE_KEYS)
     sums = lines.groupBy("id_venda_cf").agg(
         _count(),
         F.sum(F.coalesce("total_bruto", F.lit(0))).alias("bruto"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Category trees may have any number of nodes.
+    "spark.sql.cteRecursionRowLimit": "-1",
     # Streaming state (replay removal keyed by line id, per-receipt versions)
     # grows with the number of keys, so it lives in RocksDB on local disk with
     # its changes checkpointed, not in executor memory.
@@ -49,6 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def job_path(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder under the shared folder where a job on one source keeps its state.
+
+    It is the same for every run, so that a restarted job finds its progress.
+    """
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{name}-{source}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder for one run's stored tables."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.incremental import MergeOnReadTable
 from ..params import ACTIVE_FLAG, CANCELLED_FLAG, ReportParams
@@ -57,7 +58,7 @@ def ingest_sale_lines(
         .outputMode("append")
     )
     _run(writer, available_now)
-    return spark.read.parquet(target).select(*LINE_COLUMNS)
+    return spark.read.schema(SCHEMAS["item_venda_cf"]).parquet(target).select(*LINE_COLUMNS)
 
 
 def late_line_quarantine(
@@ -94,7 +95,8 @@ def late_line_quarantine(
 
     writer = lines.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     _run(writer)
-    return spark.read.parquet(late).select("id_item_venda_cf", "data_venda", "data_alteracao", "atraso_horas")
+    stored = "id_item_venda_cf BIGINT, data_venda TIMESTAMP_NTZ, data_alteracao TIMESTAMP_NTZ, atraso_horas BIGINT"
+    return spark.read.schema(stored).parquet(late).select("id_item_venda_cf", "data_venda", "data_alteracao", "atraso_horas")
 
 
 def _upsert_aggregates(target: MergeOnReadTable):
@@ -126,7 +128,7 @@ def receipt_cancellations(
         F.min(F.when(~F.coalesce(cancelled, F.lit(False)), F.col("data_alteracao"))).alias("_ativa_em"),
         F.collect_set(F.when(cancelled, F.col("data_alteracao"))).alias("_canceladas"),
     )
-    table = MergeOnReadTable(spark, target, "id_venda_cf", "_lote")
+    table = MergeOnReadTable(spark, target, "id_venda_cf", "_lote", T.StructType([*per.schema.fields, T.StructField("_lote", T.IntegerType())]))
     writer = per.writeStream.outputMode("update").foreachBatch(_upsert_aggregates(table)).option(
         "checkpointLocation", checkpoint
     )
@@ -164,7 +166,7 @@ def hourly_fuel_volume(
     per = lines.groupBy(F.window("data_venda", "1 hour").alias("w"), "id_item").agg(
         F.count(F.lit(1)).alias("linhas"), F.sum("quantidade").alias("quantidade")
     ).select(F.col("w.start").alias("janela"), "id_item", "linhas", "quantidade")
-    table = MergeOnReadTable(spark, target, ["janela", "id_item"], "_lote")
+    table = MergeOnReadTable(spark, target, ["janela", "id_item"], "_lote", T.StructType([*per.schema.fields, T.StructField("_lote", T.IntegerType())]))
     writer = per.writeStream.outputMode("update").foreachBatch(_upsert_aggregates(table)).option(
         "checkpointLocation", checkpoint
     )

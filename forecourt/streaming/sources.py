@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import SCHEMAS, conform
@@ -29,8 +30,19 @@ def read_stream(
     table: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """An unbounded stream of ``table``'s rows, conformed to the declared schema."""
+    """An unbounded stream of ``table``'s rows, conformed to the declared schema.
+
+    The stored schema is checked first: a stream fills columns that its files lack with NULL.
+    """
+    path = table_stream_path(spark, source_dir, table)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
+            raise
+    else:
+        conform(stored, table)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(table_stream_path(spark, source_dir, table)), table)
+    return conform(reader.parquet(path), table)

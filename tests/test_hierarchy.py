@@ -53,3 +53,12 @@ def test_broken_chains(edges):
         20: "ciclo", 21: "abaixo_de_ciclo",
         30: "pai_ausente", 31: "pai_ausente",
     }
+
+
+def test_a_tree_of_any_depth(spark):
+    from forecourt.operators.hierarchy import broken_chains, descendants, root_paths
+
+    edges = spark.createDataFrame([(k, k - 1 if k else None) for k in range(150)], "id_categoria_item bigint, id_categoria_item_pai bigint")
+    assert descendants(edges, 0).count() == 150
+    assert root_paths(edges).agg({"nivel": "max"}).first()[0] == 150
+    assert broken_chains(edges).count() == 0

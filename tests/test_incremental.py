@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forecourt.plans import batch as B
 from forecourt.plans import quality as Q
@@ -13,6 +14,9 @@ from forecourt.sources import load_tables
 from support import data_dir, spark_rows
 
 
+VERSIONS = T.StructType().add("id", "long").add("alt", "long").add("flag", "string")
+
+
 @pytest.fixture(scope="module")
 def t(spark):
     return load_tables(spark, data_dir("sf0.001"))
@@ -39,7 +43,7 @@ def test_merge_ignores_an_older_version_arriving_later(spark, tmp_path):
     from forecourt.operators.incremental import MergeOnReadTable
 
     # Made-up versions of one receipt: the newer one arrives first.
-    table = MergeOnReadTable(spark, str(tmp_path / "t"), "id", "alt")
+    table = MergeOnReadTable(spark, str(tmp_path / "t"), "id", "alt", VERSIONS)
     table.merge(spark.createDataFrame([(1, 20, "S")], "id bigint, alt bigint, flag string"), "a")
     table.merge(spark.createDataFrame([(1, 10, "N")], "id bigint, alt bigint, flag string"), "b")
     assert [tuple(r) for r in table.current(["id", "alt", "flag"]).collect()] == [(1, 20, "S")]
@@ -70,7 +74,7 @@ def test_compaction_keeps_the_latest_version(spark, tmp_path):
 
     # Made-up versions of three keys, merged in small batches with frequent compaction.
     schema = "id bigint, alt bigint, flag string"
-    table = MergeOnReadTable(spark, str(tmp_path / "t"), "id", "alt", compact_every=2)
+    table = MergeOnReadTable(spark, str(tmp_path / "t"), "id", "alt", VERSIONS, compact_every=2)
     batches = [
         [(1, 10, "N"), (2, 10, "N")],
         [(1, 30, "S")],
@@ -98,3 +102,45 @@ def test_backfill_rebuild_clears_a_station_month_without_lines(spark, t, tmp_pat
     again = spark_rows(B.commission_report_backfill(without, out, stations=[gone]))
     assert {r[0] for r in again} == stations - {gone}
     assert again == [r for r in first if r[0] != gone]
+
+
+def test_a_day_merged_half_way_is_completed_later(spark, t, tmp_path):
+    target, store = str(tmp_path / "half"), str(tmp_path / "half_totals")
+    noon = F.lit("2024-01-20 12:00:00").cast("timestamp_ntz")
+    early = t.replace(
+        item_venda_cf=t.item_venda_cf.where(F.col("data_alteracao") < noon), venda_cf=t.venda_cf.where(F.col("data_alteracao") < noon)
+    )
+    part = t.replace(
+        item_venda_cf=t.item_venda_cf.where(F.col("data_alteracao") < noon + F.expr("INTERVAL 2 DAYS")),
+        venda_cf=t.venda_cf.where(F.col("data_alteracao") < noon + F.expr("INTERVAL 2 DAYS")),
+    )
+    B.merge_sale_lines_incremental(early, target)
+    assert spark_rows(B.merge_sale_lines_incremental(part, target)) == spark_rows(Q.dedupe_sale_lines(part))
+    B.refresh_daily_totals(early, store)
+    want = R.attendant_day_totals(part, ReportParams(start_date=QUARTER[0], end_date=QUARTER[1]), by_month=True)
+    assert spark_rows(B.refresh_daily_totals(part, store).select(*want.columns)) == spark_rows(want)
+
+
+def test_an_older_batch_after_compaction_is_kept(spark, tmp_path):
+    from forecourt.operators.incremental import MergeOnReadTable
+
+    # Made-up rows: batch "a" arrives after a base was written from "b" and "c".
+    table = MergeOnReadTable(spark, str(tmp_path / "late"), "id", "alt", VERSIONS, compact_every=2)
+    for k, batch in enumerate("bcda"):
+        table.merge(spark.createDataFrame([(k, 1, batch)], VERSIONS), batch)
+    assert table.bases.done()
+    assert sorted(r.flag for r in table.current().collect()) == list("abcd")
+
+
+def test_registered_jobs_resume(spark):
+    from forecourt import jobs
+    from forecourt.operators.incremental import ProgressLog
+    from forecourt.session import job_path
+
+    source = data_dir("sf0.001")
+    target = job_path(spark, "receipts_merged", source)
+    B.merge_receipts_incremental(load_tables(spark, source), target, stop_after=3)
+    before = len(ProgressLog(spark, f"{target}/_progress").done())
+    final = jobs.merge_receipts_incremental(spark, source)
+    assert before == 3 and len(ProgressLog(spark, f"{target}/_progress").done()) > 3
+    assert spark_rows(final) == spark_rows(Q.receipt_current_state(load_tables(spark, source)).drop("versoes"))

@@ -105,3 +105,23 @@ def test_hourly_fuel_volume(spark, t, arrivals, tmp_path):
         F.count(F.lit(1)), F.sum("quantidade").cast("decimal(18,3)")
     )
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_streams_survive_odd_input(spark, tmp_path):
+    """Made-up exports: no late line, no line that qualifies, and a file without a column."""
+    from pyspark.sql import functions as F
+
+    from forecourt.sources import SCHEMAS, load_tables
+    from forecourt.sources.tables import SchemaMismatch
+    from forecourt.streaming import ingest
+
+    t = load_tables(spark, data_dir("sf0.001"))
+    lines = t.item_venda_cf.select(*SCHEMAS["item_venda_cf"].fieldNames()).limit(50)
+    source = tmp_path / "plain"
+    lines.withColumns({"data_alteracao": F.coalesce("data_venda", F.col("data_alteracao")), "data_venda": F.coalesce("data_venda", F.col("data_alteracao")), "cancelado": F.lit("S")}).write.parquet(str(source / "item_venda_cf"))
+    late = ingest.late_line_quarantine(spark, str(source), str(tmp_path / "main"), str(tmp_path / "late"), str(tmp_path / "c1"))
+    assert late.count() == 0
+    assert ingest.hourly_fuel_volume(spark, str(source), t, str(tmp_path / "hours"), str(tmp_path / "c2")).count() == 0
+    lines.drop("quantidade").write.parquet(str(tmp_path / "short" / "item_venda_cf"))
+    with pytest.raises(SchemaMismatch):
+        ingest.hourly_fuel_volume(spark, str(tmp_path / "short"), t, str(tmp_path / "x"), str(tmp_path / "c3"))
