@@ -6,10 +6,10 @@ similarity of their sets of words is ``SIMILARITY`` or more.  Shorter lines stay
 headings and answers repeat by nature.
 
 Lines with equal text are matched first.  Of the others, words are ordered from rare
-to frequent.  Two similar lines share a word among the first few (prefix filter), at
+to frequent.  Two similar lines share two words among the first few (prefix filter), at
 places that leave room for the overlap they need (positional filter), and are about
 as long (length filter).  Each line is compared with the earliest line that shares
-such a word; only lines without a match there meet the rest, so large groups of
+such words; only lines without a match there meet the rest, so large groups of
 similar lines cost no more than their size.
 
 Words are told apart by 55 bits of their hash, case included.  Null and empty texts have no lines.  Rows without a ``doc_id`` stay whole and match nothing.  Rows
@@ -18,7 +18,7 @@ with the same ``doc_id`` count as one document.  Everything runs in DataFrame fu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.storage import keep
@@ -65,11 +65,11 @@ def with_words(lines: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def may_match(a: str, b: str) -> Column:
-    """Whether two lines (structs with ``n_words`` and ``place``) can be similar if the
-    word at these places is the first that they share: a filter by length and position."""
+    """Whether two lines (structs with ``n_words`` and ``place``) can be similar if the word
+    at these places is the first or second that they share: a filter by length and position."""
     n_a, n_b, place_a, place_b = F.col(f"{a}.n_words"), F.col(f"{b}.n_words"), F.col(f"{a}.place"), F.col(f"{b}.place")
     needed = (n_a + n_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    return (F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (F.least(n_a - place_a, n_b - place_b) >= needed)
+    return (F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (F.least(n_a - place_a, n_b - place_b) + 1 >= needed)
 
 
 def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -85,6 +85,12 @@ def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return near.join(wanted, "id", "left_semi")
 
 
+def share_enough(pairs: DataFrame) -> DataFrame:
+    """Pairs ``id``, ``earlier`` that were met under two words; lines of one word have but one to share."""
+    met = pairs.groupBy("id", "earlier").agg(F.count(F.lit(1)).alias("met"), F.min("least").alias("least"))
+    return met.filter(F.col("met") >= F.least(F.lit(2), "least")).select("id", "earlier")
+
+
 def similar(pairs: DataFrame, lines: DataFrame, ranks: DataFrame) -> DataFrame:
     """Of the pairs ``id``, ``earlier``, those that are similar enough, with their ``similarity``."""
     wanted = keep(pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct(), "wanted-lines")
@@ -111,18 +117,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     equal = ids.join(firsts, "text_key").filter("id != first").select("id", F.col("first").alias("earlier"), F.lit(1.0).alias("similarity"))
 
     # Each of the others under the words where it must meet a similar one.
-    prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 1).cast("int"))
+    prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 2).cast("int"))
     cells = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).select("text_key", "doc_id", "line_no", "n_words", F.posexplode(prefix).alias("place", "word"))
     line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place"))
-    cells = keep(cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line")).select("word", "line"), "prefix-words")
-    ends = cells.groupBy("word").agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("lines")).filter("lines > 1")
-    pairs = cells.join(ends, "word").filter("line.id != first.id").filter(may_match("line", "first"))
-    pairs = keep(pairs.select(F.col("line.id").alias("id"), F.col("first.id").alias("earlier")).distinct(), "first-pairs")
+    cells = cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line"))
+    same_word = Window.partitionBy("word")
+    cells = cells.select("word", "line", F.min("line").over(same_word).alias("first"), F.count(F.lit(1)).over(same_word).alias("lines"))
+    cells = keep(cells.filter("lines > 1").drop("lines"), "shared-words")
+
+    def pair(a: str, b: str) -> list[Column]:
+        return [F.col(f"{a}.id").alias("id"), F.col(f"{b}.id").alias("earlier"), F.least(f"{a}.n_words", f"{b}.n_words").alias("least")]
+
+    pairs = keep(share_enough(cells.filter("line.id != first.id").filter(may_match("line", "first")).select(pair("line", "first"))), "first-pairs")
     other = cells.select(F.col("word").alias("same_word"), F.col("line").alias("other"))
     found = keep(similar(pairs, lines, ranks), "first-matches")
     still_open = cells.withColumn("id", F.col("line.id")).join(found.select("id").distinct(), "id", "left_anti")
     rest = still_open.join(other, (F.col("word") == F.col("same_word")) & (F.col("other.id") < F.col("line.id")) & may_match("line", "other"))
-    rest = rest.select("id", F.col("other.id").alias("earlier")).distinct().join(pairs, ["id", "earlier"], "left_anti")
+    rest = share_enough(rest.select(pair("line", "other"))).join(pairs, ["id", "earlier"], "left_anti")
     more = similar(keep(rest, "other-pairs"), lines, ranks)
     best = equal.unionByName(found).unionByName(more).groupBy("id").agg(F.min(F.struct("earlier", "similarity")).alias("match"))
     return best.select("id.doc_id", "id.line_no", F.col("match.earlier.doc_id").alias("match_doc_id"), F.col("match.earlier.line_no").alias("match_line_no"), "match.similarity")
