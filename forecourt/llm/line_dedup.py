@@ -8,7 +8,8 @@ headings and answers repeat by nature.
 Lines with equal text are matched first.  Of the others, words are ordered from rare
 to frequent.  Two similar lines share two words among the first few (prefix filter), at
 places that leave room for the overlap they need (positional filter), and are about
-as long (length filter).  Each line is compared with the earliest line that shares
+as long (length filter).  Bits that each word flips rule out most of the pairs left.
+Each line is compared with the earliest line that shares
 such words; only lines without a match there meet the rest, so large groups of
 similar lines cost no more than their size.
 
@@ -36,40 +37,47 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return rows.filter(F.length("line") >= MIN_CHARS).withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).filter("line != ''")
 
 
-def word_ranks(lines: DataFrame) -> DataFrame:
-    """One row with an array: for each bucket of words how frequent they are, as the top bits of a sort key.
+def word_ranks(lines: DataFrame) -> Column:
+    """A constant array: for each bucket of words how frequent they are, as the top bits of a sort key.
 
     Words are counted in a fixed number of buckets, so the array's size is bounded.
     Frequent words fill their bucket; which rare words share one hardly matters.
     """
     word = F.explode(F.split("line", SPACE))
     counts = lines.select(word.alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("words"))
-    rank = F.least(F.lit(250), F.floor(8 * F.log2(F.coalesce("words", F.lit(0)) + 1))).cast("long")
-    every = lines.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
-    ordered = F.array_sort(F.collect_list(F.struct("bucket", F.shiftleft(rank, HASH_BITS).alias("rank"))))
-    return keep(every.agg(ordered.getField("rank").alias("ranks")), "word-ranks")
+    ranks = [0] * BUCKETS
+    for row in counts.select("bucket", F.least(F.lit(250), F.floor(8 * F.log2(F.col("words") + 1))).alias("rank")).collect():
+        ranks[row.bucket] = row["rank"] << HASH_BITS
+    # The optimizer reads this text once.  A column or a subquery would copy the array into every row.
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def with_words(lines: DataFrame, ranks: DataFrame) -> DataFrame:
+def with_words(lines: DataFrame, ranks: Column) -> DataFrame:
     """The lines with ``words``, the sorted keys of their distinct words, rare ones first, and their number."""
 
     def key(word: Column) -> Column:
         h = F.xxhash64(word)
-        return F.get("word ranks", F.pmod(h, F.lit(BUCKETS)).cast("int")).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
+        return F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
 
-    words = F.sort_array(F.transform(F.array_distinct(F.split("line", SPACE)), key))
-    # The optimizer puts the array itself in the place of its column, so no row carries
-    # it; exploding an array of one makes it compute the words once, not at every use.
-    found = lines.withColumn("word ranks", ranks.scalar()).select(*lines.columns, F.explode(F.array(words)).alias("words"))
-    return found.withColumn("n_words", F.size("words"))
+    words = F.sort_array(F.array_distinct(F.transform(F.split("line", SPACE), key)))
+    # Exploding an array of one makes the optimizer compute the words once, not at every use.
+    return lines.select("*", F.explode(F.array(words)).alias("words")).withColumn("n_words", F.size("words"))
+
+
+def parity(words: str) -> Column:
+    """64 bits; each word flips one of them.  Two lines differ in at least as many words as bits."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
 def may_match(a: str, b: str) -> Column:
-    """Whether two lines (structs with ``n_words`` and ``place``) can be similar if the word
-    at these places is the first or second that they share: a filter by length and position."""
+    """Whether two lines (structs with ``n_words``, ``place`` and ``parity``) can be similar if the
+    word at these places is the first or second that they share: a filter by length, position and parity."""
     n_a, n_b, place_a, place_b = F.col(f"{a}.n_words"), F.col(f"{b}.n_words"), F.col(f"{a}.place"), F.col(f"{b}.place")
     needed = (n_a + n_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    return (F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (F.least(n_a - place_a, n_b - place_b) + 1 >= needed)
+    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    near = (F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (F.least(n_a - place_a, n_b - place_b) + 1 >= needed)
+    return near & (differing <= n_a + n_b - 2 * needed)
 
 
 def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def share_enough(pairs: DataFrame) -> DataFrame:
     return met.filter(F.col("met") >= F.least(F.lit(2), "least")).select("id", "earlier")
 
 
-def similar(pairs: DataFrame, lines: DataFrame, ranks: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
     """Of the pairs ``id``, ``earlier``, those that are similar enough, with their ``similarity``."""
     wanted = keep(pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct(), "wanted-lines")
     sets = keep(with_words(only_lines(lines, wanted), ranks).select("id", "words").dropDuplicates(["id"]), "word-sets")
@@ -111,15 +119,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Lines with equal text: all but the first go, and the first stands for them.
     text_key = F.struct(F.xxhash64("line"), F.hash("line"))
-    ids = lines.select(F.struct("doc_id", "line_no").alias("id"), text_key.alias("text_key"))
+    ids = keep(lines.select(F.struct("doc_id", "line_no").alias("id"), text_key.alias("text_key")), "line-texts")
     first = ids.groupBy("text_key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = keep(first.filter("first != last").select("text_key", "first"), "repeated-texts")
     equal = ids.join(firsts, "text_key").filter("id != first").select("id", F.col("first").alias("earlier"), F.lit(1.0).alias("similarity"))
 
     # Each of the others under the words where it must meet a similar one.
     prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 2).cast("int"))
-    cells = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).select("text_key", "doc_id", "line_no", "n_words", F.posexplode(prefix).alias("place", "word"))
-    line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place"))
+    words = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).withColumns({"parity": parity("words"), "prefix": prefix})
+    cells = words.select("text_key", "doc_id", "line_no", "n_words", "parity", F.posexplode("prefix").alias("place", "word"))
+    line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place", "parity"))
     cells = cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line"))
     same_word = Window.partitionBy("word")
     cells = cells.select("word", "line", F.min("line").over(same_word).alias("first"), F.count(F.lit(1)).over(same_word).alias("lines"))
