@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .params import ReportParams
 from .plans import lines as L
 from .plans import analysis as A
+from .plans import baskets as K
 from .plans import batch as B
 from .plans import models as M
+from .plans import payroll as P
 from .plans import quality as Q
 from .plans import report as R
 from .plans import sales as S
@@ -383,3 +385,15 @@ def attendant_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def return_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.return_risk_scoring(_t(spark, source_dir))
+
+
+def commission_report_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.payroll_report(_t(spark, source_dir))
+
+
+def excluded_fuel_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.excluded_fuel_lines(_t(spark, source_dir))
+
+
+def fuel_shop_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return K.fuel_shop_affinity(_t(spark, source_dir))
