@@ -38,7 +38,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def word_ranks(lines: DataFrame) -> Column:
-    """A constant array: for each bucket of words how frequent they are, as the top bits of a sort key.
+    """A constant array: for each bucket of words how frequent they are, from 0 to 250.
 
     Words are counted in a fixed number of buckets, so the array's size is bounded.
     Frequent words fill their bucket; which rare words share one hardly matters.
@@ -47,8 +47,9 @@ def word_ranks(lines: DataFrame) -> Column:
     counts = lines.select(word.alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("words"))
     ranks = [0] * BUCKETS
     for row in counts.select("bucket", F.least(F.lit(250), F.floor(8 * F.log2(F.col("words") + 1))).alias("rank")).collect():
-        ranks[row.bucket] = row["rank"] << HASH_BITS
+        ranks[row.bucket] = row["rank"]
     # The optimizer reads this text once.  A column or a subquery would copy the array into every row.
+    # Plans hold and print the array, so its numbers are short.
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
@@ -57,7 +58,8 @@ def with_words(lines: DataFrame, ranks: Column) -> DataFrame:
 
     def key(word: Column) -> Column:
         h = F.xxhash64(word)
-        return F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int")).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
+        rank = F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int"))
+        return F.shiftleft(rank, HASH_BITS).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
 
     words = F.sort_array(F.array_distinct(F.transform(F.split("line", SPACE), key)))
     # Exploding an array of one makes the optimizer compute the words once, not at every use.
