@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sentences that licences and notices use, by identifier.  `*` stands for any words.
+# Sentences that licences and notices use, by identifier, as they are cut: a colon or
+# semicolon ends a sentence too.  `*` stands for any words.
 SENTENCES = {
     "apache-2.0-short": "licensed under the apache license version 2.0",
     "apache-2.0-header": "licensed under the apache license version 2.0 the license",
@@ -39,9 +40,14 @@ SENTENCES = {
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorse": "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "gpl-3-short": "this work is licensed under the gnu general public license version 3",
-    "gpl-grant-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-grant-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-no-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "free-software": "* is free software",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-terms-2-or-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms-3-or-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "version-2-or-later": "either version 2 of the license or at your option any later version",
+    "version-3-or-later": "either version 3 of the license or at your option any later version",
+    "no-warranty": "* distributed in the hope that it will be useful but without any warranty",
+    "no-implied-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-2-subject": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "cc-by-4.0": "licensed under cc by 4.0",
     "cc-by-sa-4.0": "licensed under cc by sa 4.0",
@@ -56,15 +62,11 @@ RULES = [
     ("Apache-2.0", ["apache-2.0-header", "apache-2.0-may-not-use", "apache-2.0-copy", "apache-2.0-as-is", "apache-2.0-see"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is"]),
-    ("GPL-2.0-or-later", ["gpl-grant-2", "gpl-no-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-grant-3", "gpl-no-warranty"]),
     ("Apache-2.0", ["apache-2.0-short"]),
     ("Apache-2.0", ["apache-2.0-header"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-licensed"]),
     ("GPL-3.0-only", ["gpl-3-short"]),
-    ("GPL-2.0-or-later", ["gpl-grant-2"]),
-    ("GPL-3.0-or-later", ["gpl-grant-3"]),
     ("MPL-2.0", ["mpl-2-subject"]),
     ("CC-BY-4.0", ["cc-by-4.0"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4.0"]),
@@ -72,8 +74,17 @@ RULES = [
     ("CC0-1.0", ["cc0-1.0"]),
     ("proprietary", ["all-rights-reserved"]),
 ]
+# The grant stands in one sentence or is cut before the version; what frames it may be missing.
+RULES += [
+    (f"GPL-{version}.0-or-later", [*before, *grant, *after])
+    for version in (2, 3)
+    for grant in (["gpl-terms", f"version-{version}-or-later"], [f"gpl-terms-{version}-or-later"])
+    for before in (["free-software"], [])
+    for after in (["no-warranty", "no-implied-warranty"], [])
+]
 
-SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n[ \t#*/;-]*\n")
+# The point of "v. 2.0" ends no sentence.
+SENTENCE_END = re.compile(r"(?<=[.!?:;])(?<!\b[vV]\.)\s+|\n[ \t#*/;-]*\n")
 LINE_START = re.compile(r"\n[ \t#*/;-]*")
 NOT_WORD = re.compile(r"[^\w.]+|\.(?!\d)|(?<!\d)\.")
 
@@ -91,8 +102,9 @@ class Recogniser:
     rules: list[tuple[str, list[str]]]
 
     def __post_init__(self) -> None:
+        self.rules = sorted(self.rules, key=lambda rule: -len(rule[1]))
         self.exact = {text: key for key, text in self.sentences.items() if "*" not in text}
-        self.open = [(re.compile(re.escape(text).replace(r"\ \*", "( .*)?")), key) for key, text in self.sentences.items() if "*" in text]
+        self.open = [(re.compile(re.escape(text).replace(r"\ \*", "( .*)?").replace(r"\*\ ", "(.* )?")), key) for key, text in self.sentences.items() if "*" in text]
         # A word that each sentence holds tells texts apart that need no closer look.
         self.hints = re.compile("|".join(sorted({re.escape(max(text.replace("*", " ").split(), key=len)) for text in self.sentences.values()})).encode())
 
@@ -135,7 +147,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
     ``position`` (characters before it) and ``sentences``, their identifiers in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recogniser = Recogniser(sentences, sorted(rules, key=lambda rule: -len(rule[1])))
+        recogniser = Recogniser(sentences, rules)
         for batch in batches:
             place, found = [], []
             for k, text in enumerate(batch.column(1)):

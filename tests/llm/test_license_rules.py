@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from forecourt.llm.license_rules import scan_licences
+import pytest
+
+from forecourt.llm.license_rules import RULES, SENTENCES, Recogniser, scan_licences
 
 APACHE = """
 # Licensed under the Apache License, Version 2.0 (the "License");
@@ -28,6 +30,56 @@ copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
 
+GPL_2 = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */"""
+GPL_3 = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details."""
+MPL_2 = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+BSD_3 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+CC0 = """To the extent possible under law, Jane Doe has waived all copyright and
+related or neighboring rights to this work."""
+
+
+@pytest.mark.parametrize(("notice", "licence", "sentences"), [
+    (APACHE, "Apache-2.0", 5), (MIT, "MIT", 3), (GPL_2, "GPL-2.0-or-later", 5), (GPL_3, "GPL-3.0-or-later", 4), (MPL_2, "MPL-2.0", 1),
+    (BSD_3, "BSD-3-Clause", 4), (BSD_3[: BSD_3.index("3. ")], "BSD-2-Clause", 3), (CC0, "CC0-1.0", 1),
+    (GPL_2[: GPL_2.index(" *\n")], "GPL-2.0-or-later", 3), (GPL_3[: GPL_3.index("#\n")], "GPL-3.0-or-later", 2),
+])
+def test_standard_notices(notice, licence, sentences):
+    recogniser = Recogniser(SENTENCES, RULES)
+    for text in (notice, f"Copyright 2020 Jane Doe\n\n{notice}\n\nint main() {{}}"):
+        assert [(name, len(rule)) for name, _, rule in recogniser.licences(text)] == [(licence, sentences)]
+
 
 def test_notices(documents):
     rows = [
