@@ -4,7 +4,8 @@ A text is cut into sentences, each is normalised, and those that licences are kn
 to use get an identifier.  Ordered rules then name the licence: a rule matches where
 its identifiers follow one another in the text, other known sentences between them
 not allowed, unknown text in between allowed.  Longer rules come first, and a sentence
-serves one rule only.
+serves one rule only.  Short notices ("licensed under the ...", or an SPDX tag) are read
+by the names of licences that follow; without a version there, the name has none.
 
 Licence notices are often wrapped, so a sentence may run over single line breaks; a
 notice without a full stop ends with its line.  Null and empty texts have no licence.
@@ -24,14 +25,11 @@ from pyspark.sql import functions as F
 # Sentences that licences and notices use, by identifier, as they are cut: a colon or
 # semicolon ends a sentence too.  `*` stands for any words.
 SENTENCES = {
-    "apache-2.0-short": "licensed under the apache license version 2.0",
-    "apache-2.0-header": "licensed under the apache license version 2.0 the license",
+    "apache-2.0-header": "* under the apache license version 2.0 the license",
     "apache-2.0-may-not-use": "you may not use this file except in compliance with the license",
     "apache-2.0-copy": "you may obtain a copy of the license at *",
     "apache-2.0-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "apache-2.0-see": "see the license for the specific language governing permissions and limitations under the license",
-    "mit-short": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files * to deal in the software without restriction *",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-as-is": "the software is provided as is without warranty of any kind express or implied *",
@@ -39,19 +37,10 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorse": "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "gpl-3-short": "this work is licensed under the gnu general public license version 3",
     "free-software": "* is free software",
-    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
-    "gpl-terms-2-or-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-terms-3-or-later": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "version-2-or-later": "either version 2 of the license or at your option any later version",
-    "version-3-or-later": "either version 3 of the license or at your option any later version",
     "no-warranty": "* distributed in the hope that it will be useful but without any warranty",
     "no-implied-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-2-subject": "this source code form is subject to the terms of the mozilla public license v 2.0",
-    "cc-by-4.0": "licensed under cc by 4.0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4.0",
-    "cc-by-nc-4.0": "licensed under cc by nc 4.0",
     "cc0-1.0": "to the extent possible under law * has waived all copyright and related or neighboring rights to this work",
     "all-rights-reserved": "all rights reserved",
 }
@@ -62,29 +51,81 @@ RULES = [
     ("Apache-2.0", ["apache-2.0-header", "apache-2.0-may-not-use", "apache-2.0-copy", "apache-2.0-as-is", "apache-2.0-see"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is"]),
-    ("Apache-2.0", ["apache-2.0-short"]),
     ("Apache-2.0", ["apache-2.0-header"]),
-    ("MIT", ["mit-short"]),
-    ("MIT", ["mit-licensed"]),
-    ("GPL-3.0-only", ["gpl-3-short"]),
     ("MPL-2.0", ["mpl-2-subject"]),
-    ("CC-BY-4.0", ["cc-by-4.0"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4.0"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4.0"]),
     ("CC0-1.0", ["cc0-1.0"]),
     ("proprietary", ["all-rights-reserved"]),
 ]
-# The grant stands in one sentence or is cut before the version; what frames it may be missing.
-RULES += [
-    (f"GPL-{version}.0-or-later", [*before, *grant, *after])
-    for version in (2, 3)
-    for grant in (["gpl-terms", f"version-{version}-or-later"], [f"gpl-terms-{version}-or-later"])
-    for before in (["free-software"], [])
-    for after in (["no-warranty", "no-implied-warranty"], [])
-]
 
-# The point of "v. 2.0" ends no sentence.
-SENTENCE_END = re.compile(r"(?<=[.!?:;])(?<!\b[vV]\.)\s+|\n[ \t#*/;-]*\n")
+# The GNU licences' grant stands in one sentence or is cut before the version; what frames it may be missing.
+GNU = [("GPL", "general", ("2", "3")), ("LGPL", "lesser general", ("2.1", "3")), ("LGPL", "library general", ("2",)), ("AGPL", "affero general", ("3",))]
+for name, kind, versions in GNU:
+    terms = f"{kind.replace(' ', '-')}-terms"
+    SENTENCES[terms] = f"you can redistribute it and or modify it under the terms of the gnu {kind} public license as published by the free software foundation"
+    for version in versions:
+        later, only = f"version-{version}-or-later", f"version-{version}-only"
+        SENTENCES[later] = f"* version {version} of the license or at your option any later version"
+        SENTENCES[only] = f"version {version} of the license"
+        SENTENCES[f"{terms}-{later}"] = f"{SENTENCES[terms]} either version {version} of the license or at your option any later version"
+        SENTENCES[f"{terms}-{only}"] = SENTENCES[terms].replace(" as published", f" version {version} as published")
+        RULES += [
+            (f"{name}-{float(version)}-{end}", [*before, *grant, *after])
+            for end, part in (("or-later", later), ("only", only))
+            for grant in ([terms, part], [f"{terms}-{part}"])
+            for before in (["free-software"], [])
+            for after in (["no-warranty", "no-implied-warranty"], [])
+        ]
+
+# Short notices: words such as "licensed under the terms of the", then names of licences.
+NOTICE_START = re.compile(
+    r"(?<!not )\b(?:(?:licen[sc]ed|released|distributed|available|published|shared|provided|covered)\W+under\W+"
+    r"(?:(?:either|both|of|the|an?|terms|conditions|and)\W+)*|SPDX-License-Identifier:\W*)",
+    re.IGNORECASE,
+)
+NOTICE_HINT = rb"(?:d|able)[^a-z]+under|spdx"
+NAME_CHARS = 400  # room for the names after it
+ASIDE = re.compile(r"<[^<>]*>|\((?!v)[^()]*\)", re.IGNORECASE)  # links and short forms, but not "(version 3)"
+VERSION_FIRST = re.compile(r"(version [\d.]+(?: or (?:at your option )?(?:any )?later(?: version)?)?) of the ((?:gnu )?(?:[a-z]+ )*?(?:license|a?l?gpl))\b")
+NAME_END = r"(?= licenses?\b|$| (?:or|and|see|as|by|at|which|with|while|but|for|c|copyright)\b)"
+VERSION = r"(?: license)? ?(?:version |v ?)?(?P<version>\d(?:\.\d)?)(?![\w.])(?P<later>(?: license)? or (?:at your option )?(?:any )?(?:later|newer)(?: version)?)?(?: only)?"
+AND = re.compile(r"(?: licenses?)? (?:or|and)(?: (?:under|terms|of|the|an?))* ")
+
+# Names of licences without and with versions, in the order in which they are tried.
+PLAIN_NAMES = {
+    "MIT-0": "mit 0|mit no attribution",
+    "MIT": "(?:mit|expat)(?: x11| expat)?|x11",
+    "ISC": "isc",
+    "0BSD": "0bsd|(?:zero|0) clause bsd|bsd zero clause",
+    "BSD-2-Clause": "bsd (?:2|two) clause|(?:2|two) clause bsd|(?:simplified|freebsd) bsd|bsd 2 clause simplified",
+    "BSD-3-Clause": "bsd (?:3|three) clause(?: new or revised)?|(?:3|three) clause bsd|(?:new|modified|revised) bsd",
+    "BSD-4-Clause": "bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd",
+    "BSD": "bsd(?: style)?",
+    "CC0-1.0": "(?:creative commons )?(?:cc0|cc zero|zero)(?: (?:version |v)?1.0)?(?: universal)?(?: public domain dedication)?",
+    "Unlicense": "(?:the )?unlicense",
+    "Zlib": "zlib(?: libpng)?",
+    "WTFPL": "wtfpl|do what the fuck you want to public",
+}
+VERSIONED_NAMES = {
+    "AGPL": "(?:gnu )?(?:affero (?:general public license|gpl)|agpl)(?: agpl)?",
+    "LGPL": "(?:gnu )?(?:(?:lesser|library) (?:general public license|gpl)|lgpl)(?: lgpl)?",
+    "GPL": "(?:gnu )?(?:general public license|gpl)(?: gpl)?",
+    "GFDL": "(?:gnu )?(?:free documentation license|gfdl|fdl)",
+    "Apache": "apache(?: software)?",
+    "MPL": "mozilla public license|mpl",
+    "EPL": "eclipse public license|epl",
+    "EUPL": "european union public license|eupl",
+    "CDDL": "common development and distribution license|cddl",
+    "BSL": "boost software license|boost|bsl",
+    "Artistic": "artistic",
+    "ODbL": "(?:open data commons )?(?:open database license|odbl)",
+    "CC": "(?:creative commons|cc)(?P<terms>(?: (?:by|attribution|nc|non ?commercial|sa|share ?alike|nd|no ?deriv(?:ative)?s?(?: works)?))+)",
+}
+NAMES = [(name, re.compile(f"(?:{words}){NAME_END}")) for name, words in PLAIN_NAMES.items()]
+NAMES += [(name, re.compile(f"(?:{words})(?:{VERSION}|{NAME_END})")) for name, words in VERSIONED_NAMES.items()]
+CC_TERMS = [("BY", r"by|attribution"), ("NC", r"nc|non ?commercial"), ("SA", r"sa|share ?alike"), ("ND", r"nd|no ?deriv\w*")]
+
+# The point of "v. 2.0" ends no sentence, nor does the colon of a licence tag.
+SENTENCE_END = re.compile(r"(?<=[.!?:;])(?<!\b[vV]\.)(?<!License-Identifier:)\s+|\n[ \t#*/;-]*\n")
 LINE_START = re.compile(r"\n[ \t#*/;-]*")
 NOT_WORD = re.compile(r"[^\w.]+|\.(?!\d)|(?<!\d)\.")
 
@@ -94,6 +135,39 @@ def normalise(sentence: str) -> str:
     return " ".join(NOT_WORD.sub(" ", sentence.lower()).split())
 
 
+def full_name(name: str, found: re.Match) -> str:
+    """A licence's name with the terms and the version that a notice gives."""
+    part = found.groupdict()
+    if part.get("terms"):
+        name = "-".join([name, *(code for code, words in CC_TERMS if re.search(rf"\b(?:{words})\b", part["terms"]))])
+    if not part.get("version"):
+        return name
+    end = ("-or-later" if part["later"] else "-only") if name in ("GPL", "LGPL", "AGPL", "GFDL") else ""
+    return f"{name}-{float(part['version'])}{end}"
+
+
+def named_licences(words: str) -> list[str]:
+    """The licences that a text starts with, joined by "or" and "and"."""
+    names: list[str] = []
+    words = VERSION_FIRST.sub(r"\2 \1", words, count=1) if words.startswith("version") else words
+    while found := next(((name, m) for name, pattern in NAMES if (m := pattern.match(words))), None):
+        names.append(full_name(*found))
+        words = words[found[1].end() :]
+        if not (more := AND.match(words)):
+            break
+        words = words[more.end() :]
+    return names
+
+
+def short_notices(piece: str) -> Iterator[tuple[int, str]]:
+    """Place of the line and licence, for each licence that a short notice names."""
+    for start in NOTICE_START.finditer(piece):
+        rest = re.sub(r"(?<=\d)\+", " or later", ASIDE.sub(" ", piece[start.end() : start.end() + NAME_CHARS])).replace("icence", "icense")
+        # A name may run over the line's end, or other text may follow there.
+        for name in named_licences(normalise(rest)) or named_licences(normalise(rest.split("\n")[0])):
+            yield piece.rfind("\n", 0, start.start()) + 1, name
+
+
 @dataclass
 class Recogniser:
     """Known sentences and rules, ready to apply."""
@@ -107,38 +181,39 @@ class Recogniser:
         self.open = [(re.compile(re.escape(text).replace(r"\ \*", "( .*)?").replace(r"\*\ ", "(.* )?")), key) for key, text in self.sentences.items() if "*" in text]
         # A word that each sentence holds tells texts apart that need no closer look.
         self.hints = re.compile("|".join(sorted({re.escape(max(text.replace("*", " ").split(), key=len)) for text in self.sentences.values()})).encode())
+        self.near = re.compile(self.hints.pattern + b"|" + NOTICE_HINT)
 
     def identify(self, sentence: str) -> str | None:
         return self.exact.get(sentence) or next((key for pattern, key in self.open if pattern.fullmatch(sentence)), None)
 
-    def known_sentences(self, text: str) -> list[tuple[int, str]]:
-        """Place and identifier of the known sentences, in order."""
+    def known_sentences(self, text: str) -> list[tuple[int, str, str | None]]:
+        """Place and identifier of the known sentences, in order, and the licence that a short notice names."""
         found, at = [], 0
         ends = [*((m.start(), m.end()) for m in SENTENCE_END.finditer(text)), (len(text), len(text))]
         for end, after in ends:
             piece = text[at:end]
-            if self.hints.search(piece.lower().encode()):
+            if self.near.search(piece.lower().encode()):
                 if key := self.identify(normalise(piece)):
-                    found.append((at, key))
+                    found.append((at, key, None))
                 else:  # perhaps a notice without a full stop before or after it
                     cuts = [0, *(x for m in LINE_START.finditer(piece) for x in m.span()), len(piece)]
                     lines = ((a, self.identify(normalise(piece[a:b]))) for a, b in zip(cuts[::2], cuts[1::2], strict=True))
-                    found += [(at + a, key) for a, key in lines if key]
+                    here = [(at + a, key, None) for a, key in lines if key]
+                    here += [(at + a, "short-notice", name) for a, name in short_notices(piece)]
+                    found += sorted(here, key=lambda x: x[0])
             at = after
         return found
 
     def licences(self, text: str) -> list[tuple[str, int, list[str]]]:
-        """Licence, place of its first sentence and identifiers, for each rule that matches."""
+        """Licence, place of its first sentence and identifiers, for each rule or short notice that matches."""
         known, out, k = self.known_sentences(text), [], 0
-        keys = [key for _, key in known]
+        keys = [key for _, key, _ in known]
         while k < len(keys):
-            for name, rule in self.rules:
-                if keys[k : k + len(rule)] == rule:
-                    out.append((name, known[k][0], rule))
-                    k += len(rule)
-                    break
-            else:
-                k += 1
+            place, key, named = known[k]
+            name, rule = (named, [key]) if named else next(((n, r) for n, r in self.rules if keys[k : k + len(r)] == r), (None, [key]))
+            if name:
+                out.append((name, place, rule))
+            k += len(rule)
         return out
 
 
@@ -152,7 +227,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
             place, found = [], []
             for k, text in enumerate(batch.column(1)):
                 raw = text.as_buffer()
-                if raw is not None and recogniser.hints.search(bytes(raw).lower()):
+                if raw is not None and recogniser.near.search(bytes(raw).lower()):
                     notices = recogniser.licences(bytes(raw).decode("utf-8", "replace"))
                     found += notices
                     place += [k] * len(notices)

@@ -81,6 +81,31 @@ def test_standard_notices(notice, licence, sentences):
         assert [(name, len(rule)) for name, _, rule in recogniser.licences(text)] == [(licence, sentences)]
 
 
+@pytest.mark.parametrize(("text", "licences"), [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0.", ["CC-BY-SA-3.0"]),
+    ("Photos: shared under CC BY-NC-ND 2.0", ["CC-BY-NC-ND-2.0"]),
+    ("The module is released under the terms of the GNU Lesser General Public\n# License, version 2.1 or later.", ["LGPL-2.1-or-later"]),
+    ("Distributed under version 3 of the GNU Affero General Public License.", ["AGPL-3.0-only"]),
+    ("It is available under the GPLv2+.", ["GPL-2.0-or-later"]),
+    ("Released under the ISC licence", ["ISC"]),
+    ("Released under the 3-clause BSD license.", ["BSD-3-Clause"]),
+    ("Licensed under either of Apache License, Version 2.0 (LICENSE-APACHE) or the MIT license (LICENSE-MIT) at your option.", ["Apache-2.0", "MIT"]),
+    ("// SPDX-License-Identifier: MIT\n#include <stdio.h>", ["MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-only */", ["GPL-2.0-only"]),
+    ("/* SPDX-License-Identifier: LGPL-3.0-or-later */", ["LGPL-3.0-or-later"]),
+    ("Code is licensed under MIT\nTexts are licensed under CC BY 4.0", ["MIT", "CC-BY-4.0"]),
+    (GPL_2.replace("GNU General", "GNU Lesser General").replace("version 2 ", "version 2.1 ").replace("program", "library"), ["LGPL-2.1-or-later"]),
+    (GPL_3.replace("GNU General", "GNU Affero General"), ["AGPL-3.0-or-later"]),
+    ("The software is not licensed under the MIT License.", []),
+    ("The book was published under the MIT Press imprint, and the road lay under water.", []),
+])
+def test_usual_wordings(text, licences):
+    assert [name for name, *_ in Recogniser(SENTENCES, RULES).licences(text)] == licences
+
+
 def test_notices(documents):
     rows = [
         APACHE,
