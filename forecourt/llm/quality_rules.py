@@ -6,7 +6,8 @@ Lines fail for one of these reasons:
 * *symbols*: a third of the words or more carry markup or filler symbols;
 * *shouting*: half of the words or more end in exclamation marks and nothing is in lower case;
 * *repetition*: a long line made of few distinct words;
-* *boilerplate*: short cookie notices, script warnings, sharing prompts and rights notices;
+* *boilerplate*: short lines that consist mostly of cookie notices, script warnings,
+  sharing prompts or rights notices;
 * *punctuation*: a long line without any sentence punctuation.
 
 A document is rejected if it is too short, repeats itself too much, or loses more
@@ -35,10 +36,22 @@ SYMBOLS = b"#*$%&|<>"
 SEPARATORS = frozenset(x.encode() for x in "| > » • · / - –".split())
 SYMBOL_WORD = re.compile(rb"[#*$%&<>]")
 SENTENCE_MARK = re.compile("[.!?:;,]|…|。|！|？|，|؟|।".encode())
-BOILERPLATE = re.compile(
-    rb"all rights reserved|accept (all )?cookies|uses? cookies|cookie (policy|settings)|privacy policy|terms of (use|service)"
-    rb"|enable javascript|javascript is disabled|click here|read more|share (this|on)|subscribe to|sign up|log in|skip to content"
+# Notices may stand anywhere in a line; prompts start it, or start after a mark.
+NOTICES = (
+    rb"(?:(?:copyright|\(c\)|\xc2\xa9).{0,80}?)?all rights reserved"
+    rb"|(?:(?:this|our) (?:web)?site uses|we use) cookies(?: (?:to|for|on) (?:improve|enhance|give|offer|provide|ensure|personali[sz]e|our|this|your|analy[sz]e|make sure)\b.*)?"
+    rb"|by (?:using|continuing|browsing)\b.*\b(?:cookies|terms of (?:use|service)|privacy policy)|uses? cookies|accept (?:all )?cookies"
+    rb"|(?:(?:read|see|view) )?(?:our )?(?:cookie (?:policy|settings)|privacy policy|terms of (?:use|service))"
+    rb"|(?:please )?enable javascript(?: (?:to|in) (?:view|use|continue|your|run)\b.*)?|javascript is disabled(?: in your browser)?|skip to (?:main )?content"
 )
+PROMPTS = (
+    rb"(?:please )?click here(?: (?:to|for) (?:read|see|view|learn|find|download|subscribe|more|details|continue)\b.*)?|read more(?: about\b.*)?"
+    rb"|share (?:this(?: (?:article|page|post|story|video))?(?: on \w+)?|on \w+)|subscribe to (?:our|the|this) (?:\w+ )?(?:newsletter|channel|blog|feed|podcast|mailing list)"
+    rb"|sign up(?: (?:for|to) (?:our|the|a) (?:\w+ )?(?:newsletter|account|updates|mailing list))?(?: (?:now|today|here))?"
+    rb"|log in(?: (?:to|or) (?:your account|comment|reply|post|vote|continue|sign up|register))?(?: (?:now|here))?"
+)
+BOILERPLATE = re.compile(rb"(?<![\w\x80-\xff])(?:" + NOTICES + rb")(?![\w\x80-\xff])|(?:^(?:[^\w\x80-\xff]|[\xc2\xe2][\x80-\xbf]+)*|[^\w\s,'\x80-\xff]\s*)(?:" + PROMPTS + rb")(?![\w\x80-\xff])")
+WORD = re.compile(rb"[\w\x80-\xff]+")
 
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lost_words long, base_failed boolean, kept boolean"
 
@@ -59,7 +72,7 @@ def line_fault(line: bytes, words: list[bytes]) -> str | None:
             return "repetition"
         if not SENTENCE_MARK.search(line):
             return "punctuation"
-    elif BOILERPLATE.search(line.lower()):
+    elif BOILERPLATE.search(lower := b" ".join(words).lower()) and 2 * len(WORD.findall(BOILERPLATE.sub(b" ", lower))) < len(WORD.findall(lower)):
         return "boilerplate"
     return None
 

@@ -61,6 +61,25 @@ def test_bad_lines_and_documents_go(documents):
     assert found == {1: (good, len(good)), 2: (good, len(good))}
 
 
+@pytest.mark.parametrize("line", [
+    "They spread more slowly in winter.", "The catalog in the library is old.", "Those who read more sleep better.", "They read more.",
+    "The minister criticised the privacy policy of the company on Monday.", "Bakers use cookies as a base for this cake.",
+    "You log in to the server and restart it.", "Log in to the server and restart the service.", "We share this view.",
+])
+def test_sentences_with_words_of_boilerplate_stay(line):
+    assert quality_rules.line_fault(line.encode(), line.encode().split()) is None
+
+
+@pytest.mark.parametrize("line", [
+    "All rights reserved.", "Copyright © 2020 Example Ltd. All rights reserved.", "© 2019 Jane Doe - All Rights Reserved", "Read more", "» Read more...",
+    "We use cookies to improve your experience on this site.", "This website uses cookies.", "Accept all cookies", "Privacy Policy - Terms of Use",
+    "Please enable JavaScript to view the comments.", "Click here to read the full story.", "Share this on Facebook", "Sign up for our newsletter today!",
+    "Log in to comment", "Log in or sign up", "Skip to content", "By continuing to browse you agree to our use of cookies.",
+])
+def test_boilerplate_goes(line):
+    assert quality_rules.line_fault(line.encode(), line.encode().split()) == "boilerplate"
+
+
 def test_byte_tokens_equal_those_of_the_library(documents, rows):
     path = queries.tokenizer_path(queries.BYTE_RANKS)
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.ByteBpe.load(path).ranks, special_tokens={})
