@@ -1,12 +1,12 @@
 """Near-duplicate lines: an exact set-similarity join over the words of lines.
 
-A line of ``MIN_CHARS`` characters or more goes when an earlier line, in the order of
-``doc_id`` and place in the text, has the same words but for a tenth: the Jaccard
-similarity of their sets of words is ``SIMILARITY`` or more.  Shorter lines stay, as
-headings and answers repeat by nature.
+A line goes when an earlier line, in the order of ``doc_id`` and place in the text, has
+the same words but for a tenth: the Jaccard similarity of their sets of words is
+``SIMILARITY`` or more.  Callers can spare lines of fewer than ``min_chars`` characters.
 
-Lines with equal text are matched first.  Of the others, words are ordered from rare
-to frequent.  Two similar lines share two words among the first few (prefix filter), at
+Lines with equal text are matched first.  Lines of up to ``FEW_WORDS`` distinct words are
+similar only if they have the same ones, so equal sets of words settle them there too.
+Of the others, words are ordered from rare to frequent.  Two similar lines share two words among the first few (prefix filter), at
 places that leave room for the overlap they need (positional filter), and are about
 as long (length filter).  Bits that each word flips rule out most of the pairs left.
 Each line is compared with the earliest line that shares
@@ -19,22 +19,25 @@ with the same ``doc_id`` count as one document.  Everything runs in DataFrame fu
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.storage import keep
 
 SIMILARITY = 0.9
-MIN_CHARS = 40
+FEW_WORDS = math.ceil(SIMILARITY / (1 - SIMILARITY) - 1e-9) - 1  # a word more or less is too much for them
 BUCKETS = 1 << 16
 SPACE = "[ \\t\\x0B\\f\\r]+"
 HASH_BITS = 55
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``line``, for lines that are long enough."""
+def lines_of(docs: DataFrame, min_chars: int = 0) -> DataFrame:
+    """``doc_id``, ``line_no`` (from 0) and ``line``, for lines with words that are long enough."""
     rows = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.filter(F.length("line") >= MIN_CHARS).withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).filter("line != ''")
+    rows = rows.filter(F.length("line") >= min_chars) if min_chars else rows
+    return rows.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).filter("line != ''")
 
 
 def word_ranks(lines: DataFrame) -> Column:
@@ -113,14 +116,16 @@ def similar(pairs: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
     return rows.select("id", "earlier", similarity.alias("similarity")).filter(F.col("similarity") >= SIMILARITY - 1e-9)
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The lines that repeat an earlier one: ``doc_id``, ``line_no``, the earliest match
     that was found (``match_doc_id``, ``match_line_no``) and its ``similarity``."""
-    lines = lines_of(docs)
+    lines = lines_of(docs, min_chars)
     ranks = word_ranks(lines)
 
-    # Lines with equal text: all but the first go, and the first stands for them.
-    text_key = F.struct(F.xxhash64("line"), F.hash("line"))
+    # Lines with equal text, or the same few words: all but the first go, and the first stands for them.
+    distinct = F.array_distinct(F.split("line", SPACE))
+    text = F.when(F.size(distinct) <= FEW_WORDS, F.array_join(F.sort_array(distinct), " ")).otherwise(F.col("line"))
+    text_key = F.struct(F.xxhash64(text), F.hash(text))
     ids = keep(lines.select(F.struct("doc_id", "line_no").alias("id"), text_key.alias("text_key")), "line-texts")
     first = ids.groupBy("text_key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = keep(first.filter("first != last").select("text_key", "first"), "repeated-texts")
@@ -129,6 +134,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Each of the others under the words where it must meet a similar one.
     prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 2).cast("int"))
     words = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).withColumns({"parity": parity("words"), "prefix": prefix})
+    words = words.filter(F.col("n_words") > FEW_WORDS)
     cells = words.select("text_key", "doc_id", "line_no", "n_words", "parity", F.posexplode("prefix").alias("place", "word"))
     line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place", "parity"))
     cells = cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line"))
@@ -150,13 +156,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return best.select("id.doc_id", "id.line_no", F.col("match.earlier.doc_id").alias("match_doc_id"), F.col("match.earlier.line_no").alias("match_line_no"), "match.similarity")
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The documents without the lines that repeat earlier ones, with all their columns.
 
     ``n_chars``, where there is such a column, is counted anew.  A document that loses
     all its words in this way goes.
     """
-    lost = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias("lost lines"))
+    lost = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_list("line_no").alias("lost lines"))
     rows = docs.join(keep(lost, "repeated-lines"), "doc_id", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("lost lines", k)), "\n")
     changed = F.col("lost lines").isNotNull()

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import random
 
-from forecourt.llm.line_dedup import MIN_CHARS, SIMILARITY, drop_repeated_lines, repeated_lines
+from forecourt.llm.line_dedup import SIMILARITY, drop_repeated_lines, repeated_lines
 
 
 def expected(rows) -> set[tuple[int, int]]:
     seen, out = [], set()
     for doc_id, text in sorted((r for r in set(rows) if r[0] is not None), key=lambda r: r[0]):
         for k, line in enumerate((text or "").split("\n")):
-            if len(line) >= MIN_CHARS and (words := set(line.split())):
+            if words := set(line.split()):
                 if any(len(words & other) >= SIMILARITY * len(words | other) - 1e-9 for other in seen):
                     out.add((doc_id, k))
                 seen.append(words)
@@ -22,7 +22,7 @@ def made_up_documents(seed: int) -> list[tuple]:
     """Invented lines: exact copies, copies with changed words, and lines of frequent words only."""
     rng = random.Random(seed)
     word = lambda: rng.choice(["the", "of", "and", "to", *(f"word{rng.randrange(2000)}" for _ in range(6))])
-    lines = [[word() for _ in range(rng.choice([3, 9, 15, 40, 90]))] for _ in range(120)]
+    lines = [[word() for _ in range(rng.choice([1, 2, 3, 8, 9, 10, 11, 15, 40, 90]))] for _ in range(120)]
     rows = []
     for doc_id in range(150):
         text = []
@@ -50,8 +50,14 @@ def test_texts_without_the_repeated_lines(documents):
     line, other = "here is a line that is long enough to be looked at by this job", "another line, as long as the first one, with its own words"
     rows = [(1, f"Title\n{line}"), (2, f"Title\n{line.replace(' a ', '  a ')}  \n{other}"), (3, other), (4, None), (5, ""), (None, line)]
     found = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(documents(rows, extra=True)).collect()}
-    kept = f"Title\n{other}"
-    assert found == {1: (rows[0][1], len(rows[0][1])), 2: (kept, len(kept)), 4: (None, 0), 5: ("", 0), None: (line, len(line))}
+    assert found == {1: (rows[0][1], len(rows[0][1])), 2: (other, len(other)), 4: (None, 0), 5: ("", 0), None: (line, len(line))}
+
+
+def test_short_lines_go_unless_spared(documents):
+    rows = [(1, "All rights reserved.\nYes"), (2, "Some text.\nAll  rights reserved."), (3, "Yes\nNo")]
+    found = lambda **how: {(r.doc_id, r.line_no) for r in repeated_lines(documents(rows), **how).collect()}
+    assert found() == {(2, 1), (3, 0)}
+    assert found(min_chars=10) == {(2, 1)}
 
 
 def test_empty_table(documents):
