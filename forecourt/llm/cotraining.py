@@ -7,8 +7,9 @@ documents.  Over ``ROUNDS`` rounds each classifier labels the unlabelled documen
 is surest of, and the other one learns from them.  Held-out labelled documents then
 calibrate both views and weigh them into one score.
 
-The models are fitted on at most ``LABELLED`` labelled and ``UNLABELLED`` other
-documents, those with the lowest hash of their id; every document is scored, whole.
+At most ``LABELLED`` labelled documents are used, those with the lowest hash of their id.
+All unlabelled documents can be picked: their views are stored once, and the executors
+find the limits of confidence over all of them and sum the gradients of those beyond.
 Null and empty texts have the features of a text without words.  Repeated rows are
 scored each on its own.  With no labels of both kinds the score is their mean, or 0.5.
 """
@@ -24,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.storage import keep
 from forecourt.llm.text_hash import chunks, distinct, hash_words
 
 LABELLED = 8_000
-UNLABELLED = 8_000
+STEPS = 10  # over all confident documents, in a round
+SLICES = 16  # of the gradients, summed side by side
 ROUNDS = 3
 CONFIDENT = 0.1  # share of the unlabelled documents that a view hands over in a round, from each end
 WORD_FEATURES = 1 << 16
@@ -130,45 +133,11 @@ class QualityModel:
         return sigmoid(margins[0]), sigmoid(margins[1]), sigmoid(self.joint[0] + self.joint[1] * margins[0] + self.joint[2] * margins[1])
 
 
-def co_train(text: Sparse, metadata: Sparse, label: np.ndarray) -> QualityModel:
-    """Fit both views.  ``label`` is 0, 1, or NaN for unlabelled documents."""
-    known, unknown = np.flatnonzero(~np.isnan(label)), np.flatnonzero(np.isnan(label))
-    if len(np.unique(label[known])) < 2:
-        share = float(label[known].mean()) if len(known) else 0.5
-        return QualityModel(np.zeros(SIZES[0]), np.zeros(SIZES[1]), np.array([60 * share - 30, 0, 0]))
-    held, train = known[::5], known[np.arange(len(known)) % 5 > 0]
-    if len(np.unique(label[train])) < 2 or len(np.unique(label[held])) < 2:
-        held = train = known
-    x, taught = (text, metadata), [{}, {}]  # what each view has been taught by the other one
-    for round_no in range(ROUNDS + 1):
-        weights = []
-        for view, size, more in zip(x, SIZES, taught, strict=True):
-            rows = np.concatenate([train, np.array(list(more), np.int64)])
-            weights.append(fit(view.take(rows), np.concatenate([label[train], list(more.values())]), size))
-        if round_no == ROUNDS or not len(unknown):
-            break
-        for k, view in enumerate(x):
-            margin = view.take(unknown).dot(weights[k])
-            order, n = np.argsort(margin), int(CONFIDENT * len(unknown))
-            low = [r for r in order[:n] if margin[r] < -1]
-            high = [r for r in order[len(order) - n :] if margin[r] > 1]
-            taught[1 - k].update({int(unknown[r]): 0.0 for r in low} | {int(unknown[r]): 1.0 for r in high})
-    margins = np.stack([np.ones(len(held)), *(np.clip(v.take(held).dot(w), -20, 20) for v, w in zip(x, weights, strict=True))], 1)
-    dense = Sparse(np.tile(np.arange(3), len(held)), margins.ravel(), 3 * np.arange(len(held) + 1))
-    return QualityModel(*weights, fit(dense, label[held], 3, steps=300, rate=0.3))
+VIEWS = "tf binary, tv binary, mf binary, mv binary"
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents to learn from, with ``label`` (null: unlabelled): a bounded number of either kind."""
-    known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
-    order = F.xxhash64("doc_id")
-    ids = docs.select("doc_id").filter("doc_id is not null").distinct().join(known, "doc_id", "left")
-    picked = ids.filter("label is not null").orderBy(order).limit(LABELLED).unionByName(ids.filter("label is null").orderBy(order).limit(UNLABELLED))
-    return docs.select("doc_id", F.col("text").cast("binary"), "lang", "source").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
-
-
-def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Extract both views on the executors and fit the model on that bounded sample."""
+def pack_views(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and both views of each document, packed (columns: doc_id, text, lang, source, label)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,15 +149,113 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), batch.column(4).slice(first, last - first), *cells], ["doc_id", "label", "tf", "tv", "mf", "mv"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = training_rows(docs, labels).mapInArrow(run, f"doc_id {kind}, label double, tf binary, tv binary, mf binary, mv binary").toArrow().sort_by("doc_id")
+    rows = docs.select("doc_id", F.col("text").cast("binary"), "lang", "source", F.col("label").cast("double"))
+    return rows.mapInArrow(run, f"doc_id {kind}, label double, {VIEWS}")
+
 
-    def view(feature: str, value: str) -> Sparse:
+def unpack_views(rows: pa.Table | pa.RecordBatch) -> list[Sparse]:
+    out = []
+    for feature, value in (("tf", "tv"), ("mf", "mv")):
         cells = rows.column(feature).to_pylist()
         bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in cells], dtype=np.int64)])
-        return Sparse(np.frombuffer(b"".join(cells), "<i4"), np.frombuffer(b"".join(rows.column(value).to_pylist()), "<f4"), bounds)
+        out.append(Sparse(np.frombuffer(b"".join(cells), "<i4"), np.frombuffer(b"".join(rows.column(value).to_pylist()), "<f4"), bounds))
+    return out
+
+
+@dataclass
+class Lesson:
+    """Weights of both views in a round, and the margins below and above which they are sure."""
+
+    weights: list[np.ndarray]
+    limits: list[tuple[float, float]]
+
+
+def taught_labels(lessons: list[Lesson], both: list[Sparse]) -> list[np.ndarray]:
+    """What each view has been taught by the other one, later lessons over earlier ones; NaN: nothing."""
+    labels = [np.full(len(view.bounds) - 1, np.nan) for view in both]
+    for lesson in lessons:
+        for k, (view, weights, (low, high)) in enumerate(zip(both, lesson.weights, lesson.limits, strict=True)):
+            margin = view.dot(weights)
+            labels[1 - k][margin <= low] = 0
+            labels[1 - k][margin >= high] = 1
+    return labels
+
+
+def confidence_limits(pool: DataFrame, weights: list[np.ndarray]) -> list[tuple[float, float]]:
+    """For each view, the margins that cut off the surest documents at either end; empty without documents."""
 
-    label = np.array([np.nan if x is None else x for x in rows.column("label").to_pylist()], float)
-    return co_train(view("tf", "tv"), view("mf", "mv"), label)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(view.dot(w)) for view, w in zip(unpack_views(batch), weights, strict=True)], ["text", "metadata"])
+
+    found = pool.mapInArrow(run, "text double, metadata double").approxQuantile(["text", "metadata"], [CONFIDENT, 1 - CONFIDENT], 0.001)
+    return [(min(x[0], -1.0), max(x[1], 1.0)) for x in found if x]
+
+
+def taught_slopes(pool: DataFrame, lessons: list[Lesson], weights: list[np.ndarray]) -> list[tuple[np.ndarray, int]]:
+    """Summed gradient and number of the documents taught as 0 and as 1, for the text view, then for the other one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * sum(SIZES) + 4)
+        for batch in batches:
+            both, parts = unpack_views(batch), []
+            for view, label, w, size in zip(both, taught_labels(lessons, both), weights, SIZES, strict=True):
+                error = sigmoid(view.dot(w)) - label
+                for kind in (0, 1):
+                    parts += [view.gradient(np.where(label == kind, error, 0), size), [np.sum(label == kind)]]
+            total += np.concatenate(parts)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "sums": pa.array([x.tobytes() for x in np.array_split(total, SLICES)], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = np.sum([np.frombuffer(x) for x in table.column("sums").to_pylist()], 0)
+        return pa.table({"slice": table.column("slice")[:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+
+    kinds = "slice int, sums binary"
+    rows = pool.mapInArrow(run, kinds).groupBy("slice").applyInArrow(add, kinds).toArrow().sort_by("slice")
+    total = np.concatenate([np.frombuffer(x) for x in rows.column("sums").to_pylist()])
+    parts = np.split(total, np.cumsum([size + 1 for size in SIZES for _ in (0, 1)])[:-1])
+    return [(part[:-1], int(part[-1])) for part in parts]
+
+
+def learn_on(pool: DataFrame, lessons: list[Lesson], x: list[Sparse], y: np.ndarray, rate: float = 0.3) -> list[np.ndarray]:
+    """Go on from the last weights, with the labelled documents and all that the lessons label."""
+    weights = [w.copy() for w in lessons[-1].weights]
+    mean, square = ([np.zeros(size) for size in SIZES] for _ in range(2))
+    for step in range(1, STEPS + 1):
+        taught = taught_slopes(pool, lessons, weights)
+        for k, (view, size) in enumerate(zip(x, SIZES, strict=True)):
+            error, slope = sigmoid(view.dot(weights[k])) - y, 1e-5 * weights[k]
+            for kind, (more, n) in enumerate(taught[2 * k : 2 * k + 2]):
+                slope += 0.5 * (view.gradient(np.where(y == kind, error, 0), size) + more) / max(np.sum(y == kind) + n, 1)
+            mean[k], square[k] = 0.9 * mean[k] + 0.1 * slope, 0.99 * square[k] + 0.01 * slope**2
+            weights[k] -= rate / np.sqrt(step) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+    return weights
+
+
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit both views on a bounded number of labelled and on all unlabelled documents."""
+    known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
+    picked = docs.select("doc_id").distinct().join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(LABELLED)
+    columns = docs.select("doc_id", "text", "lang", "source")
+    rows = pack_views(columns.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])).toArrow().sort_by("doc_id")
+    label, x = rows.column("label").to_numpy().astype(float), unpack_views(rows)
+    if len(np.unique(label)) < 2:
+        share = float(label.mean()) if len(label) else 0.5
+        return QualityModel(np.zeros(SIZES[0]), np.zeros(SIZES[1]), np.array([60 * share - 30, 0, 0]))
+    every = np.arange(len(label))
+    held, taken = every[::5], every[every % 5 > 0]
+    if len(np.unique(label[taken])) < 2 or len(np.unique(label[held])) < 2:
+        held = taken = every
+    own, y = [view.take(taken) for view in x], label[taken]
+    weights = [fit(view, y, size) for view, size in zip(own, SIZES, strict=True)]
+    pool = keep(pack_views(columns.withColumn("label", F.lit(None))).join(known.select("doc_id"), "doc_id", "left_anti").select("tf", "tv", "mf", "mv"), "unlabelled-views")
+    lessons: list[Lesson] = []
+    while len(lessons) < ROUNDS and (limits := confidence_limits(pool, weights)):
+        lessons.append(Lesson(weights, limits))
+        weights = learn_on(pool, lessons, own, y)
+    margins = np.stack([np.ones(len(held)), *(np.clip(v.take(held).dot(w), -20, 20) for v, w in zip(x, weights, strict=True))], 1)
+    dense = Sparse(np.tile(np.arange(3), len(held)), margins.ravel(), 3 * np.arange(len(held) + 1))
+    return QualityModel(*weights, fit(dense, label[held], 3, steps=300, rate=0.3))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

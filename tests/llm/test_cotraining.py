@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 from support import data_dir
 
-from forecourt.llm.cotraining import score_quality
+from forecourt.llm.cotraining import score_quality, text_view, train
 
 
 def test_accuracy_on_held_out_labels(spark):
@@ -21,6 +22,15 @@ def test_accuracy_on_held_out_labels(spark):
     assert abs(scored.quality.mean() - scored.label.mean()) < 0.15
 
 
+def test_any_unlabelled_document_can_teach(spark, documents):
+    # Made-up texts: capitals tell bad ones, and only the surest of these, last by the hash of their id, say "evenone".
+    ids = [r.id for r in spark.range(10_000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(doc_id, "LOUD WORDS EVENONE" if k >= 9_500 else "LOUD words evening" if k % 2 else "calm words evening") for k, doc_id in enumerate(ids)]
+    labels = spark.createDataFrame([(doc_id, 1 - k % 2) for k, doc_id in enumerate(ids[:100])], "doc_id long, quality int")
+    word = text_view(np.frombuffer(b"evenone", np.uint8), np.array([0, 7])).feature.min()
+    assert train(documents(rows), labels).text[word] < 0
+
+
 def test_odd_tables(spark, documents):
     rows = [(1, "good words here"), (1, "good words here"), (2, None), (3, ""), (None, "no id"), (4, "bad ### " * 50_000)]
     labels = spark.createDataFrame([(1, 1), (4, 0), (None, 1), (2, None)], "doc_id long, quality int")
