@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.llm import byte_bpe, cotraining, decontaminate, language_model, license_rules, line_dedup, ngram_join, quality_rules, sharding, token_files
+from forecourt.llm import byte_bpe, cotraining, decontaminate, language_model, learned_partitions, license_rules, line_dedup, ngram_join, quality_rules, sharding, token_files
 from forecourt.llm.storage import small_batches
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -79,3 +79,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statistics of each document and whether it passes the quality rules."""
     stats = quality_rules.score_documents(read(spark, source_dir, "documents"))
     return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    router, index = learned_partitions.build_index(read(spark, source_dir, "embeddings"))
+    return learned_partitions.search(router, index, index.filter("vec_id % 50 = 0"))
