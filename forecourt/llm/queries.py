@@ -9,12 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.llm import byte_bpe, cotraining, decontaminate, language_model, learned_partitions, license_rules, line_dedup, ngram_join, quality_rules, sharding, token_files
-from forecourt.llm.storage import small_batches
+from forecourt.llm import byte_bpe, cotraining, decontaminate, language_model, learned_partitions, license_rules, line_dedup, ngram_join, quality_rules, sharding, token_alignment, token_files
+from forecourt.llm.storage import keep, small_batches
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -85,3 +88,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     router, index = learned_partitions.build_index(read(spark, source_dir, "embeddings"))
     return learned_partitions.search(router, index, index.filter("vec_id % 50 = 0"))
+
+
+def token_alignment_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the tokens of two tokenizers match in each document, and a checksum of the groups they form."""
+    files = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    index = token_alignment.index_pairs(read(spark, source_dir, "documents"), *files)
+    checksum = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    index = keep(index.withColumn("groups_sha256", checksum).drop("groups"), "token-pairs")
+    scored = token_alignment.score_documents(index)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
