@@ -15,6 +15,8 @@ from .plans import lines as L
 from .plans import analysis as A
 from .plans import baskets as K
 from .plans import batch as B
+from .plans import changes as C
+from .plans import commission_plans as CP
 from .plans import models as M
 from .plans import payroll as P
 from .plans import quality as Q
@@ -34,92 +36,92 @@ def _t(spark: SparkSession, source_dir: str):
     return load_tables(spark, source_dir)
 
 
-def category_subtree(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.category_subtree(_t(spark, source_dir), DEFAULT.root)
+def category_subtree(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return L.category_subtree(_t(spark, source_dir), params.root)
 
 
-def products_in_scope(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.products_in_scope(_t(spark, source_dir), DEFAULT)
+def products_in_scope(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return L.products_in_scope(_t(spark, source_dir), params)
 
 
-def valid_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.valid_sale_lines(_t(spark, source_dir), DEFAULT)
+def valid_sale_lines(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return L.valid_sale_lines(_t(spark, source_dir), params)
 
 
-def net_of_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.net_of_returns(_t(spark, source_dir), DEFAULT)
+def net_of_returns(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.net_of_returns(_t(spark, source_dir), params)
 
 
-def net_of_returns_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.net_of_returns(_t(spark, source_dir), DEFAULT, fan_out=False)
+def net_of_returns_once(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.net_of_returns(_t(spark, source_dir), params, fan_out=False)
 
 
-def line_pricing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.line_pricing(_t(spark, source_dir), DEFAULT)
+def line_pricing(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.line_pricing(_t(spark, source_dir), params)
 
 
-def line_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.line_cost(_t(spark, source_dir), DEFAULT)
+def line_cost(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.line_cost(_t(spark, source_dir), params)
 
 
-def sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store(R.sale_lines(_t(spark, source_dir), DEFAULT), scratch_path(spark, "sale_lines"))
+def sale_lines(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return store(R.sale_lines(_t(spark, source_dir), params), scratch_path(spark, "sale_lines"))
 
 
-def sorted_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.sorted_sale_lines(_t(spark, source_dir), DEFAULT)
+def sorted_sale_lines(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.sorted_sale_lines(_t(spark, source_dir), params)
 
 
-def daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.daily_totals(_t(spark, source_dir), DEFAULT)
+def daily_totals(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.daily_totals(_t(spark, source_dir), params)
 
 
-def daily_totals_receipt_fills(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.daily_totals(_t(spark, source_dir), DEFAULT, count_receipts=True)
+def daily_totals_receipt_fills(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.daily_totals(_t(spark, source_dir), params, count_receipts=True)
 
 
-def daily_awards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.daily_awards(_t(spark, source_dir), DEFAULT)
+def daily_awards(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.daily_awards(_t(spark, source_dir), params)
 
 
-def sorted_daily_awards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.sorted_daily_awards(_t(spark, source_dir), DEFAULT)
+def sorted_daily_awards(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.sorted_daily_awards(_t(spark, source_dir), params)
 
 
-def calendar_total_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.calendar(_t(spark, source_dir), "ger", DEFAULT)
+def calendar_total_volume(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.calendar(_t(spark, source_dir), "ger", params)
 
 
-def calendar_large_fills(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.calendar(_t(spark, source_dir), "car", DEFAULT)
+def calendar_large_fills(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.calendar(_t(spark, source_dir), "car", params)
 
 
-def calendar_single_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.calendar(_t(spark, source_dir), "comb", DEFAULT)
+def calendar_single_fuel(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.calendar(_t(spark, source_dir), "comb", params)
 
 
-def commission_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    report = R.commission_report(_t(spark, source_dir), DEFAULT)
+def commission_report(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    report = R.commission_report(_t(spark, source_dir), params)
     return store(report, scratch_path(spark, "commission_report"))
 
 
-def commission_report_receipt_fills(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.commission_report(_t(spark, source_dir), DEFAULT, count_receipts=True)
+def commission_report_receipt_fills(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.commission_report(_t(spark, source_dir), params, count_receipts=True)
 
 
-def commission_report_network(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.commission_report(_t(spark, source_dir), DEFAULT.with_(company_id=None))
+def commission_report_network(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.commission_report(_t(spark, source_dir), params.with_(company_id=None))
 
 
-def commission_report_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def commission_report_by_month(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     from datetime import date
 
-    params = DEFAULT.with_(start_date=date(2024, 1, 1), end_date=date(2024, 3, 31))
+    params = params.with_(start_date=date(2024, 1, 1), end_date=date(2024, 3, 31))
     return R.commission_report(_t(spark, source_dir), params, by_month=True)
 
 
-def commission_report_by_attendant_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.commission_report(_t(spark, source_dir), DEFAULT, attendant_key="id")
+def commission_report_by_attendant_id(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return R.commission_report(_t(spark, source_dir), params, attendant_key="id")
 
 
 # Sales cubes over active lines.
@@ -164,12 +166,12 @@ def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.hourly_sales_profile(_t(spark, source_dir))
 
 
-def fuel_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.fuel_price_history(_t(spark, source_dir), DEFAULT)
+def fuel_price_history(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return S.fuel_price_history(_t(spark, source_dir), params)
 
 
-def fuel_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.fuel_price_changes(_t(spark, source_dir), DEFAULT)
+def fuel_price_changes(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return S.fuel_price_changes(_t(spark, source_dir), params)
 
 
 def fuel_mix_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,8 +182,8 @@ def approx_distinct_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.approx_distinct_receipts(_t(spark, source_dir))
 
 
-def fill_volume_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.fill_volume_quantiles(_t(spark, source_dir), DEFAULT)
+def fill_volume_quantiles(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return S.fill_volume_quantiles(_t(spark, source_dir), params)
 
 
 def audit_sample_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,52 +212,52 @@ def sale_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Analyses of the report.
 
-def attendant_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.attendant_monthly_summary(_t(spark, source_dir), DEFAULT)
+def attendant_monthly_summary(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.attendant_monthly_summary(_t(spark, source_dir), params)
 
 
-def commission_payout_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.commission_payout_monthly(_t(spark, source_dir), DEFAULT)
+def commission_payout_monthly(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.commission_payout_monthly(_t(spark, source_dir), params)
 
 
-def target_hit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.target_hit_rates(_t(spark, source_dir), DEFAULT)
+def target_hit_rates(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.target_hit_rates(_t(spark, source_dir), params)
 
 
-def award_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.award_sensitivity(_t(spark, source_dir), DEFAULT)
+def award_sensitivity(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.award_sensitivity(_t(spark, source_dir), params)
 
 
-def line_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.line_margin(_t(spark, source_dir), DEFAULT)
+def line_margin(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.line_margin(_t(spark, source_dir), params)
 
 
-def unpriced_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.unpriced_sale_lines(_t(spark, source_dir), DEFAULT)
+def unpriced_sale_lines(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.unpriced_sale_lines(_t(spark, source_dir), params)
 
 
-def attendant_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.attendant_running_totals(_t(spark, source_dir), DEFAULT)
+def attendant_running_totals(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.attendant_running_totals(_t(spark, source_dir), params)
 
 
-def first_target_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.first_target_day(_t(spark, source_dir), DEFAULT)
+def first_target_day(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.first_target_day(_t(spark, source_dir), params)
 
 
-def award_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.award_streaks(_t(spark, source_dir), DEFAULT)
+def award_streaks(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.award_streaks(_t(spark, source_dir), params)
 
 
-def unusual_attendant_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.unusual_attendant_days(_t(spark, source_dir), DEFAULT)
+def unusual_attendant_days(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.unusual_attendant_days(_t(spark, source_dir), params)
 
 
-def daily_volume_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.daily_volume_percentiles(_t(spark, source_dir), DEFAULT)
+def daily_volume_percentiles(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.daily_volume_percentiles(_t(spark, source_dir), params)
 
 
-def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.category_sales_rollup(_t(spark, source_dir), DEFAULT)
+def category_sales_rollup(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return A.category_sales_rollup(_t(spark, source_dir), params)
 
 
 # Data quality.
@@ -397,3 +399,32 @@ def excluded_fuel_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fuel_shop_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.fuel_shop_affinity(_t(spark, source_dir))
+
+
+# Totals over time.
+
+def _issue_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/item_nfe_emissao.parquet")
+
+
+def daily_totals_changes(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return C.publish_daily_changes(_t(spark, source_dir), job_path(spark, "daily_totals_changes", source_dir), params)
+
+
+def commission_settlement_ledger(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    ledger = job_path(spark, "commission_settlement_ledger", source_dir)
+    return C.settle_closings(_t(spark, source_dir), _issue_dates(spark, source_dir), ledger, params=params)
+
+
+# Stored commission plans.
+
+def _plans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/plano_comissao.parquet")
+
+
+def commission_report_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CP.report_by_plan(_t(spark, source_dir), _plans(spark, source_dir))
+
+
+def plan_coverage(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return CP.plan_coverage(_t(spark, source_dir), _plans(spark, source_dir), params)

@@ -75,10 +75,9 @@ def award_columns(
     def rule(test: Column) -> Column:
         return F.when(test, pay).otherwise(zero)
 
-    any_fuel = None
+    any_fuel = F.lit(False)  # without tracked fuels the target is never met
     for name, _ in tracked:
-        hit = F.coalesce(F.col(f"total_{name}") >= F.lit(fuel_target), F.lit(False))
-        any_fuel = hit if any_fuel is None else (any_fuel | hit)
+        any_fuel |= F.coalesce(F.col(f"total_{name}") >= F.lit(fuel_target), F.lit(False))
     return [
         rule(F.coalesce(F.col("contador") >= F.lit(fill_target), F.lit(False))).alias("comissao_carro"),
         rule(any_fuel).alias("comissao_comb"),

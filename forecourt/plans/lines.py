@@ -63,12 +63,13 @@ def category_subtree(t: PosTables, root: int = FUEL_ROOT_CATEGORY, with_path: bo
 def products_in_scope(t: PosTables, params: ReportParams = ReportParams()) -> DataFrame:
     """Requested products whose category lies in the root subtree and whose unit exists."""
     ids = tuple(sorted({int(i) for i in params.product_ids}))
-    return t.derived(("products", ids, int(params.root)), lambda: _products_in_scope(t, ids, params.root))
+    return t.derived(("products", ids, int(params.root)), lambda: reportable_products(t, params.root, ids))
 
 
-def _products_in_scope(t: PosTables, ids: tuple[int, ...], root: int) -> DataFrame:
+def reportable_products(t: PosTables, root: int = FUEL_ROOT_CATEGORY, ids: Sequence[int] | None = None) -> DataFrame:
+    """The products of the root subtree whose unit exists, labelled; all of them, or those of a list."""
     subtree = category_subtree(t, root).select("id_categoria_item")
-    items = t.item.where(F.col("id_item").isin(list(ids)))
+    items = t.item if ids is None else t.item.where(F.col("id_item").isin(list(ids)))
     cats = t.categoria_item.select("id_categoria_item", F.col("denominacao").alias("categoria_produto"))
     units = t.unidade_medida.select("id_unidade_medida", F.col("sigla").alias("unidade"))
     return (
@@ -135,6 +136,7 @@ def report_line_facts(
     monthly: bool = False,
     session_dates: DataFrame | None = None,
     products: DataFrame | None = None,
+    receipt_date: bool = False,
 ) -> DataFrame:
     """Valid report lines before attendant names are attached.
 
@@ -148,7 +150,7 @@ def report_line_facts(
     checked where names are attached.  ``session_dates`` (a ``data_movimento``
     column) restricts the sessions to those dates; ``products`` may supply the
     product ids in scope already resolved.  Columns: line keys,
-    ``id_empresa``, ``data_movimento`` and ``line_cols``.
+    ``id_empresa``, ``data_movimento`` and ``line_cols``, and ``data_cupom`` with ``receipt_date``.
     """
     ids = [int(i) for i in params.product_ids]
     if products is None:
@@ -180,7 +182,7 @@ def report_line_facts(
         "id_movimento_venda_terminal", "id_empresa", "data_movimento"
     )
     scoped = (
-        receipts.select("id_venda_cf", "id_movimento_venda_terminal", *(["data_cupom"] if monthly else []))
+        receipts.select("id_venda_cf", "id_movimento_venda_terminal", *(["data_cupom"] if monthly or receipt_date else []))
         .join(sessions, "id_movimento_venda_terminal")
         .drop("id_movimento_venda_terminal")
     )
@@ -190,7 +192,9 @@ def report_line_facts(
         joined = joined.where(
             (F.trunc(F.to_date("data_cupom"), "month") == month)
             & (F.trunc(F.to_date("data_venda"), "month") == month)
-        ).drop("data_cupom")
+        )
+        if not receipt_date:
+            joined = joined.drop("data_cupom")
         if "data_venda" not in line_cols:
             joined = joined.drop("data_venda")
     return drop_replays(joined, LINE_KEYS)

@@ -160,13 +160,13 @@ def sorted_sale_lines(t: PosTables, params: ReportParams = ReportParams()) -> Da
     """
     keys = ["nome_empresa", "atendente", "categoria_produto", "denominacao_produto"]
     lines = sale_lines(t, params).select("id_item_venda_cf", *keys)
-    return _number_in_order(
+    return number_in_order(
         lines,
         [F.col(k).asc_nulls_last() for k in keys] + [F.col("id_item_venda_cf").asc()],
     ).select("ordem", "id_item_venda_cf", *keys)
 
 
-def _number_in_order(df: DataFrame, order) -> DataFrame:
+def number_in_order(df: DataFrame, order) -> DataFrame:
     """Add ``ordem``, the 1-based position in ``order``, without a single-partition window.
 
     Rows are range-partitioned and sorted, then stored once under the shared
@@ -284,7 +284,7 @@ def daily_awards(t: PosTables, params: ReportParams = ReportParams(), **options)
 def sorted_daily_awards(t: PosTables, params: ReportParams = ReportParams()) -> DataFrame:
     """Daily awards numbered by ``ordem`` in (atendente, dia, nome_empresa) order, NULLs last."""
     awards = daily_awards(t, params)
-    return _number_in_order(
+    return number_in_order(
         awards,
         [F.col("atendente").asc_nulls_last(), F.col("dia").asc(), F.col("nome_empresa").asc_nulls_last()],
     ).select("ordem", *awards.columns)
