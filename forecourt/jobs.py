@@ -15,12 +15,15 @@ from .plans import lines as L
 from .plans import analysis as A
 from .plans import baskets as K
 from .plans import batch as B
+from .operators.hierarchy import subtree_ranges
 from .plans import changes as C
 from .plans import commission_plans as CP
+from .plans import fills as FL
 from .plans import models as M
 from .plans import payroll as P
 from .plans import quality as Q
 from .plans import report as R
+from .plans import return_links as RL
 from .plans import sales as S
 from .plans import staffing as W
 from .session import job_path, scratch_path
@@ -428,3 +431,23 @@ def commission_report_by_plan(spark: SparkSession, source_dir: str) -> DataFrame
 
 def plan_coverage(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     return CP.plan_coverage(_t(spark, source_dir), _plans(spark, source_dir), params)
+
+
+def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store(subtree_ranges(_t(spark, source_dir).categoria_item), scratch_path(spark, "category_index"))
+
+
+def report_changes_since_closing(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return C.changes_since_closing(_t(spark, source_dir), _issue_dates(spark, source_dir), params=params)
+
+
+def return_invoice_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RL.invoice_candidates(_t(spark, source_dir), _issue_dates(spark, source_dir))
+
+
+def split_fill_suspects(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return FL.split_fill_suspects(_t(spark, source_dir), params)
+
+
+def station_rolling_profile(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return FL.rolling_profile(_t(spark, source_dir), scratch_path(spark, "station_summaries"), params)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from .ordering import number_in_order
 
 
 def _depth_limit(edges: DataFrame) -> int:
@@ -162,3 +163,18 @@ def broken_chains(
     )
     missing = orphaned.select("node", F.lit("pai_ausente").alias("problema"))
     return classified.unionByName(missing).select(F.col("node").alias(id_col), "problema")
+
+
+def subtree_ranges(edges: DataFrame, id_col: str = "id_categoria_item", parent_col: str = "id_categoria_item_pai") -> DataFrame:
+    """Nodes numbered so that each one's descendants follow it without a gap.
+
+    Columns: ``id_col``, ``inicio`` (the node's number, from 1) and ``fim`` (the last number of
+    its subtree), so a subtree is a range filter instead of a recursion.  Roots, and
+    the children of a node, go by ascending id.  Nodes whose parents never reach a root are
+    left out.
+    """
+    # In the order of their paths from the root, a node stands right before its descendants.
+    paths = root_paths(edges, id_col, parent_col).select(id_col, "caminho")
+    numbered = number_in_order(paths, [F.col("caminho").asc()])
+    sizes = numbered.select(F.explode("caminho").alias(id_col)).groupBy(id_col).agg(F.count(F.lit(1)).alias("nos"))
+    return numbered.join(sizes, id_col).select(id_col, F.col("ordem").alias("inicio"), (F.col("ordem") + F.col("nos") - 1).alias("fim"))

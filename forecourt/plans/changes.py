@@ -12,7 +12,7 @@ Periods are values in order: days, or the numbers of closings.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import add, or_
 
@@ -27,6 +27,7 @@ from ..params import ACTIVE_FLAG, QUARTER, ReportParams
 from ..sources import PosTables
 from ..storage import overwrite_partitions, read_table
 from .lines import _in_range, products_in_scope
+from .report import SALE_LINE_COLUMNS, sale_lines
 
 DAY_KEYS = ("id_pessoa", "id_empresa", "data_movimento")
 MONTHLY_CLOSINGS = tuple(date(2024, month, 1) for month in range(2, 8))
@@ -200,3 +201,36 @@ def read_ledger(t: PosTables, ledger: str, closings: Sequence[str]) -> DataFrame
     kinds = "id_pessoa bigint, id_empresa bigint, data_movimento date, meta string, valor decimal(18,2), fechamento date"
     stored = t.item.sparkSession.read.schema(kinds).parquet(f"{ledger}/entries")
     return stored.where(F.col("fechamento").isin([date.fromisoformat(c) for c in closings])).select("fechamento", *DAY_KEYS, "meta", "valor")
+
+
+def tables_at(t: PosTables, closing: date, issue_dates: DataFrame) -> PosTables:
+    """The export as a closing saw it: without later lines, receipt versions and dated returns."""
+    seen = F.col("data_alteracao") < F.lit(closing).cast("timestamp_ntz")
+    later = issue_dates.where(F.col("data_emissao") >= F.lit(closing)).select(F.col("id_item_nfe").alias("id_chave_registro_b"))
+    links = t.sis_referencia_registro.join(later, "id_chave_registro_b", "left_anti")
+    return t.replace(item_venda_cf=t.item_venda_cf.where(seen), venda_cf=t.venda_cf.where(seen), sis_referencia_registro=links)
+
+
+def changes_since_closing(t: PosTables, issue_dates: DataFrame, months: Sequence[date] = (*MONTHLY_CLOSINGS[:3],), params: ReportParams = ReportParams()) -> DataFrame:
+    """Sale lines of each month's report that were added, withdrawn or changed since the month was closed.
+
+    ``months`` are the closings, each on the first day after its month.  Columns ``mes``,
+    ``id_item_venda_cf``, ``mudanca`` ('nova', 'retirada' or 'alterada'), ``colunas`` (names of the
+    columns that differ), ``quantidade_antes`` and ``quantidade_depois``.
+    """
+    values = [c for c in SALE_LINE_COLUMNS if c != "id_item_venda_cf"]
+    found = []
+    for closing in months:
+        last = closing - timedelta(days=1)
+        month = params.with_(company_id=None, start_date=last.replace(day=1), end_date=last)
+        before, after = (sale_lines(x, month).select("id_item_venda_cf", F.struct(*values).alias(name)) for x, name in ((tables_at(t, closing, issue_dates), "antes"), (t, "depois")))
+        both = before.join(after, "id_item_venda_cf", "full")
+        differ = [F.when(~F.col(f"antes.{c}").eqNullSafe(F.col(f"depois.{c}")), F.lit(c)) for c in sorted(values)]
+        changed = F.when(F.col("antes").isNotNull() & F.col("depois").isNotNull(), F.array_compact(F.array(*differ))).otherwise(F.array().cast("array<string>"))
+        kind = F.when(F.col("antes").isNull(), "nova").when(F.col("depois").isNull(), "retirada").when(F.size("colunas") > 0, "alterada")
+        rows = both.withColumn("colunas", changed).select(
+            F.lit(month.start_date).alias("mes"), "id_item_venda_cf", kind.alias("mudanca"), "colunas",
+            F.col("antes.quantidade").alias("quantidade_antes"), F.col("depois.quantidade").alias("quantidade_depois"),
+        )
+        found.append(rows.where("mudanca is not null"))
+    return reduce(DataFrame.unionByName, found)

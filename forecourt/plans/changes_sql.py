@@ -95,3 +95,8 @@ COMMISSION_SETTLEMENT_LEDGER = (
     + "SELECT moment AS fechamento, id_pessoa, id_empresa, data_movimento, meta, CAST(valor AS DECIMAL(18, 2)) AS valor"
     + " FROM (UNPIVOT steps ON carro, comb, geral INTO NAME meta VALUE valor) WHERE valor <> 0"
 )
+
+REFERENCE_SQL = {
+    "daily_totals_changes": DAILY_TOTALS_CHANGES,
+    "commission_settlement_ledger": COMMISSION_SETTLEMENT_LEDGER,
+}

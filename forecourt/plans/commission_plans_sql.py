@@ -69,3 +69,8 @@ SELECT id_empresa, id_item, mes, count(*) AS linhas, count(*) FILTER (ids IS NUL
        list_sort(list_distinct(flatten(list(coalesce(ids, []))))) AS planos
 FROM per_line GROUP BY id_empresa, id_item, mes
 """
+
+REFERENCE_SQL = {
+    "commission_report_by_plan": COMMISSION_REPORT_BY_PLAN,
+    "plan_coverage": PLAN_COVERAGE,
+}

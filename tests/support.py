@@ -7,11 +7,10 @@ import math
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 
-from forecourt.sources import TABLE_NAMES
-
 
 def data_dir(scale: str = "sf0.01") -> str:
     """A folder of the test exports: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
@@ -32,9 +31,10 @@ def local_session():
     return spark
 
 
-def duck_views(source_dir: str, tables=TABLE_NAMES) -> duckdb.DuckDBPyConnection:
+def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view of every table of an export."""
     con = duckdb.connect()
-    for name in tables:
+    for name in sorted(path.stem for path in Path(source_dir).glob("*.parquet")):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from forecourt import jobs
-from forecourt.plans import analysis_sql, quality_sql, report_sql, sales_sql
+from forecourt.plans import analysis_sql, audit_sql, changes_sql, commission_plans_sql, quality_sql, report_sql, sales_sql
 from support import data_dir, diff, duck_rows, spark_rows
 
 REFERENCE = {
@@ -17,6 +17,9 @@ REFERENCE = {
     **sales_sql.REFERENCE_SQL,
     **analysis_sql.REFERENCE_SQL,
     **quality_sql.REFERENCE_SQL,
+    **changes_sql.REFERENCE_SQL,
+    **commission_plans_sql.REFERENCE_SQL,
+    **audit_sql.REFERENCE_SQL,
 }
 
 
@@ -35,6 +38,7 @@ ODD = [
     "category_cycle_check", "unpriced_sale_lines", "fuel_price_history", "returns_by_product",
     "dangling_return_links", "flag_value_profile", "receipt_current_state", "session_summary",
     "attendant_return_rate", "top_attendants_by_volume", "category_paths", "daily_totals_receipt_fills",
+    *changes_sql.REFERENCE_SQL, *commission_plans_sql.REFERENCE_SQL, *audit_sql.REFERENCE_SQL,
 ]
 
 
