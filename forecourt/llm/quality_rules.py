@@ -6,8 +6,8 @@ Lines fail for one of these reasons:
 * *symbols*: a third of the words or more carry markup or filler symbols;
 * *shouting*: half of the words or more end in exclamation marks and nothing is in lower case;
 * *repetition*: a long line made of few distinct words;
-* *boilerplate*: short lines that consist mostly of cookie notices, script warnings,
-  sharing prompts or rights notices;
+* *boilerplate*: lines that consist mostly of cookie notices, script warnings, sharing
+  prompts or rights notices, in English, German, French or Spanish;
 * *punctuation*: a long line without any sentence punctuation.
 
 A document is rejected if it is too short, repeats itself too much, or loses more
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,14 +51,37 @@ PROMPTS = (
     rb"|sign up(?: (?:for|to) (?:our|the|a) (?:\w+ )?(?:newsletter|account|updates|mailing list))?(?: (?:now|today|here))?"
     rb"|log in(?: (?:to|or) (?:your account|comment|reply|post|vote|continue|sign up|register))?(?: (?:now|here))?"
 )
+# The same in German, French and Spanish.
+OTHER_NOTICES = (
+    "(?:(?:copyright|©).{0,80}?)?(?:alle rechte vorbehalten|tous droits réservés|todos los derechos reservados)",
+    "(?:wir|diese (?:web)?(?:seite|site)) (?:verwenden|verwendet|nutzen|nutzt|benutzt) cookies(?:,? (?:um|für|zur)\\b.*)?",
+    "(?:ce site(?: web)?|nous) utilis(?:e|ons) des cookies(?:,? (?:pour|afin)\\b.*)?",
+    "(?:este sitio(?: web)?|esta (?:página|web)) (?:utiliza|usa) cookies(?:,? (?:para|con el fin)\\b.*)?", "(?:utilizamos|usamos) cookies(?:,? (?:para|con el fin)\\b.*)?",
+    "(?:durch|mit) d(?:ie|er) (?:weitere )?nutzung\\b.*\\bcookies(?: zu)?", "en (?:poursuivant|continuant)\\b.*\\bcookies", "(?:al|si) (?:continuar|continúa)\\b.*\\bcookies",
+    "(?:alle )?cookies akzeptieren", "accepter (?:tous )?les cookies", "aceptar (?:todas )?las cookies",
+    "datenschutz(?:erklärung|hinweise|bestimmungen)", "politique de confidentialité", "política de (?:privacidad|cookies)",
+    "nutzungsbedingungen", "conditions (?:générales )?d'utilisation", "(?:condiciones|términos) de uso",
+    "(?:bitte )?aktivieren sie javascript(?:,? um\\b.*)?", "(?:veuillez )?activer javascript(?: pour\\b.*)?", "(?:por favor,? )?(?:active|habilite) javascript(?: para\\b.*)?",
+    "zum (?:haupt)?inhalt springen", "aller au contenu(?: principal)?", "(?:ir|saltar) al contenido(?: principal)?",
+)
+OTHER_PROMPTS = (
+    "(?:bitte )?(?:hier klicken|klicken sie hier)(?:,? um\\b.*)?", "cliquez ici(?: pour\\b.*)?", "(?:haga|haz) clic aquí(?: para\\b.*)?",
+    "(?:mehr |weiter)lesen", "lire (?:la suite|plus)", "(?:leer más|seguir leyendo)",
+    "(?:auf \\w+ )?teilen", "partager(?: (?:sur \\w+|cet article))?", "compartir(?: (?:en \\w+|este artículo))?",
+    "(?:unseren )?newsletter abonnieren", "(?:abonnez-vous|inscrivez-vous) à notre \\w+", "suscríb(?:ete|ase) a nuestro \\w+",
+    "(?:jetzt )?(?:anmelden|einloggen|registrieren)", "(?:se connecter|s'inscrire)", "(?:iniciar sesión|regístr(?:ate|ese))",
+)
+NOTICES, PROMPTS = (b"|".join([own, *(x.encode() for x in others)]) for own, others in ((NOTICES, OTHER_NOTICES), (PROMPTS, OTHER_PROMPTS)))
 BOILERPLATE = re.compile(rb"(?<![\w\x80-\xff])(?:" + NOTICES + rb")(?![\w\x80-\xff])|(?:^(?:[^\w\x80-\xff]|[\xc2\xe2][\x80-\xbf]+)*|[^\w\s,'\x80-\xff]\s*)(?:" + PROMPTS + rb")(?![\w\x80-\xff])")
+# Whether a text may hold any of them: a fast test without their surroundings.
+ANY_BOILERPLATE = "(?i)" + b"|".join([NOTICES, PROMPTS]).replace(rb"\xc2\xa9", "©".encode()).replace(b" ", rb"\s+").decode()
 WORD = re.compile(rb"[\w\x80-\xff]+")
 
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lost_words long, base_failed boolean, kept boolean"
 
 
-def line_fault(line: bytes, words: list[bytes]) -> str | None:
-    """Why a line with words should go, or None."""
+def line_fault(line: bytes, words: list[bytes], notices: bool = True) -> str | None:
+    """Why a line with words should go, or None.  Without ``notices`` boilerplate isn't looked for."""
     n = len(words)
     if n >= 3:
         bars = sum(map(words.count, SEPARATORS)) if any(len(w) < 4 and w in SEPARATORS for w in words) else 0
@@ -72,7 +96,10 @@ def line_fault(line: bytes, words: list[bytes]) -> str | None:
             return "repetition"
         if not SENTENCE_MARK.search(line):
             return "punctuation"
-    elif BOILERPLATE.search(lower := b" ".join(words).lower()) and 2 * len(WORD.findall(BOILERPLATE.sub(b" ", lower))) < len(WORD.findall(lower)):
+    if not notices:
+        return None
+    lower = b" ".join(words).lower() if line.isascii() else b" ".join(words).decode("utf-8", "replace").lower().encode()
+    if BOILERPLATE.search(lower) and 2 * len(WORD.findall(BOILERPLATE.sub(b" ", lower))) < len(WORD.findall(lower)):
         return "boilerplate"
     return None
 
@@ -102,7 +129,8 @@ def repeated_words(words: Words, width: int = 3) -> np.ndarray:
 def judge(texts: pa.Array, max_lost: float = MAX_LOST) -> tuple[list[dict], list[bytes]]:
     """Statistics and verdict of each text, and the text without its failed lines."""
     stats, cleaned = [], []
-    for _, _, data, offsets in chunks(texts):
+    notices = pc.fill_null(pc.match_substring_regex(pc.cast(texts, options=pc.CastOptions(pa.large_string(), allow_invalid_utf8=True)), ANY_BOILERPLATE), False).to_pylist()
+    for first, _, data, offsets in chunks(texts):
         words = hash_words(data, offsets, lower=False)
         whole = data.tobytes()
         for k, repeated in enumerate(repeated_words(words).tolist()):
@@ -115,7 +143,7 @@ def judge(texts: pa.Array, max_lost: float = MAX_LOST) -> tuple[list[dict], list
                 if parts := line.split():
                     doubles += line in seen
                     seen.add(line)
-                    if line_fault(line, parts):
+                    if line_fault(line, parts, notices[first + k]):
                         lost += len(parts)
                         continue
                 good.append(line)
@@ -153,7 +181,7 @@ def replace_texts(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
     batch = batch.set_column(batch.schema.get_field_index("text"), "text", new)
     if (at := batch.schema.get_field_index("n_chars")) >= 0:
         kind = batch.schema.field(at).type
-        batch = batch.set_column(at, "n_chars", pa.compute.utf8_length(new).cast(kind))
+        batch = batch.set_column(at, "n_chars", pc.utf8_length(new).cast(kind))
     return batch
 
 

@@ -12,6 +12,7 @@ from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -65,6 +66,8 @@ def test_bad_lines_and_documents_go(documents):
     "They spread more slowly in winter.", "The catalog in the library is old.", "Those who read more sleep better.", "They read more.",
     "The minister criticised the privacy policy of the company on Monday.", "Bakers use cookies as a base for this cake.",
     "You log in to the server and restart it.", "Log in to the server and restart the service.", "We share this view.",
+    "Les droits réservés aux membres sont nombreux dans ce pays.", "Sie teilen sich das Zimmer mit drei anderen Kindern.",
+    "La política de privacidad del banco cambió el año pasado tras un largo debate.", "Wir lesen heute mehr als früher.",
 ])
 def test_sentences_with_words_of_boilerplate_stay(line):
     assert quality_rules.line_fault(line.encode(), line.encode().split()) is None
@@ -75,9 +78,14 @@ def test_sentences_with_words_of_boilerplate_stay(line):
     "We use cookies to improve your experience on this site.", "This website uses cookies.", "Accept all cookies", "Privacy Policy - Terms of Use",
     "Please enable JavaScript to view the comments.", "Click here to read the full story.", "Share this on Facebook", "Sign up for our newsletter today!",
     "Log in to comment", "Log in or sign up", "Skip to content", "By continuing to browse you agree to our use of cookies.",
+    "© 2024 Muster GmbH. Alle Rechte vorbehalten.", "TOUS DROITS RÉSERVÉS.", "Todos los derechos reservados", "Weiterlesen", "Lire la suite", "Leer más",
+    "Wir verwenden Cookies, um Ihnen das beste Erlebnis auf unserer Seite zu bieten.", "Ce site utilise des cookies pour améliorer votre visite.",
+    "Este sitio web utiliza cookies para mejorar su experiencia.", "Partager sur Facebook",
+    "We use cookies to improve your experience on our site and to show you ads that fit your interests, to measure our audience and to remember your choices for later visits.",
 ])
 def test_boilerplate_goes(line):
     assert quality_rules.line_fault(line.encode(), line.encode().split()) == "boilerplate"
+    assert quality_rules.judge(pa.array([line.encode()]))[0][0]["n_lost_words"] == len(line.split())
 
 
 def test_byte_tokens_equal_those_of_the_library(documents, rows):
