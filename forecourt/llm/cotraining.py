@@ -62,17 +62,28 @@ class Sparse:
         return Sparse(self.feature[at], self.value[at], bounds)
 
 
-def text_view(data: np.ndarray, offsets: np.ndarray) -> Sparse:
-    """Which words a document has, by hash, each row of length 1, and how many of its words are distinct, in tenths."""
-    words = hash_words(data, offsets)
-    doc = np.repeat(np.arange(len(words.counts)), words.counts)
-    feature, doc = distinct(words.hashes & np.uint64(WORD_FEATURES - 1), doc)
-    bounds = np.searchsorted(doc, np.arange(len(offsets)))
-    n = np.diff(bounds)
-    tenth = WORD_FEATURES + 10 * n // np.maximum(words.counts, 1)
-    feature = np.insert(feature.astype(np.int64), bounds[:-1], tenth)
-    value = np.insert(np.repeat(1 / np.sqrt(np.maximum(n, 1)), n), bounds[:-1], 0.5)
-    return Sparse(feature, value, bounds + np.arange(len(bounds)))
+@dataclass
+class WordSets:
+    """The distinct words of documents, as hashes of two bytes, and how many of all words they are, in tenths."""
+
+    words: np.ndarray
+    bounds: np.ndarray
+    tenths: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> WordSets:
+        words = hash_words(data, offsets)
+        doc = np.repeat(np.arange(len(words.counts)), words.counts)
+        found, doc = distinct(words.hashes & np.uint64(WORD_FEATURES - 1), doc)
+        bounds = np.searchsorted(doc, np.arange(len(offsets)))
+        return cls(found.astype(np.uint16), bounds, 10 * np.diff(bounds) // np.maximum(words.counts, 1))
+
+    def view(self) -> Sparse:
+        """Which words a document has, each row of length 1, and its tenths."""
+        n = np.diff(self.bounds)
+        feature = np.insert(self.words.astype(np.int64), self.bounds[:-1], WORD_FEATURES + self.tenths)
+        value = np.insert(np.repeat(1 / np.sqrt(np.maximum(n, 1)), n), self.bounds[:-1], 0.5)
+        return Sparse(feature, value, self.bounds + np.arange(len(self.bounds)))
 
 
 def metadata_view(data: np.ndarray, offsets: np.ndarray, lang: list, source: list) -> Sparse:
@@ -98,11 +109,11 @@ def metadata_view(data: np.ndarray, offsets: np.ndarray, lang: list, source: lis
 SIZES = (WORD_FEATURES + 11, SITE_FEATURES + 11)
 
 
-def views(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Sparse, Sparse]]:
-    """Both views of runs of documents (columns: doc_id, text, lang, source)."""
+def views(batch: pa.RecordBatch) -> Iterator[tuple[int, int, WordSets, Sparse]]:
+    """The words and the metadata view of runs of documents (columns: doc_id, text, lang, source)."""
     lang, source = batch.column(2).to_pylist(), batch.column(3).to_pylist()
     for first, last, data, offsets in chunks(batch.column(1)):
-        yield first, last, text_view(data, offsets), metadata_view(data, offsets, lang[first:last], source[first:last])
+        yield first, last, WordSets.of(data, offsets), metadata_view(data, offsets, lang[first:last], source[first:last])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -133,20 +144,22 @@ class QualityModel:
         return sigmoid(margins[0]), sigmoid(margins[1]), sigmoid(self.joint[0] + self.joint[1] * margins[0] + self.joint[2] * margins[1])
 
 
-VIEWS = "tf binary, tv binary, mf binary, mv binary"
+VIEWS = "words binary, tenths long, metadata_features binary, metadata_values binary"
 
 
 def pack_views(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``label`` and both views of each document, packed (columns: doc_id, text, lang, source, label)."""
 
+    def cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        places = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, places, pa.py_buffer(np.ascontiguousarray(values))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, *both in views(batch):
-                cells = []
-                for view in both:
-                    cut = [slice(a, b) for a, b in zip(view.bounds[:-1], view.bounds[1:], strict=True)]
-                    cells += [pa.array([view.feature[c].astype("<i4").tobytes() for c in cut], pa.binary()), pa.array([view.value[c].astype("<f4").tobytes() for c in cut], pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), batch.column(4).slice(first, last - first), *cells], ["doc_id", "label", "tf", "tv", "mf", "mv"])
+            for first, last, text, metadata in views(batch):
+                packed = [cells(text.words, text.bounds), pa.array(text.tenths), cells(metadata.feature.astype("<u2"), metadata.bounds), cells(metadata.value.astype("<f4"), metadata.bounds)]
+                own = [batch.column(k).slice(first, last - first) for k in (0, 4)]
+                yield pa.RecordBatch.from_arrays([*own, *packed], ["doc_id", "label", *(x.split()[0] for x in VIEWS.split(", "))])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.col("text").cast("binary"), "lang", "source", F.col("label").cast("double"))
@@ -154,12 +167,14 @@ def pack_views(docs: DataFrame) -> DataFrame:
 
 
 def unpack_views(rows: pa.Table | pa.RecordBatch) -> list[Sparse]:
-    out = []
-    for feature, value in (("tf", "tv"), ("mf", "mv")):
-        cells = rows.column(feature).to_pylist()
-        bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in cells], dtype=np.int64)])
-        out.append(Sparse(np.frombuffer(b"".join(cells), "<i4"), np.frombuffer(b"".join(rows.column(value).to_pylist()), "<f4"), bounds))
-    return out
+
+    def cells(name: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
+        parts = rows.column(name).to_pylist()
+        return np.frombuffer(b"".join(parts), kind), np.cumsum([0, *map(len, parts)]) // np.dtype(kind).itemsize
+
+    text = WordSets(*cells("words", "<u2"), rows.column("tenths").to_numpy())
+    feature, bounds = cells("metadata_features", "<u2")
+    return [text.view(), Sparse(feature.astype(np.int64), cells("metadata_values", "<f4")[0], bounds)]
 
 
 @dataclass
@@ -248,7 +263,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
         held = taken = every
     own, y = [view.take(taken) for view in x], label[taken]
     weights = [fit(view, y, size) for view, size in zip(own, SIZES, strict=True)]
-    pool = keep(pack_views(columns.withColumn("label", F.lit(None))).join(known.select("doc_id"), "doc_id", "left_anti").select("tf", "tv", "mf", "mv"), "unlabelled-views")
+    pool = keep(pack_views(columns.withColumn("label", F.lit(None))).join(known.select("doc_id"), "doc_id", "left_anti").select(*(x.split()[0] for x in VIEWS.split(", "))), "unlabelled-views")
     lessons: list[Lesson] = []
     while len(lessons) < ROUNDS and (limits := confidence_limits(pool, weights)):
         lessons.append(Lesson(weights, limits))
@@ -265,7 +280,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, text, metadata in views(batch):
-                by_text, by_metadata, joint = model.value.score(text, metadata)
+                by_text, by_metadata, joint = model.value.score(text.view(), metadata)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(joint), pa.array(by_text), pa.array(by_metadata), pa.array(joint >= 0.5)], ["doc_id", "quality", "text_score", "metadata_score", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

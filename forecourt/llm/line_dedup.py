@@ -156,17 +156,20 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     return best.select("id.doc_id", "id.line_no", F.col("match.earlier.doc_id").alias("match_doc_id"), F.col("match.earlier.line_no").alias("match_line_no"), "match.similarity")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0, max_lost: float = 1.0, min_words: int = 1) -> DataFrame:
     """The documents without the lines that repeat earlier ones, with all their columns.
 
-    ``n_chars``, where there is such a column, is counted anew.  A document that loses
-    all its words in this way goes.
+    ``n_chars``, where there is such a column, is counted anew.  A document goes as a whole
+    if it loses more than ``max_lost`` of its words in this way, as near copies do, or
+    keeps fewer than ``min_words``.  Documents that lose no line stay.
     """
     lost = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_list("line_no").alias("lost lines"))
     rows = docs.join(keep(lost, "repeated-lines"), "doc_id", "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("lost lines", k)), "\n")
     changed = F.col("lost lines").isNotNull()
-    rows = rows.withColumn("text", F.when(changed, left).otherwise(F.col("text"))).filter(~changed | (F.btrim("text", F.lit(" \t\n\x0b\f\r")) != ""))
+    words = lambda text: F.regexp_count(text, F.lit("[^ \t\n\x0b\f\r]+"))
+    rows = rows.withColumns({"text": F.when(changed, left).otherwise(F.col("text")), "words before": F.when(changed, words("text"))})
+    rows = rows.filter(~changed | (words("text") >= F.greatest(F.lit(min_words), F.col("words before") * (1 - max_lost))))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return rows.select(*docs.columns)

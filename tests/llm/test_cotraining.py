@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from support import data_dir
 
-from forecourt.llm.cotraining import score_quality, text_view, train
+from forecourt.llm.cotraining import WordSets, score_quality, train
 
 
 def test_accuracy_on_held_out_labels(spark):
@@ -27,7 +27,7 @@ def test_any_unlabelled_document_can_teach(spark, documents):
     ids = [r.id for r in spark.range(10_000).orderBy(F.xxhash64("id")).collect()]
     rows = [(doc_id, "LOUD WORDS EVENONE" if k >= 9_500 else "LOUD words evening" if k % 2 else "calm words evening") for k, doc_id in enumerate(ids)]
     labels = spark.createDataFrame([(doc_id, 1 - k % 2) for k, doc_id in enumerate(ids[:100])], "doc_id long, quality int")
-    word = text_view(np.frombuffer(b"evenone", np.uint8), np.array([0, 7])).feature.min()
+    word = WordSets.of(np.frombuffer(b"evenone", np.uint8), np.array([0, 7])).words[0]
     assert train(documents(rows), labels).text[word] < 0
 
 
