@@ -5,7 +5,7 @@ the same words but for a tenth: the Jaccard similarity of their sets of words is
 ``SIMILARITY`` or more.  Callers can spare lines of fewer than ``min_chars`` characters.
 
 Lines with equal text are matched first.  Lines of up to ``FEW_WORDS`` distinct words are
-similar only if they have the same ones, so equal sets of words settle them there too.
+similar only if they have the same ones, so they meet under the hash of all their words.
 Of the others, words are ordered from rare to frequent.  Two similar lines share two words among the first few (prefix filter), at
 places that leave room for the overlap they need (positional filter), and are about
 as long (length filter).  Bits that each word flips rule out most of the pairs left.
@@ -20,6 +20,7 @@ with the same ``doc_id`` count as one document.  Everything runs in DataFrame fu
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,21 @@ from forecourt.llm.storage import keep
 SIMILARITY = 0.9
 FEW_WORDS = math.ceil(SIMILARITY / (1 - SIMILARITY) - 1e-9) - 1  # a word more or less is too much for them
 BUCKETS = 1 << 16
-SPACE = "[ \\t\\x0B\\f\\r]+"
+BLANKS = "\t\x0b\f\r"
 HASH_BITS = 55
 
 
 def lines_of(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0) and ``line``, for lines with words that are long enough."""
-    rows = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # With spaces as the only blanks, splitting needs no regular expression, which takes most of the time.
+    text = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), BLANKS, F.col("text"))
+    rows = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     rows = rows.filter(F.length("line") >= min_chars) if min_chars else rows
-    return rows.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).filter("line != ''")
+    return rows.withColumn("line", F.btrim("line")).filter("line != ''")
+
+
+def split_words() -> Column:
+    return F.array_remove(F.split("line", " "), "")
 
 
 def word_ranks(lines: DataFrame) -> Column:
@@ -46,7 +53,7 @@ def word_ranks(lines: DataFrame) -> Column:
     Words are counted in a fixed number of buckets, so the array's size is bounded.
     Frequent words fill their bucket; which rare words share one hardly matters.
     """
-    word = F.explode(F.split("line", SPACE))
+    word = F.explode(split_words())
     counts = lines.select(word.alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("words"))
     ranks = [0] * BUCKETS
     for row in counts.select("bucket", F.least(F.lit(250), F.floor(8 * F.log2(F.col("words") + 1))).alias("rank")).collect():
@@ -64,7 +71,7 @@ def with_words(lines: DataFrame, ranks: Column) -> DataFrame:
         rank = F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int"))
         return F.shiftleft(rank, HASH_BITS).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
 
-    words = F.sort_array(F.array_distinct(F.transform(F.split("line", SPACE), key)))
+    words = F.sort_array(F.array_distinct(F.transform(split_words(), key)))
     # Exploding an array of one makes the optimizer compute the words once, not at every use.
     return lines.select("*", F.explode(F.array(words)).alias("words")).withColumn("n_words", F.size("words"))
 
@@ -99,9 +106,9 @@ def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def share_enough(pairs: DataFrame) -> DataFrame:
-    """Pairs ``id``, ``earlier`` that were met under two words; lines of one word have but one to share."""
-    met = pairs.groupBy("id", "earlier").agg(F.count(F.lit(1)).alias("met"), F.min("least").alias("least"))
-    return met.filter(F.col("met") >= F.least(F.lit(2), "least")).select("id", "earlier")
+    """Pairs ``id``, ``earlier`` that were met as often as ``needed``."""
+    met = pairs.groupBy("id", "earlier").agg(F.count(F.lit(1)).alias("met"), F.min("needed").alias("needed"))
+    return met.filter("met >= needed").select("id", "earlier")
 
 
 def similar(pairs: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
@@ -122,19 +129,17 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     lines = lines_of(docs, min_chars)
     ranks = word_ranks(lines)
 
-    # Lines with equal text, or the same few words: all but the first go, and the first stands for them.
-    distinct = F.array_distinct(F.split("line", SPACE))
-    text = F.when(F.size(distinct) <= FEW_WORDS, F.array_join(F.sort_array(distinct), " ")).otherwise(F.col("line"))
-    text_key = F.struct(F.xxhash64(text), F.hash(text))
+    # Lines with equal text: all but the first go, and the first stands for them.
+    text_key = F.struct(F.xxhash64("line"), F.hash("line"))
     ids = keep(lines.select(F.struct("doc_id", "line_no").alias("id"), text_key.alias("text_key")), "line-texts")
     first = ids.groupBy("text_key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = keep(first.filter("first != last").select("text_key", "first"), "repeated-texts")
     equal = ids.join(firsts, "text_key").filter("id != first").select("id", F.col("first").alias("earlier"), F.lit(1.0).alias("similarity"))
 
-    # Each of the others under the words where it must meet a similar one.
+    # Each of the others under the words where it must meet a similar one; few words only meet as a whole.
     prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 2).cast("int"))
+    prefix = F.when(F.col("n_words") <= FEW_WORDS, F.array(F.xxhash64("words"))).otherwise(prefix)
     words = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).withColumns({"parity": parity("words"), "prefix": prefix})
-    words = words.filter(F.col("n_words") > FEW_WORDS)
     cells = words.select("text_key", "doc_id", "line_no", "n_words", "parity", F.posexplode("prefix").alias("place", "word"))
     line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place", "parity"))
     cells = cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line"))
@@ -143,7 +148,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     cells = keep(cells.filter("lines > 1").drop("lines"), "shared-words")
 
     def pair(a: str, b: str) -> list[Column]:
-        return [F.col(f"{a}.id").alias("id"), F.col(f"{b}.id").alias("earlier"), F.least(f"{a}.n_words", f"{b}.n_words").alias("least")]
+        return [F.col(f"{a}.id").alias("id"), F.col(f"{b}.id").alias("earlier"), F.when(F.col(f"{a}.n_words") <= FEW_WORDS, 1).otherwise(2).alias("needed")]
 
     pairs = keep(share_enough(cells.filter("line.id != first.id").filter(may_match("line", "first")).select(pair("line", "first"))), "first-pairs")
     other = cells.select(F.col("word").alias("same_word"), F.col("line").alias("other"))
