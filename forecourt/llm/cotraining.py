@@ -219,10 +219,10 @@ def taught_slopes(pool: DataFrame, lessons: list[Lesson], weights: list[np.ndarr
                 for kind in (0, 1):
                     parts += [view.gradient(np.where(label == kind, error, 0), size), [np.sum(label == kind)]]
             total += np.concatenate(parts)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "sums": pa.array([x.tobytes() for x in np.array_split(total, SLICES)], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(SLICES), pa.int32()), "sums": pa.array([x.tobytes() for x in np.array_split(total.astype(np.float32), SLICES)], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
-        sums = np.sum([np.frombuffer(x) for x in table.column("sums").to_pylist()], 0)
+        sums = np.sum([np.frombuffer(x, np.float32) for x in table.column("sums").to_pylist()], 0, float)
         return pa.table({"slice": table.column("slice")[:1], "sums": pa.array([sums.tobytes()], pa.binary())})
 
     kinds = "slice int, sums binary"

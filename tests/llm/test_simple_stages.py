@@ -188,3 +188,26 @@ def test_pipeline(spark):
         assert 0.3 * docs.count() < found.count() < docs.count()
         assert found.filter("doc_id is not null").count() == found.select("doc_id").filter("doc_id is not null").distinct().count()
         assert found.filter(F.octet_length("token_ids") != 4 * F.col("n_tokens")).count() == 0
+
+
+def test_pipeline_leaves_nothing_of_near_copies(spark, documents):
+    import corpus_pipeline
+
+    # Invented texts of twelve lines; the copies have one, two or three lines of their own.
+    line = lambda doc, k: " ".join(f"{word}{doc}x{k}" for word in ("The", "miller", "of", "this", "old", "town", "sells", "flour", "and", "bread", "at", "noon")) + "."
+    text = lambda doc, own=0, other=0: "\n".join(line(other if k < own else doc, k) for k in range(12))
+    shared = "\n".join(line(99, k) for k in range(5))  # a passage of sixty words that clean documents share
+    rows = [(1, text(1)), (2, text(2)), *((10 + n, text(1, n, 10 + n)) for n in (1, 2, 3)), (20, f"{text(20)}\n{shared}"), (21, f"{shared}\n{text(21)}")]
+    docs = documents(rows)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    found = {r.doc_id: r.text for r in docs.collect()}
+    assert found == {1: text(1), 2: text(2), 20: f"{text(20)}\n{shared}", 21: text(21)}
+
+
+def test_pipeline_without_documents(spark, documents, tmp_path):
+    import corpus_pipeline
+
+    documents([]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "an item of ten words that no document here can ever hold")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
