@@ -19,8 +19,12 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop lines that repeat earlier ones, and documents left without words."""
-    return line_dedup.drop_repeated_lines(docs)
+    """Drop lines that repeat earlier ones.
+
+    A near copy would leave its few changed lines, which resemble nothing any more, so
+    documents that lose most of their words, or become too short, go as a whole.
+    """
+    return line_dedup.drop_repeated_lines(docs, max_lost=0.5, min_words=quality_rules.MIN_WORDS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
