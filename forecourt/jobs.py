@@ -20,6 +20,7 @@ from .plans import changes as C
 from .plans import commission_plans as CP
 from .plans import fills as FL
 from .plans import models as M
+from .plans import nightly as N
 from .plans import payroll as P
 from .plans import quality as Q
 from .plans import report as R
@@ -411,7 +412,11 @@ def _issue_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_totals_changes(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
-    return C.publish_daily_changes(_t(spark, source_dir), job_path(spark, "daily_totals_changes", source_dir), params)
+    return C.publish_daily_changes(_t(spark, source_dir), job_path(spark, "daily_totals_changes", source_dir, params), params)
+
+
+def nightly_report_run(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    return N.nightly_run(_t(spark, source_dir), job_path(spark, "nightly_report_run", source_dir, params), params)
 
 
 def commission_settlement_ledger(spark: SparkSession, source_dir: str, params: ReportParams = DEFAULT) -> DataFrame:

@@ -79,12 +79,14 @@ def line_periods(
     start: Column,
     issue_dates: DataFrame | None = None,
     since: date | None = None,
+    monthly: bool = False,
 ) -> DataFrame:
     """Report lines with the periods in which they count, and their net ``quantidade`` there.
 
     Columns: :data:`DAY_KEYS`, ``id_item``, ``quantidade``, ``de`` and ``ate``.  Lines follow the
     report's rules (:func:`..lines.report_line_facts`) for all stations.  With ``since`` only
-    receipts are read of which something arrived on that day or later.
+    receipts are read of which something arrived on that day or later.  With ``monthly`` a line
+    counts only if its session, receipt and sale fall in one month, as in reports of single months.
     """
     sales, receipts = t.item_venda_cf, t.venda_cf
     if since is not None:
@@ -94,11 +96,14 @@ def line_periods(
     products = products_in_scope(t, params).select("id_item")
     wanted = (F.col("cancelado") == ACTIVE_FLAG) & _in_range(F.col("data_venda"), params) & F.col("id_item").isin([int(i) for i in params.product_ids])
     sales = sales.where(wanted).join(products, "id_item", "left_semi").join(t.pessoa.select(F.col("id_pessoa").alias("id_atendente")), "id_atendente", "left_semi")
-    sales = sales.select("id_venda_cf", "id_item_venda_cf", "id_item", F.col("id_atendente").alias("id_pessoa"), F.col("quantidade").alias("vendido"), period(F.col("data_alteracao")).alias("chegou"))
+    sales = sales.select("id_venda_cf", "id_item_venda_cf", "id_item", F.col("id_atendente").alias("id_pessoa"), F.col("quantidade").alias("vendido"), "data_venda", period(F.col("data_alteracao")).alias("chegou"))
     active = receipt_periods(receipts, period).where((F.col("cancelada") == ACTIVE_FLAG) & _in_range(F.col("data_cupom"), params))
     sessions = t.movimento_venda_terminal.where(F.col("data_movimento").between(F.lit(params.start_date), F.lit(params.end_date)))
     sessions = sessions.join(t.sis_empresa.select("id_empresa"), "id_empresa", "left_semi").select("id_movimento_venda_terminal", "id_empresa", "data_movimento")
     rows = active.join(sessions, "id_movimento_venda_terminal").join(sales.where("chegou is not null"), "id_venda_cf")
+    if monthly:
+        months = [F.trunc(c, "month") for c in ("data_movimento", "data_cupom", "data_venda")]
+        rows = rows.where((months[0] == months[1]) & (months[0] == months[2]))
     rows = _while_valid(rows.withColumn("de", F.greatest("de", "chegou"))).dropDuplicates(["id_venda_cf", "id_item_venda_cf", "de"])
     rows = rows.join(return_periods(t, period, start, issue_dates), "id_item_venda_cf", "left")
     rows = _while_valid(rows.withColumns({"de": F.greatest("de", "desde"), "ate": F.least("ate", "desde_outra")}))

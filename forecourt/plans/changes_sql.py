@@ -9,8 +9,8 @@ from __future__ import annotations
 from .report_sql import _PRODUCTS, _SUBTREE, RETURN_TYPE
 
 
-def _states(moments: str, seen: str, returns: str) -> str:
-    """Totals per moment and attendant's day; ``seen`` tests an arrival ``x``, ``returns`` a link."""
+def _states(moments: str, seen: str, returns: str, lines: str = "TRUE") -> str:
+    """Totals per moment and attendant's day; ``seen`` tests an arrival ``x``, ``returns`` a link, ``lines`` a line."""
     return f"""
 WITH RECURSIVE {_SUBTREE}, {_PRODUCTS},
 moments AS ({moments}),
@@ -41,6 +41,7 @@ facts AS (
     AND CAST(r.data_cupom AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
     AND CAST(l.data_venda AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
     AND l.cancelado = 'N' AND r.cancelada = 'N' AND l.id_item IN (SELECT id_item FROM prod)
+    AND {lines}
 ),
 totals AS (
   SELECT moment, id_pessoa, id_empresa, data_movimento, count(*) AS linhas, count(*) FILTER (qty >= 20) AS contador,
@@ -70,9 +71,11 @@ _TOTALS = {
     "total_et": "DECIMAL(18, 3)", "total_geral": "DECIMAL(18, 3)",
 }
 
+_ARRIVAL_DAYS = "SELECT DISTINCT CAST(data_alteracao AS DATE) AS moment FROM (SELECT data_alteracao FROM venda_cf UNION SELECT data_alteracao FROM item_venda_cf)"
+
 DAILY_TOTALS_CHANGES = (
     _states(
-        "SELECT DISTINCT CAST(data_alteracao AS DATE) AS moment FROM (SELECT data_alteracao FROM venda_cf UNION SELECT data_alteracao FROM item_venda_cf)",
+        _ARRIVAL_DAYS,
         "CAST(x AS DATE) <= m.moment",
         "WHERE TRUE",
     )
@@ -96,7 +99,44 @@ COMMISSION_SETTLEMENT_LEDGER = (
     + " FROM (UNPIVOT steps ON carro, comb, geral INTO NAME meta VALUE valor) WHERE valor <> 0"
 )
 
+# Every night's reports in full, compared with those of the night before.
+NIGHTLY_REPORT_RUN = (
+    _states(
+        _ARRIVAL_DAYS,
+        "CAST(x AS DATE) <= m.moment",
+        "WHERE TRUE",
+        "date_trunc('month', r.data_cupom) = date_trunc('month', s.data_movimento) AND date_trunc('month', l.data_venda) = date_trunc('month', s.data_movimento)",
+    )
+    + """days AS (
+  SELECT moment, id_empresa, nome AS atendente, data_movimento, sum(linhas) AS linhas, sum(contador) >= 10 AS car,
+         greatest(sum(total_gca), sum(total_gc), sum(total_et)) >= 200 AS comb, sum(total_geral) >= 500 AS ger
+  FROM totals JOIN pessoa USING (id_pessoa) GROUP BY moment, id_empresa, nome, data_movimento
+),
+cells AS (
+  SELECT m.moment, k.*, coalesce(d.linhas, 0) AS linhas, unnest([coalesce(car, false), coalesce(comb, false), coalesce(ger, false)]) AS marca,
+         unnest(['car', 'comb', 'ger']) AS calendario
+  FROM moments m CROSS JOIN (SELECT DISTINCT id_empresa, atendente, data_movimento FROM days) k
+  LEFT JOIN days d ON d.moment = m.moment AND d.id_empresa = k.id_empresa AND d.data_movimento = k.data_movimento AND d.atendente IS NOT DISTINCT FROM k.atendente
+),
+compared AS (
+  SELECT *, lag(marca, 1, false) OVER (PARTITION BY id_empresa, atendente, data_movimento, calendario ORDER BY moment) AS antes FROM cells
+),
+people AS (
+  SELECT moment, id_empresa, CAST(date_trunc('month', data_movimento) AS DATE) AS mes, atendente, sum(linhas) > 0 AS presente,
+         count(*) FILTER (marca) AS marcas, count(*) FILTER (marca AND NOT antes) AS novas, count(*) FILTER (antes AND NOT marca) AS retiradas
+  FROM compared GROUP BY ALL
+),
+reports AS (
+  SELECT *, presente <> lag(presente, 1, false) OVER (PARTITION BY id_empresa, mes, atendente ORDER BY moment) AS outra FROM people
+)
+SELECT moment AS noite, id_empresa, mes, count(*) FILTER (presente) AS atendentes, CAST(sum(marcas) AS BIGINT) AS marcas,
+       CAST(sum(novas) AS BIGINT) AS novas, CAST(sum(retiradas) AS BIGINT) AS retiradas
+FROM reports GROUP BY ALL HAVING bool_or(outra) OR sum(novas) + sum(retiradas) > 0
+"""
+)
+
 REFERENCE_SQL = {
+    "nightly_report_run": NIGHTLY_REPORT_RUN,
     "daily_totals_changes": DAILY_TOTALS_CHANGES,
     "commission_settlement_ledger": COMMISSION_SETTLEMENT_LEDGER,
 }

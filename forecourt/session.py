@@ -52,12 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_path(spark: SparkSession, name: str, source_dir: str) -> str:
+def job_path(spark: SparkSession, name: str, source_dir: str, params: object = None) -> str:
     """The folder under the shared folder where a job on one source keeps its state.
 
-    It is the same for every run, so that a restarted job finds its progress.
+    It is the same for every run, so that a restarted job finds its progress.  With
+    ``params``, runs with other parameters keep theirs apart.
     """
-    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    source = hashlib.sha256((source_dir.rstrip("/") + ("" if params is None else f" {params}")).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/{name}-{source}"
 
 
