@@ -30,6 +30,8 @@ SENTENCES = {
     "apache-2.0-copy": "you may obtain a copy of the license at *",
     "apache-2.0-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "apache-2.0-see": "see the license for the specific language governing permissions and limitations under the license",
+    "apache-2.0-title": "apache license version 2.0 january 2004 *",
+    "mit-0-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files * to permit persons to whom the software is furnished to do so",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files * to deal in the software without restriction *",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-as-is": "the software is provided as is without warranty of any kind express or implied *",
@@ -37,26 +39,74 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorse": "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertise": "all advertising materials mentioning features or use of this software must display the following acknowledgement *",
+    "isc-grant": "permission to use copy modify and * distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "permission to use copy modify and * distribute this software for any purpose with or without fee is hereby granted",
+    "zlib-as-is": "this software is provided as is without any express or implied warranty",
+    "zlib-liable": "in no event will the authors be held liable for any damages arising from the use of this software",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license *",
+    "unlicense-domain": "this is free and unencumbered software released into the public domain",
+    "unlicense-free": "anyone is free to copy modify publish use compile sell or distribute this software *",
+    "wtfpl-copies": "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed",
+    "gnu-copies": "* everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed",
+    "gnu-combine": "notwithstanding any other provision of this license you have permission to link or combine any covered work with a work licensed under version 3 of the gnu * general public license into a single combined work and to convey the resulting work",
     "free-software": "* is free software",
     "no-warranty": "* distributed in the hope that it will be useful but without any warranty",
     "no-implied-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "mpl-2-subject": "this source code form is subject to the terms of the mozilla public license v 2.0",
+    "mpl-1.1-title": "mozilla public license version 1.1 *",
+    "mpl-2-title": "mozilla public license version 2.0 *",
+    "epl-1.0-title": "eclipse public license v 1.0 *",
+    "epl-2.0-title": "eclipse public license v 2.0 *",
+    "eupl-1.2-title": "european union public licence v 1.2 *",
+    "cddl-1.0-title": "common development and distribution license cddl version 1.0 *",
+    "artistic-1.0-intent": "the intent of this document is to state the conditions under which a package may be copied such that the copyright holder maintains some semblance of artistic control over the development of the package *",
+    "artistic-2.0-title": "the artistic license 2.0 *",
+    "odbl-1.0-intent": "the open database license odbl is a license agreement intended to allow users to freely share modify and use this database while maintaining this same freedom for others",
+    "cc0-1.0-title": "cc0 1.0 universal *",
     "cc0-1.0": "to the extent possible under law * has waived all copyright and related or neighboring rights to this work",
     "all-rights-reserved": "all rights reserved",
 }
 
 # Which sequences of sentences make a licence notice.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertise", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("Apache-2.0", ["apache-2.0-header", "apache-2.0-may-not-use", "apache-2.0-copy", "apache-2.0-as-is", "apache-2.0-see"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice", "mit-as-is"]),
+    ("MIT-0", ["mit-0-grant", "mit-as-is"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Zlib", ["zlib-as-is", "zlib-liable", "zlib-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Unlicense", ["unlicense-domain", "unlicense-free"]),
+    ("Unlicense", ["unlicense-domain"]),
+    ("WTFPL", ["wtfpl-copies"]),
+    ("Apache-2.0", ["apache-2.0-title", "apache-2.0-header", "apache-2.0-may-not-use", "apache-2.0-copy", "apache-2.0-as-is", "apache-2.0-see"]),
+    ("Apache-2.0", ["apache-2.0-title"]),
     ("Apache-2.0", ["apache-2.0-header"]),
+    ("MPL-2.0", ["mpl-2-title", "mpl-2-subject"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("MPL-1.1", ["mpl-1.1-title"]),
     ("MPL-2.0", ["mpl-2-subject"]),
+    ("EPL-1.0", ["epl-1.0-title"]),
+    ("EPL-2.0", ["epl-2.0-title"]),
+    ("EUPL-1.2", ["eupl-1.2-title"]),
+    ("CDDL-1.0", ["cddl-1.0-title"]),
+    ("Artistic-1.0", ["artistic-1.0-intent"]),
+    ("Artistic-2.0", ["artistic-2.0-title"]),
+    ("ODbL-1.0", ["odbl-1.0-intent"]),
+    ("CC0-1.0", ["cc0-1.0-title"]),
     ("CC0-1.0", ["cc0-1.0"]),
     ("proprietary", ["all-rights-reserved"]),
 ]
 
+# Before the BSD licences these words belong to the copyright line and forbid nothing.
+RULES += [(name, ["all-rights-reserved", *rule]) for name, rule in RULES if rule[0] == "bsd-grant"]
+
 # The GNU licences' grant stands in one sentence or is cut before the version; what frames it may be missing.
 GNU = [("GPL", "general", ("2", "3")), ("LGPL", "lesser general", ("2.1", "3")), ("LGPL", "library general", ("2",)), ("AGPL", "affero general", ("3",))]
 for name, kind, versions in GNU:
@@ -76,14 +126,37 @@ for name, kind, versions in GNU:
             for after in (["no-warranty", "no-implied-warranty"], [])
         ]
 
+# Whole texts of the GNU licences start with a title and end with the notice to be put in programs.
+GNU_TITLES = {
+    "GPL-1.0": "general public license version 1 february 1989",
+    "GPL-2.0": "general public license version 2 june 1991",
+    "GPL-3.0": "general public license version 3 29 june 2007",
+    "LGPL-2.0": "library general public license version 2 june 1991",
+    "LGPL-2.1": "lesser general public license version 2.1 february 1999",
+    "LGPL-3.0": "lesser general public license version 3 29 june 2007",
+    "AGPL-3.0": "affero general public license version 3 19 november 2007",
+    "GFDL-1.2": "free documentation license version 1.2 november 2002",
+    "GFDL-1.3": "free documentation license version 1.3 3 november 2008",
+}
+for name, title in GNU_TITLES.items():
+    SENTENCES[f"{name.lower()}-title"] = f"gnu {title} *"
+    start = [f"{name.lower()}-title", "gnu-copies"]
+    notices = [rule for notice, rule in RULES if notice == f"{name}-or-later"]
+    RULES += [(name, start[:1]), (name, start), *((name, [*start, *combine, *notice]) for notice in notices for combine in ([], ["gnu-combine"]))]
+
+# The Creative Commons licences of version 4 name themselves in the sentence that binds the user.
+for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+    terms = " ".join({"BY": "attribution", "NC": "noncommercial", "SA": "sharealike", "ND": "noderivatives"}[part] for part in code.split("-"))
+    SENTENCES[f"cc-{code.lower()}-4.0"] = f"by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons {terms} 4.0 international public license public license"
+    RULES.append((f"CC-{code}-4.0", [f"cc-{code.lower()}-4.0"]))
+
 # Short notices: words such as "licensed under the terms of the", then names of licences.
 NOTICE_START = re.compile(
-    r"(?<!not )\b(?:(?:licen[sc]ed|released|distributed|available|published|shared|provided|covered)\W+under\W+"
-    r"(?:(?:either|both|of|the|an?|terms|conditions|and)\W+)*|SPDX-License-Identifier:\W*)",
+    r"(?<!not )\b(?:(?:licen[sc]ed|released|distributed|available|published|shared|provided|covered)\W+under[^\w<]+"
+    r"(?:(?:either|both|of|the|an?|terms|conditions|and)[^\w<]+)*|SPDX-License-Identifier:\W*)",
     re.IGNORECASE,
 )
 NOTICE_HINT = rb"(?:d|able)[^a-z]+under|spdx"
-NAME_CHARS = 400  # room for the names after it
 ASIDE = re.compile(r"<[^<>]*>|\((?!v)[^()]*\)", re.IGNORECASE)  # links and short forms, but not "(version 3)"
 VERSION_FIRST = re.compile(r"(version [\d.]+(?: or (?:at your option )?(?:any )?later(?: version)?)?) of the ((?:gnu )?(?:[a-z]+ )*?(?:license|a?l?gpl))\b")
 NAME_END = r"(?= licenses?\b|$| (?:or|and|see|as|by|at|which|with|while|but|for|c|copyright)\b)"
@@ -161,8 +234,10 @@ def named_licences(words: str) -> list[str]:
 
 def short_notices(piece: str) -> Iterator[tuple[int, str]]:
     """Place of the line and licence, for each licence that a short notice names."""
-    for start in NOTICE_START.finditer(piece):
-        rest = re.sub(r"(?<=\d)\+", " or later", ASIDE.sub(" ", piece[start.end() : start.end() + NAME_CHARS])).replace("icence", "icense")
+    starts = list(NOTICE_START.finditer(piece))
+    for k, start in enumerate(starts):
+        end = starts[k + 1].start() if k + 1 < len(starts) else len(piece)
+        rest = re.sub(r"(?<=\d)\+", " or later", ASIDE.sub(" ", piece[start.end() : end])).replace("icence", "icense")
         # A name may run over the line's end, or other text may follow there.
         for name in named_licences(normalise(rest)) or named_licences(normalise(rest.split("\n")[0])):
             yield piece.rfind("\n", 0, start.start()) + 1, name

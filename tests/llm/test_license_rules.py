@@ -81,6 +81,77 @@ def test_standard_notices(notice, licence, sentences):
         assert [(name, len(rule)) for name, _, rule in recogniser.licences(text)] == [(licence, sentences)]
 
 
+# Openings of whole licence texts, with the later sentences that could be taken for other notices.
+WHOLE = {
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "0BSD": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted.""",
+    "MIT-0": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+software and associated documentation files (the "Software"), to deal in the Software
+without restriction, and to permit persons to whom the Software is furnished to do so.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.""",
+    "BSD-4-Clause": "Copyright (c) 1999 Jane Doe. All rights reserved.\n\n" + BSD_3.replace("3. Neither", """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+     This product includes software developed by Jane Doe.
+
+4. Neither"""),
+    "Zlib": """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
+    "BSL-1.0": """Boost Software License - Version 1.0 - August 17th, 2003
+
+Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, all subject to the following:""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "GPL-3.0": f"""                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+  Notwithstanding any other provision of this License, you have
+permission to link or combine any covered work with a work licensed
+under version 3 of the GNU Affero General Public License into a single
+combined work, and to convey the resulting work.
+
+{GPL_3}""",
+    "Apache-2.0": f"""                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+{APACHE}""",
+    "MPL-2.0": f"Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n\n{MPL_2}",
+    "CC-BY-SA-4.0": """By exercising the Licensed Rights (defined below), You accept and agree to be bound by
+the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International
+Public License ("Public License").""",
+}
+
+
+@pytest.mark.parametrize("licence", WHOLE)
+def test_whole_licences(licence):
+    found = Recogniser(SENTENCES, RULES).licences(f"{WHOLE[licence]}\n\nSome other text.")
+    assert [name for name, *_ in found] == [licence]
+
+
+def test_names_after_a_long_link():
+    text = f"Licensed under the <a href='https://example.org/{'x' * 1000}'>MIT</a> license, or shared under CC BY 4.0"
+    assert [name for name, *_ in Recogniser(SENTENCES, RULES).licences(text)] == ["MIT", "CC-BY-4.0"]
+
+
 @pytest.mark.parametrize(("text", "licences"), [
     ("This project is licensed under the MIT License.", ["MIT"]),
     ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
