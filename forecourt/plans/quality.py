@@ -30,12 +30,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def table_counts(name: str, df: DataFrame) -> DataFrame:
-    """``tabela``, rows, distinct non-NULL first-column values and their sum."""
-    key = F.col(key_column(name))
-    return df.agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.count_distinct(key).alias("chaves"),
-        F.coalesce(F.sum_distinct(key.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)")).alias("soma_chaves"),
+    """``tabela``, rows, distinct non-NULL first-column values and their sum.
+
+    Rows are first counted by key, which Spark combines before its only shuffle.
+    """
+    per_key = df.groupBy(F.col(key_column(name)).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("linhas"),
+        F.count("_key").alias("chaves"),
+        F.coalesce(F.sum(F.col("_key").cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("soma_chaves"),
     ).select(F.lit(name).alias("tabela"), "linhas", "chaves", "soma_chaves")
 
 

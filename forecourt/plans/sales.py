@@ -18,6 +18,7 @@ from ..operators.returns import return_links
 from ..operators.sampling import stratified_sample
 from ..operators.versions import drop_replays
 from ..params import ACTIVE_FLAG, CANCELLED_FLAG, FUEL_ROOT_CATEGORY, ReportParams
+from ..session import shared_dir
 from ..sources import DISCOUNT_COLUMNS, SURCHARGE_COLUMNS, PosTables
 from .lines import LINE_KEYS, active_lines, distinct_lines, products_in_scope, receipt_state, subtree_products
 
@@ -311,7 +312,9 @@ def fill_volume_quantiles(t: PosTables, params: ReportParams = ReportParams(), a
 
 def audit_sample_lines(t: PosTables, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
     """A reproducible stratified sample of active lines: ceil(1%) per station and session date."""
-    lines = active_lines(t).select("id_item_venda_cf", "id_empresa", "data_movimento")
+    shared_dir(t.item.sparkSession)
+    # The sample reads the lines several times; stored, they are joined once.
+    lines = active_lines(t).select("id_item_venda_cf", "id_empresa", "data_movimento").checkpoint()
     return stratified_sample(lines, ["id_empresa", "data_movimento"], "id_item_venda_cf", fraction, seed).select(
         "id_item_venda_cf", "id_empresa", "data_movimento"
     )
