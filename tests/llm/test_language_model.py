@@ -61,6 +61,15 @@ def test_chances_of_different_texts_stay_below_one(documents):
     assert 0.02 < sum(10 ** scores[doc_id] for doc_id, _ in probes) < 1
 
 
+def test_whole_words_tell_what_follows(documents):
+    # Both first words end alike, so only the whole word tells what comes next.
+    pairs = [("sailing", "north"), ("trading", "south")]
+    rows = [(k, " ".join(pairs[k % 2])) for k in range(200)]
+    rows += [(1000, "sailing north"), (1001, "sailing south"), (1002, "trading north"), (1003, "trading south")]
+    scores = {r.doc_id: r.score for r in score_texts(documents(rows), F.col("doc_id") >= 1000).collect()}
+    assert min(scores[1000], scores[1003]) > max(scores[1001], scores[1002]) + 0.5
+
+
 def test_seating_follows_the_single_steps():
     rng = np.random.default_rng(1)
     customers, pull, step, d = np.full(4000, 400), np.full(4000, 1.5), np.full(4000, 0.05), 0.7
