@@ -18,7 +18,7 @@ The texts become packed blocks: each word's and each context's hash once for som
 megabytes of text, and a few bytes for each place where a word stands.  They are stored
 once, by ranges of the word's hash, and every sweep reads them again.  It repeats the
 earlier sweeps from their seed, so no seating is stored.  A task holds one range, as counts
-of distinct word pairs.
+of distinct word pairs; there are more ranges the more text there is.
 
 Case is ignored for A to Z; the end of a text counts as a word.  A null text is empty:
 it has that end only.  Repeated rows are scored, and learned from, each on its own.
@@ -37,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.storage import keep
+from forecourt.llm.storage import keep, partitions
 from forecourt.llm.text_hash import chunks, hash_words, mix
 
 SPLIT = 16
@@ -48,7 +48,7 @@ CLASS_BITS = np.uint64(13)  # of a context's number; the others are the hash of
 DISCOUNTS = (0.7, 0.7, 0.8, 0.8)  # root, coarse, fine, whole word
 STRENGTHS = (5.0, 5.0, 5.0, 5.0)
 SWEEPS = 2
-BUCKETS = 96
+BUCKET_BYTES = 16 << 20  # text for each range of words
 NO_ID = -(1 << 63)  # stands for a missing doc_id in stored blocks
 BLOCK_BYTES = 16 << 20  # text in a block
 ONE_BY_ONE = 32  # customers seated in single steps; then the next one at a new table is drawn at once
@@ -316,18 +316,22 @@ def add_up(table: pa.Table) -> pa.Table:
     return pa.table({"sweep": table.column("sweep"), "span": table.column("span"), "bucket": table.column("bucket"), **back})
 
 
-def score_texts(docs: DataFrame, held_out: Column, sweeps: int = SWEEPS, n_buckets: int = BUCKETS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, sweeps: int = SWEEPS, n_buckets: int | None = None) -> DataFrame:
     """Scores of all documents by a model of those that are not held out.
 
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (words seen in training),
     ``train_tokens``, ``base_score`` (a unigram model with one added to each count),
     ``score`` (both log10 probabilities of the text) and ``perplexity``.  Rows without a
     ``doc_id`` are scored too.  ``sweeps`` is how many samples of the seating are averaged.  The
-    words are dealt into ``n_buckets``, and a task holds one of them: more for a larger corpus.
+    words are dealt into ``n_buckets``, and a task holds one of them; by default their number
+    follows the size of the texts.
     """
     spark = docs.sparkSession
     name = f"word_blocks_{uuid.uuid4().hex[:12]}"
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    if n_buckets is None:
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        n_buckets = max(partitions(docs), -(-size // BUCKET_BYTES))
     n_spans = n_buckets // 4 + 1
     text_blocks(rows, n_buckets).repartition(n_buckets, "bucket").write.bucketBy(n_buckets, "bucket").option("compression", "zstd").saveAsTable(name)
     blocks = spark.table(name)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import language_model
 from forecourt.llm.language_model import ONE_BY_ONE, held_out_by_id, score_texts, seat
 
 
@@ -70,6 +71,16 @@ def test_whole_words_tell_what_follows(documents):
     assert min(scores[1000], scores[1003]) > max(scores[1001], scores[1002]) + 0.5
 
 
+def test_more_text_is_dealt_into_more_buckets(documents, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 1000)
+    monkeypatch.setattr(language_model, "text_blocks", lambda docs, buckets, cut=language_model.text_blocks: dealt.append(buckets) or cut(docs, buckets))
+    rows = [(k, "one word after another " * 10) for k in range(100)]
+    scores = {round(r.score, 9) for r in score_texts(documents(rows), F.lit(False)).collect()}
+    assert dealt == [23]
+    assert len(scores) == 1
+
+
 def test_seating_follows_the_single_steps():
     rng = np.random.default_rng(1)
     customers, pull, step, d = np.full(4000, 400), np.full(4000, 1.5), np.full(4000, 0.05), 0.7
