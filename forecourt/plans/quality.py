@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ..operators.hierarchy import broken_chains, root_paths
 from ..operators.returns import return_links
-from ..operators.versions import latest_rows
+from ..operators.versions import latest_rows, left_join_spread
 from ..params import ACTIVE_FLAG, CANCELLED_FLAG
 from ..sources import DISCOUNT_COLUMNS, SURCHARGE_COLUMNS, TABLE_NAMES, PosTables, key_column, load_tables
 from ..storage import read_table, write_table
@@ -71,12 +71,10 @@ def quarantine_split(t: PosTables) -> tuple[DataFrame, DataFrame]:
     items = _flag_ids(t.item, "id_item", "_i")
     receipts = _flag_ids(t.venda_cf, "id_venda_cf", "_r")
     stock = _flag_ids(t.movimento_estoque, "id_movimento_estoque", "_e")
-    j = (
-        lines.join(people, "id_atendente", "left")
-        .join(items, "id_item", "left")
-        .join(receipts, "id_venda_cf", "left")
-        .join(stock, "id_movimento_estoque", "left")
-    )
+    # A few products and attendants have most of the lines, and many lines have no stock movement.
+    j = lines
+    for ids, key, copies in ((people, "id_atendente", 32), (items, "id_item", 32), (receipts, "id_venda_cf", 1), (stock, "id_movimento_estoque", 1)):
+        j = left_join_spread(j, ids, key, "id_item_venda_cf", copies)
     comps = [*DISCOUNT_COLUMNS, *SURCHARGE_COLUMNS]
     checks = {
         "atendente_ausente": F.col("_p").isNull(),

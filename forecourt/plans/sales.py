@@ -16,7 +16,7 @@ from ..functions.dates import month_start
 from ..functions.money import as_money, as_price, as_quantity, null_as_zero_total
 from ..operators.returns import return_links
 from ..operators.sampling import stratified_sample
-from ..operators.versions import drop_replays
+from ..operators.versions import drop_replays, left_join_spread
 from ..params import ACTIVE_FLAG, CANCELLED_FLAG, FUEL_ROOT_CATEGORY, ReportParams
 from ..session import shared_dir
 from ..sources import DISCOUNT_COLUMNS, SURCHARGE_COLUMNS, PosTables
@@ -116,7 +116,7 @@ def product_margin_monthly(t: PosTables) -> DataFrame:
         t, ("id_item", "total_bruto", "id_movimento_estoque", *DISCOUNT_COLUMNS, *SURCHARGE_COLUMNS)
     ).where(F.col("data_movimento").isNotNull())
     stock = t.movimento_estoque.select("id_movimento_estoque", "valor")
-    costed = lines.join(stock, "id_movimento_estoque", "left")
+    costed = left_join_spread(lines, stock, "id_movimento_estoque", "id_item_venda_cf")
     agg = (
         costed.withColumn("mes", month_start(F.col("data_movimento")))
         .groupBy("id_empresa", "id_item", "mes")
