@@ -7,24 +7,26 @@
   arrival batches (one calendar day of ``data_alteracao`` each) into
   merge-on-read tables with a progress log, so a stopped run resumes.
 * ``refresh_daily_totals`` keeps the quarter's daily totals current batch by
-  batch, recomputing only the session dates a batch touches.
+  batch, recomputing only the session dates a batch changes.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.returns import return_summary
-from ..operators.incremental import MergeOnReadTable, ProgressLog, arrival_days, batch_id, day_batch, merge_in_batches
+from ..functions.dates import month_start
+from ..operators.incremental import MergeOnReadTable, ProgressLog, arrival_days, batch_id, merge_in_batches
+from ..operators.targets import line_measures, retotal, totals_columns
 from ..params import QUARTER, ReportParams
 from ..sources import SCHEMAS, PosTables
-from ..session import shared_dir
+from ..session import scratch_path
 from ..storage import overwrite_partitions, read_table, write_table
 from . import report as R
-from .lines import products_in_scope
+from .changes import DAY_KEYS, line_periods
+from .lines import attendant_names, station_names
 
 BACKFILL_COLUMNS = ("id_empresa", "mes", "atendente", "ger", "car", "comb")
 
@@ -112,21 +114,20 @@ def merge_receipts_incremental(t: PosTables, target: str, stop_after: int | None
 TOTALS_KEYS = ("atendente", "mes", "dia", "nome_empresa")
 
 
-def _touched_dates(t: PosTables, seen: PosTables, day: date) -> DataFrame:
-    """Session dates whose lines a batch adds, changes or withdraws.
+def _parts_of_days(t: PosTables, params: ReportParams) -> DataFrame:
+    """What lines add to the daily totals, for each period (``de`` to ``ate``) of arrival days in which they count.
 
-    Every step is a semi-join, which tolerates repeated keys, so no step
-    needs a shuffle to deduplicate.
+    The parts of a group that are valid on an arrival day add up to its totals from all
+    rows arrived until then.  There are a few for an attendant's day, however many lines it has.
     """
-    new_lines = day_batch(t.item_venda_cf, "data_alteracao", day).select("id_venda_cf")
-    new_receipts = day_batch(t.venda_cf, "data_alteracao", day).select("id_venda_cf")
-    receipts = new_lines.unionByName(new_receipts)
-    sessions = seen.venda_cf.join(receipts, "id_venda_cf", "left_semi").select("id_movimento_venda_terminal")
-    return (
-        seen.movimento_venda_terminal.join(sessions, "id_movimento_venda_terminal", "left_semi")
-        .select("data_movimento")
-        .where(F.col("data_movimento").isNotNull())
-    )
+    if params.company_id is not None:
+        t = t.replace(sis_empresa=t.sis_empresa.where(F.col("id_empresa") == F.lit(int(params.company_id))))
+    lines = line_periods(t, params, F.to_date, F.lit(date(1000, 1, 1)))
+    measures = line_measures(F.col("quantidade"), F.col("id_item"), params.min_fill, params.tracked_fuels)
+    parts = lines.groupBy(*DAY_KEYS, "de", "ate").agg(*measures)
+    people = attendant_names(t).withColumnRenamed("id_atendente", "id_pessoa")
+    named = parts.join(people, "id_pessoa").join(station_names(t, params), "id_empresa")
+    return named.groupBy("atendente", "data_movimento", "nome_empresa", "de", "ate").agg(*retotal(params.tracked_fuels))
 
 
 def refresh_daily_totals(
@@ -137,12 +138,13 @@ def refresh_daily_totals(
 ) -> DataFrame:
     """Maintain the quarter's daily totals (by month and day) one arrival day at a time.
 
-    After each batch, the groups of every session date the batch touches are
-    recomputed from all rows arrived so far and replace that date's rows in
-    the stored table; dates left without lines lose their rows.  Each
-    refreshed table is stored as a new version and the batch is logged, so a
-    restart continues from the last logged version.  It repeats the latest logged
-    day, which may have been incomplete.  Versions that a run replaces itself go.
+    Sales are read once per run, into :func:`_parts_of_days`.  After each batch, the groups
+    of every session date whose totals it changes are recomputed from the parts of all rows
+    arrived so far and replace that date's rows in the stored table; dates left without
+    lines lose their rows.  Each refreshed table is stored as a new version and the batch is
+    logged, so a restart continues after the last logged day.  It repeats the latest logged
+    day, which may have been incomplete, and its first batch recomputes all dates.
+    Versions that a run replaces itself go.
     """
     spark = t.item.sparkSession
     p = params.with_(start_date=QUARTER[0], end_date=QUARTER[1])
@@ -150,40 +152,35 @@ def refresh_daily_totals(
     versions = log.done()  # named after the day and how often it was refreshed
     latest_day = versions[-1].partition("+")[0] if versions else None
     done = {v.partition("+")[0] for v in versions} - {latest_day}
-    shared_dir(spark)
-    products = products_in_scope(t, p).select("id_item").checkpoint()
-    returns = return_summary(t.sis_referencia_registro, t.item_nfe).checkpoint()
+    arrived = arrival_days((t.item_venda_cf, "data_alteracao"), (t.venda_cf, "data_alteracao"))
+    days = [day for day in arrived if batch_id(day) not in done][:stop_after]
     last = log.last()
-    ran = 0
-    for day in arrival_days((t.item_venda_cf, "data_alteracao"), (t.venda_cf, "data_alteracao")):
-        bid = batch_id(day)
-        if bid in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        cutoff = F.lit(day + timedelta(days=1)).cast("timestamp_ntz")
-        seen = t.replace(
-            item_venda_cf=t.item_venda_cf.where(F.col("data_alteracao") < cutoff),
-            venda_cf=t.venda_cf.where(F.col("data_alteracao") < cutoff),
-        )
-        touched = _touched_dates(t, seen, day)
-        fresh = R.attendant_day_totals(
-            seen, p, by_month=True, session_dates=touched, products=products, returns=returns
-        )
-        fresh = fresh.select(*TOTALS_KEYS, *[c for c in fresh.columns if c not in TOTALS_KEYS])
-        if last is not None:
-            days = touched.select(
-                F.trunc("data_movimento", "month").alias("mes"), F.dayofmonth("data_movimento").alias("dia")
-            )
-            kept = read_table(spark, f"{store}/v={last}").join(days, ["mes", "dia"], "left_anti")
+    if not days:
+        if last is None:
+            raise ValueError("no batch to refresh from")
+        return read_table(spark, f"{store}/v={last}")
+    parts_path = scratch_path(spark, "daily_totals_parts")
+    write_table(_parts_of_days(t, p), parts_path)
+    parts = read_table(spark, parts_path)
+    # At most one pair for each arrival day and date of the quarter.
+    changes = parts.select("data_movimento", F.explode(F.array("de", "ate")).alias("dia")).where("dia is not null").distinct().collect()
+    before = None
+    for day in days:
+        valid = parts.where((F.col("de") <= F.lit(day)) & (F.col("ate").isNull() | (F.col("ate") > F.lit(day))))
+        if before is not None:
+            touched = sorted({c.data_movimento for c in changes if before < c.dia <= day})
+            valid = valid.where(F.col("data_movimento").isin(touched))
+        keyed = valid.withColumns({"mes": month_start(F.col("data_movimento")), "dia": F.dayofmonth("data_movimento")})
+        fresh = keyed.groupBy(*TOTALS_KEYS).agg(*retotal(p.tracked_fuels)).select(*TOTALS_KEYS, *totals_columns(p.tracked_fuels))
+        if before is not None:
+            kept = read_table(spark, f"{store}/v={last}").where(~F.date_add("mes", F.col("dia") - 1).isin(touched))
             fresh = kept.select(*fresh.columns).unionByName(fresh)
+        bid = batch_id(day)
         version = f"{bid}+{sum(v.startswith(bid) for v in versions):06d}"
         write_table(fresh, f"{store}/v={version}")
         log.mark(version)
-        if ran:  # the version before is this run's own
+        if before is not None:  # the version before is this run's own
             log.remove(f"{store}/v={last}")
-        last = version
-        ran += 1
-    if last is None:
-        raise ValueError("no batch to refresh from")
+        before, last = day, version
+    log.remove(parts_path)
     return read_table(spark, f"{store}/v={last}")

@@ -31,6 +31,17 @@ def local_session():
     return spark
 
 
+def counted(df, rows_read):
+    """``df``, adding the number of its rows to an accumulator each time it is read."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
 def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table of an export."""
     con = duckdb.connect()

@@ -11,7 +11,8 @@ from forecourt.plans import quality as Q
 from forecourt.plans import report as R
 from forecourt.params import QUARTER, ReportParams
 from forecourt.sources import load_tables
-from support import data_dir, spark_rows
+from support import counted, data_dir, spark_rows
+from test_changes import export
 
 
 VERSIONS = T.StructType().add("id", "long").add("alt", "long").add("flag", "string")
@@ -144,3 +145,22 @@ def test_registered_jobs_resume(spark):
     final = jobs.merge_receipts_incremental(spark, source)
     assert before == 3 and len(ProgressLog(spark, f"{target}/_progress").done()) > 3
     assert spark_rows(final) == spark_rows(Q.receipt_current_state(load_tables(spark, source)).drop("versoes"))
+
+
+def test_refresh_reads_sales_once_for_all_days(spark, t, tmp_path):
+    lines = spark.sparkContext.accumulator(0)
+    seen = t.replace(item_venda_cf=counted(t.item_venda_cf, lines))
+    B.refresh_daily_totals(seen, str(tmp_path / "totals"), stop_after=12)
+    assert 0 < lines.value <= 3 * t.item_venda_cf.count()
+
+
+def test_refresh_withdraws_a_sale_when_its_latest_day_is_completed(spark, tmp_path):
+    # Made-up receipt: sold in the morning; the cancellation of that evening arrives after a first run.
+    made = export(spark)
+    whole = made.replace(venda_cf=made.venda_cf.where("id_venda_cf = 1").unionByName(
+        made.venda_cf.where("id_venda_cf = 1").withColumns({"cancelada": F.lit("S"), "data_alteracao": F.col("data_alteracao") + F.expr("INTERVAL 8 HOURS")})
+    ), item_venda_cf=made.item_venda_cf.where("id_venda_cf = 1"))
+    morning = whole.replace(venda_cf=whole.venda_cf.where("cancelada = 'N'"))
+    store = str(tmp_path / "totals")
+    assert B.refresh_daily_totals(morning, store).count() == 1
+    assert B.refresh_daily_totals(whole, store).count() == 0
