@@ -72,10 +72,10 @@ def arrival_days(*frames_and_cols: tuple[DataFrame, str]) -> list[date]:
     return sorted({r["day"] for r in days.distinct().collect()})
 
 
-def day_batch(df: DataFrame, col: str, day: date) -> DataFrame:
-    """Rows whose ``col`` falls on ``day``, as a range predicate the Parquet scan can use."""
-    start = F.lit(day).cast("timestamp_ntz")
-    return df.where((F.col(col) >= start) & (F.col(col) < start + F.expr("INTERVAL 1 DAY")))
+def day_batch(df: DataFrame, col: str, day: date, last: date | None = None) -> DataFrame:
+    """Rows whose ``col`` falls on ``day``, or on the days up to ``last``, as a range predicate the Parquet scan can use."""
+    start, end = (F.lit(d).cast("timestamp_ntz") for d in (day, last or day))
+    return df.where((F.col(col) >= start) & (F.col(col) < end + F.expr("INTERVAL 1 DAY")))
 
 
 def batch_id(day: date) -> str:
@@ -111,15 +111,29 @@ class MergeOnReadTable:
 
     def merge(self, batch: DataFrame, batch_key: str) -> None:
         """Store the batch's latest row per key, then record the batch as merged."""
-        rows = latest_rows(batch, self.key, self.order_col)
+        self._store(latest_rows(batch, self.key, self.order_col).withColumn("lote", F.lit(batch_key)))
+        self.log.mark(batch_key)
+        self.compact_if_due()
+
+    def merge_together(self, rows: DataFrame, batch_keys: list[str]) -> None:
+        """Merge several batches, told apart by ``lote``, reading ``rows`` once.
+
+        Each is stored as by :meth:`merge`, and they are recorded in the given order.
+        """
+        keys = [self.key] if isinstance(self.key, str) else list(self.key)
+        self._store(latest_rows(rows, ["lote", *keys], self.order_col).hint("rebalance", F.col("lote")))
+        for batch_key in batch_keys:
+            self.log.mark(batch_key)
+
+    def _store(self, rows: DataFrame) -> None:
         (
-            rows.withColumn("lote", F.lit(batch_key))
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("lote")
             .parquet(f"{self.path}/rows")
         )
-        self.log.mark(batch_key)
+
+    def compact_if_due(self) -> None:
         if self.compact_every and len(self._pending()) > self.compact_every:
             self.compact()
 
@@ -163,27 +177,30 @@ class MergeOnReadTable:
         self.bases.mark(version)
 
 
+# A run that breaks off repeats so many days at most; each such group reads the source once.
+DAYS_TOGETHER = 32
+
+
 def merge_in_batches(
     source: DataFrame,
     table: MergeOnReadTable,
     arrival_col: str,
     stop_after: int | None = None,
 ) -> list[str]:
-    """Merge the source day by day in arrival order, skipping days already merged.
+    """Merge the source by days in arrival order, skipping days already merged.
 
     The latest merged day is merged again, as more of its rows may have arrived.
+    Each day is a batch of its own; neighbouring ones are read and stored together.
 
     ``stop_after`` ends the run after that many batches (to resume later).
     Returns the ids of the batches merged by this run.
     """
     done = set(table.log.done()[:-1])
-    merged = []
-    for day in arrival_days((source, arrival_col)):
-        bid = batch_id(day)
-        if bid in done:
-            continue
-        if stop_after is not None and len(merged) >= stop_after:
-            break
-        table.merge(day_batch(source, arrival_col, day), bid)
-        merged.append(bid)
-    return merged
+    days = [day for day in arrival_days((source, arrival_col)) if batch_id(day) not in done][:stop_after]
+    for k in range(0, len(days), DAYS_TOGETHER):
+        group = days[k : k + DAYS_TOGETHER]
+        rows = day_batch(source, arrival_col, group[0], group[-1]).withColumn("lote", F.to_date(arrival_col).cast("string"))
+        ids = [batch_id(day) for day in group]
+        table.merge_together(rows.where(F.col("lote").isin(ids)), ids)
+    table.compact_if_due()
+    return [batch_id(day) for day in days]

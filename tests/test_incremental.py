@@ -164,3 +164,11 @@ def test_refresh_withdraws_a_sale_when_its_latest_day_is_completed(spark, tmp_pa
     store = str(tmp_path / "totals")
     assert B.refresh_daily_totals(morning, store).count() == 1
     assert B.refresh_daily_totals(whole, store).count() == 0
+
+
+def test_neighbouring_days_are_merged_in_one_reading(spark, t, tmp_path):
+    lines = spark.sparkContext.accumulator(0)
+    seen = t.replace(item_venda_cf=counted(t.item_venda_cf, lines))
+    merged = B.merge_sale_lines_incremental(seen, str(tmp_path / "lines"))
+    assert lines.value <= 6 * t.item_venda_cf.count()
+    assert spark_rows(merged) == spark_rows(Q.dedupe_sale_lines(t))
