@@ -93,7 +93,7 @@ class ReportMaintainer:
             item_venda_cf=self.lines.current(LINE_COLUMNS),
             venda_cf=self.receipts.current(RECEIPT_COLUMNS),
         )
-        days = self._touched_days(seen, new_lines, new_receipts)
+        days = self._touched_days(seen, new_lines, new_receipts).checkpoint()
         dates = (
             seen.movimento_venda_terminal.select("data_movimento")
             .where(F.col("data_movimento").between(F.lit(self.params.start_date), F.lit(self.params.end_date)))
@@ -103,6 +103,10 @@ class ReportMaintainer:
         fresh = R.attendant_day_totals(
             seen, self.params, session_dates=dates, products=self.products, returns=self.returns
         )
+        # Stored first: the totals, the awards and the alerts read these few rows, not the sales again.
+        updates = f"{self.root}/updates/lote={bid}"
+        write_table(fresh.withColumn("lote", F.lit(bid)), updates)
+        fresh = read_table(self.spark, updates).select(*fresh.columns)
         fresh_awards = apply_awards(fresh, ["atendente", "nome_empresa", "dia"], self.params)
         if previous is None:
             totals, awards_before = fresh, None
@@ -113,7 +117,6 @@ class ReportMaintainer:
                 old.join(days, "dia", "left_semi"), ["atendente", "nome_empresa", "dia"], self.params
             )
         write_table(totals, self._version("totals", bid))
-        write_table(fresh.withColumn("lote", F.lit(bid)), f"{self.root}/updates/lote={bid}")
         totals = read_table(self.spark, self._version("totals", bid))
         awards = apply_awards(totals, ["atendente", "nome_empresa", "dia"], self.params)
         self._alerts(awards, fresh_awards, awards_before, bid)

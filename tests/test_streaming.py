@@ -14,7 +14,7 @@ from forecourt.plans import sales as S
 from forecourt.sources import load_tables
 from forecourt.streaming import ingest as SI
 from forecourt.streaming import report_stream as SR
-from support import data_dir, spark_rows
+from support import counted, data_dir, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,15 @@ def test_stream_report_equals_batch_and_survives_restart(spark, t, arrivals, tmp
     assert sorted(map(tuple, m.latest("alerts").collect()), key=str) == sorted(want, key=str)
 
 
+def test_stream_totals_sales_once_per_micro_batch(spark, t, tmp_path):
+    people = spark.sparkContext.accumulator(0)
+    seen = t.replace(pessoa=counted(t.pessoa, people))
+    m = SR.run_report_stream(seen, data_dir("sf0.001"), str(tmp_path / "report"))
+    assert spark_rows(m.latest("totals")) == spark_rows(R.daily_totals(t))
+    # Names are looked up once for the totals, which everything else follows from.
+    assert people.value == len(m.log.done()) * t.pessoa.count()
+
+
 def test_receipt_cancellations(spark, t, arrivals, tmp_path):
     got = SI.receipt_cancellations(spark, arrivals, str(tmp_path / "s"), str(tmp_path / "ck"), max_files_per_trigger=2)
     rows = {}
