@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.grid import calendar_grid
 from ..operators.incremental import MergeOnReadTable, ProgressLog
@@ -39,14 +40,25 @@ from ..session import shared_dir
 from ..storage import read_table, write_table
 from .sources import read_stream
 
-LINE_COLUMNS = tuple(SCHEMAS["item_venda_cf"].fieldNames())
+# What the totals read of a sale line; prices and discounts aren't kept a second time.
+LINE_COLUMNS = (
+    "id_item_venda_cf",
+    "id_venda_cf",
+    "id_item",
+    "id_atendente",
+    "data_venda",
+    "cancelado",
+    "quantidade",
+    "total_bruto",
+    "data_alteracao",
+)
 RECEIPT_COLUMNS = tuple(SCHEMAS["venda_cf"].fieldNames())
 DAY_KEYS = ["atendente", "dia", "nome_empresa"]
 
 
 def arrivals(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One stream of sale lines and receipt versions, told apart by ``tipo``."""
-    lines = read_stream(spark, source_dir, "item_venda_cf", max_files_per_trigger).withColumn("tipo", F.lit("linha"))
+    lines = read_stream(spark, source_dir, "item_venda_cf", max_files_per_trigger).select(*LINE_COLUMNS, F.lit("linha").alias("tipo"))
     receipts = read_stream(spark, source_dir, "venda_cf", max_files_per_trigger).withColumn("tipo", F.lit("cupom"))
     return lines.unionByName(receipts, allowMissingColumns=True)
 
@@ -59,9 +71,8 @@ class ReportMaintainer:
         self.t = t
         self.root = root.rstrip("/")
         self.params = params
-        self.lines = MergeOnReadTable(
-            self.spark, f"{self.root}/lines", "id_item_venda_cf", "data_alteracao", SCHEMAS["item_venda_cf"]
-        )
+        kept = T.StructType([SCHEMAS["item_venda_cf"][c] for c in LINE_COLUMNS])
+        self.lines = MergeOnReadTable(self.spark, f"{self.root}/lines", "id_item_venda_cf", "data_alteracao", kept)
         self.receipts = MergeOnReadTable(
             self.spark, f"{self.root}/receipts", ["id_venda_cf", "data_alteracao"], "data_alteracao", SCHEMAS["venda_cf"]
         )

@@ -72,6 +72,14 @@ def test_stream_totals_sales_once_per_micro_batch(spark, t, tmp_path):
     assert people.value == len(m.log.done()) * t.pessoa.count()
 
 
+def test_stream_keeps_what_the_totals_read(spark, t, tmp_path):
+    root = tmp_path / "report"
+    m = SR.run_report_stream(t, data_dir("sf0.001"), str(root))
+    assert spark_rows(m.latest("totals")) == spark_rows(R.daily_totals(t))
+    kept = set(spark.read.parquet(str(root / "lines" / "rows")).columns)
+    assert "quantidade" in kept and not kept & {"desconto", "acrescimo", "id_movimento_estoque"}
+
+
 def test_receipt_cancellations(spark, t, arrivals, tmp_path):
     got = SI.receipt_cancellations(spark, arrivals, str(tmp_path / "s"), str(tmp_path / "ck"), max_files_per_trigger=2)
     rows = {}
