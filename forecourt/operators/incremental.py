@@ -158,8 +158,11 @@ class MergeOnReadTable:
 
     def _rows_of(self, batches: list[str], columns: list[str]) -> DataFrame:
         rows = self._read(f"{self.path}/rows").where(F.col("lote").isin(batches)).select(*columns)
-        if base := self.bases.last():
+        base = self.bases.last()
+        if base:
             rows = self._read(f"{self.path}/base/v={base}").select(*columns).unionByName(rows)
+        elif len(batches) == 1:
+            return rows  # a batch is stored with one row per key
         return latest_rows(rows, self.key, self.order_col).select(*columns)
 
     def compact(self) -> None:

@@ -50,6 +50,19 @@ def test_merge_ignores_an_older_version_arriving_later(spark, tmp_path):
     assert [tuple(r) for r in table.current(["id", "alt", "flag"]).collect()] == [(1, 20, "S")]
 
 
+def test_a_single_batch_is_read_without_sorting_it_again(spark, tmp_path):
+    from forecourt.operators.incremental import MergeOnReadTable
+
+    # Made-up versions of two receipts, all in the first batch; one changes in the second.
+    table = MergeOnReadTable(spark, str(tmp_path / "t"), "id", "alt", VERSIONS)
+    table.merge(spark.createDataFrame([(1, 10, "N"), (1, 20, "S"), (2, 5, "N"), (2, 5, "N")], VERSIONS), "a")
+    first = table.current()
+    assert sorted(tuple(r) for r in first.collect()) == [(1, 20, "S"), (2, 5, "N")]
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    table.merge(spark.createDataFrame([(2, 6, "S")], VERSIONS), "b")
+    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 20, "S"), (2, 6, "S")]
+
+
 def test_refresh_daily_totals_equals_full_recomputation(spark, t, tmp_path):
     store = str(tmp_path / "totals")
     B.refresh_daily_totals(t, store, stop_after=10)
