@@ -66,12 +66,13 @@ def word_ranks(lines: DataFrame) -> Column:
 def with_words(lines: DataFrame, ranks: Column) -> DataFrame:
     """The lines with ``words``, the sorted keys of their distinct words, rare ones first, and their number."""
 
-    def key(word: Column) -> Column:
-        h = F.xxhash64(word)
-        rank = F.get(ranks, F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    def key(h: Column) -> Column:
+        rank = F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int"))
         return F.shiftleft(rank, HASH_BITS).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
 
-    words = F.sort_array(F.array_distinct(F.transform(split_words(), key)))
+    # Hashed in a step of its own: within one, each use of the hash would compute it again.
+    hashes = F.array_distinct(F.transform(split_words(), lambda word: F.xxhash64(word)))
+    words = F.sort_array(F.array_distinct(F.transform(hashes, key)))
     # Exploding an array of one makes the optimizer compute the words once, not at every use.
     return lines.select("*", F.explode(F.array(words)).alias("words")).withColumn("n_words", F.size("words"))
 
@@ -92,17 +93,22 @@ def may_match(a: str, b: str) -> Column:
     return near & (differing <= n_a + n_b - 2 * needed)
 
 
-def only_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines named in ``wanted`` (column ``id``); a bitmap of bounded size drops most others in the scan."""
+def among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted`` (one column), and few others: a bitmap of bounded size tells them apart in the scan."""
     bits = 1 << 22
-    place = F.pmod(F.xxhash64("id"), F.lit(bits))
-    word = wanted.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
-    every = lines.sparkSession.range(bits >> 6).withColumnRenamed("id", "word").join(word, "word", "left")
+    place = lambda value: F.pmod(F.xxhash64(value), F.lit(bits))
+    word = wanted.select(place(F.col(wanted.columns[0])).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
+    every = rows.sparkSession.range(bits >> 6).withColumnRenamed("id", "word").join(word, "word", "left")
     ordered = F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits"))))
     table = keep(every.agg(ordered.getField("bits").alias("bits")), "wanted-bits").scalar()
-    lines = lines.withColumn("id", F.struct("doc_id", "line_no"))
-    near = lines.filter(F.getbit(F.get(table, F.shiftright(place, 6).cast("int")), F.pmod(place, F.lit(64)).cast("int")) == 1)
-    return near.join(wanted, "id", "left_semi")
+    return rows.filter(F.getbit(F.get(table, F.shiftright(place(key), 6).cast("int")), F.pmod(place(key), F.lit(64)).cast("int")) == 1)
+
+
+def only_lines(docs: DataFrame, wanted: DataFrame, min_chars: int = 0) -> DataFrame:
+    """The lines named in ``wanted`` (column ``id``).  Documents without any aren't split into lines."""
+    docs = among(docs, F.col("doc_id"), wanted.select("id.doc_id"))
+    lines = lines_of(docs, min_chars).withColumn("id", F.struct("doc_id", "line_no"))
+    return among(lines, F.col("id"), wanted).join(wanted, "id", "left_semi")
 
 
 def share_enough(pairs: DataFrame) -> DataFrame:
@@ -111,10 +117,10 @@ def share_enough(pairs: DataFrame) -> DataFrame:
     return met.filter("met >= needed").select("id", "earlier")
 
 
-def similar(pairs: DataFrame, lines: DataFrame, ranks: Column) -> DataFrame:
+def similar(pairs: DataFrame, docs: DataFrame, ranks: Column, min_chars: int = 0) -> DataFrame:
     """Of the pairs ``id``, ``earlier``, those that are similar enough, with their ``similarity``."""
     wanted = keep(pairs.select(F.explode(F.array("id", "earlier")).alias("id")).distinct(), "wanted-lines")
-    sets = keep(with_words(only_lines(lines, wanted), ranks).select("id", "words").dropDuplicates(["id"]), "word-sets")
+    sets = keep(with_words(only_lines(docs, wanted, min_chars), ranks).select("id", "words").dropDuplicates(["id"]), "word-sets")
     left = sets.select("id", F.col("words").alias("words_a"))
     right = sets.select(F.col("id").alias("earlier"), F.col("words").alias("words_b"))
     both = F.size(F.array_intersect("words_a", "words_b"))
@@ -152,11 +158,11 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
 
     pairs = keep(share_enough(cells.filter("line.id != first.id").filter(may_match("line", "first")).select(pair("line", "first"))), "first-pairs")
     other = cells.select(F.col("word").alias("same_word"), F.col("line").alias("other"))
-    found = keep(similar(pairs, lines, ranks), "first-matches")
+    found = keep(similar(pairs, docs, ranks, min_chars), "first-matches")
     still_open = cells.withColumn("id", F.col("line.id")).join(found.select("id").distinct(), "id", "left_anti")
     rest = still_open.join(other, (F.col("word") == F.col("same_word")) & (F.col("other.id") < F.col("line.id")) & may_match("line", "other"))
     rest = share_enough(rest.select(pair("line", "other"))).join(pairs, ["id", "earlier"], "left_anti")
-    more = similar(keep(rest, "other-pairs"), lines, ranks)
+    more = similar(keep(rest, "other-pairs"), docs, ranks, min_chars)
     best = equal.unionByName(found).unionByName(more).groupBy("id").agg(F.min(F.struct("earlier", "similarity")).alias("match"))
     return best.select("id.doc_id", "id.line_no", F.col("match.earlier.doc_id").alias("match_doc_id"), F.col("match.earlier.line_no").alias("match_line_no"), "match.similarity")
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from forecourt.llm import line_dedup
 from forecourt.llm.line_dedup import SIMILARITY, drop_repeated_lines, repeated_lines
 
 
@@ -63,3 +66,11 @@ def test_short_lines_go_unless_spared(documents):
 def test_empty_table(documents):
     assert repeated_lines(documents([])).collect() == []
     assert drop_repeated_lines(documents([])).collect() == []
+
+
+def test_only_documents_with_wanted_lines_are_split(spark):
+    docs = spark.range(500).selectExpr("id as doc_id", "concat('first of ', id, '\n\nthird of ', id) as text")
+    wanted = spark.sql("select struct(7L as doc_id, 2 as line_no) as id")
+    near = line_dedup.among(docs, F.col("doc_id"), wanted.select("id.doc_id"))
+    assert 7 in [row.doc_id for row in near.collect()] and near.count() < 5
+    assert [(row.doc_id, row.line_no, row.line) for row in line_dedup.only_lines(docs, wanted).collect()] == [(7, 2, "third of 7")]
