@@ -4,7 +4,7 @@ A line goes when an earlier line, in the order of ``doc_id`` and place in the te
 the same words but for a tenth: the Jaccard similarity of their sets of words is
 ``SIMILARITY`` or more.  Callers can spare lines of fewer than ``min_chars`` characters.
 
-Lines with equal text are matched first.  Lines of up to ``FEW_WORDS`` distinct words are
+Lines with equal text are matched first, and only the first of them is compared further.  Lines of up to ``FEW_WORDS`` distinct words are
 similar only if they have the same ones, so they meet under the hash of all their words.
 Of the others, words are ordered from rare to frequent.  Two similar lines share two words among the first few (prefix filter), at
 places that leave room for the overlap they need (positional filter), and are about
@@ -53,8 +53,8 @@ def word_ranks(lines: DataFrame) -> Column:
     Words are counted in a fixed number of buckets, so the array's size is bounded.
     Frequent words fill their bucket; which rare words share one hardly matters.
     """
-    word = F.explode(split_words())
-    counts = lines.select(word.alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("words"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word")).filter("word != ''")
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("words"))
     ranks = [0] * BUCKETS
     for row in counts.select("bucket", F.least(F.lit(250), F.floor(8 * F.log2(F.col("words") + 1))).alias("rank")).collect():
         ranks[row.bucket] = row["rank"]
@@ -67,14 +67,15 @@ def with_words(lines: DataFrame, ranks: Column) -> DataFrame:
     """The lines with ``words``, the sorted keys of their distinct words, rare ones first, and their number."""
 
     def key(h: Column) -> Column:
-        rank = F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int"))
-        return F.shiftleft(rank, HASH_BITS).bitwiseOR(h.bitwiseAND((1 << HASH_BITS) - 1))
+        # Arrays of numbers that can't be null sort several times as fast.
+        rank = F.coalesce(F.get(ranks, h.bitwiseAND(BUCKETS - 1).cast("int")), F.lit(0))
+        return F.shiftleft(rank, HASH_BITS).bitwiseOR(h)
 
     # Hashed in a step of its own: within one, each use of the hash would compute it again.
-    hashes = F.array_distinct(F.transform(split_words(), lambda word: F.xxhash64(word)))
-    words = F.sort_array(F.array_distinct(F.transform(hashes, key)))
-    # Exploding an array of one makes the optimizer compute the words once, not at every use.
-    return lines.select("*", F.explode(F.array(words)).alias("words")).withColumn("n_words", F.size("words"))
+    # Repeats go last, where they are told apart as plain numbers.
+    hashes = F.transform(split_words(), lambda word: F.xxhash64(word).bitwiseAND((1 << HASH_BITS) - 1))
+    words = F.array_distinct(F.sort_array(F.transform(hashes, key)))
+    return lines.withColumn("words", words).withColumn("n_words", F.size("words"))
 
 
 def parity(words: str) -> Column:
@@ -83,12 +84,12 @@ def parity(words: str) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def may_match(a: str, b: str) -> Column:
-    """Whether two lines (structs with ``n_words``, ``place`` and ``parity``) can be similar if the
-    word at these places is the first or second that they share: a filter by length, position and parity."""
-    n_a, n_b, place_a, place_b = F.col(f"{a}.n_words"), F.col(f"{b}.n_words"), F.col(f"{a}.place"), F.col(f"{b}.place")
+def may_match() -> Column:
+    """Whether a line and another one (``n_words``, ``place`` and ``parity``, and the same after "other ") can be similar
+    if the word at these places is the first or second that they share: a filter by length, position and parity."""
+    n_a, n_b, place_a, place_b = F.col("n_words"), F.col("other n_words"), F.col("place"), F.col("other place")
     needed = (n_a + n_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9
-    differing = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    differing = F.bit_count(F.col("parity").bitwiseXOR(F.col("other parity")))
     near = (F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (F.least(n_a - place_a, n_b - place_b) + 1 >= needed)
     return near & (differing <= n_a + n_b - 2 * needed)
 
@@ -135,33 +136,41 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     lines = lines_of(docs, min_chars)
     ranks = word_ranks(lines)
 
-    # Lines with equal text: all but the first go, and the first stands for them.
-    text_key = F.struct(F.xxhash64("line"), F.hash("line"))
-    ids = keep(lines.select(F.struct("doc_id", "line_no").alias("id"), text_key.alias("text_key")), "line-texts")
-    first = ids.groupBy("text_key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = keep(first.filter("first != last").select("text_key", "first"), "repeated-texts")
-    equal = ids.join(firsts, "text_key").filter("id != first").select("id", F.col("first").alias("earlier"), F.lit(1.0).alias("similarity"))
-
-    # Each of the others under the words where it must meet a similar one; few words only meet as a whole.
+    # The words under which a line must meet a similar one; few words only meet as a whole.
     prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 2).cast("int"))
     prefix = F.when(F.col("n_words") <= FEW_WORDS, F.array(F.xxhash64("words"))).otherwise(prefix)
-    words = with_words(lines.withColumn("text_key", F.xxhash64("line")), ranks).withColumns({"parity": parity("words"), "prefix": prefix})
-    cells = words.select("text_key", "doc_id", "line_no", "n_words", "parity", F.posexplode("prefix").alias("place", "word"))
-    line = F.min(F.struct(F.struct("doc_id", "line_no").alias("id"), "n_words", "place", "parity"))
-    cells = cells.repartition("word").groupBy("word", "text_key").agg(line.alias("line"))
+    text_key = [F.xxhash64("line").alias("text_key"), F.hash("line").alias("text_check")]
+    lines = with_words(lines.select("doc_id", "line_no", "line", *text_key), ranks)
+    lines = lines.select("doc_id", "line_no", "text_key", "text_check", "n_words", parity("words").alias("parity"), prefix.alias("prefix"))
+
+    # Lines with equal text: all but the first go, and the first stands for them.
+    same_text = Window.partitionBy("text_key", "text_check").orderBy("doc_id", "line_no")
+    lines = lines.withColumns({"first": F.first(F.struct("doc_id", "line_no")).over(same_text), "copy": F.row_number().over(same_text) > 1})
+    lines = lines.withColumn("prefix", F.when(~F.col("copy"), F.col("prefix")))
+    lines = keep(lines.drop("text_key", "text_check"), "lines")
+    equal = lines.filter("copy").select(F.struct("doc_id", "line_no").alias("id"), F.col("first").alias("earlier"), F.lit(1.0).alias("similarity")).filter("id != earlier")
+
+    # Each of the others under the words of its prefix.
+    line = ["doc_id", "line_no", "n_words", "place", "parity"]
+    cells = lines.filter("not copy").select("doc_id", "line_no", "n_words", "parity", F.posexplode("prefix").alias("place", "word"))
     same_word = Window.partitionBy("word")
-    cells = cells.select("word", "line", F.min("line").over(same_word).alias("first"), F.count(F.lit(1)).over(same_word).alias("lines"))
+    cells = cells.select("word", *line, F.min(F.struct(line)).over(same_word).alias("first"), F.count(F.lit(1)).over(same_word).alias("lines"))
     cells = keep(cells.filter("lines > 1").drop("lines"), "shared-words")
 
-    def pair(a: str, b: str) -> list[Column]:
-        return [F.col(f"{a}.id").alias("id"), F.col(f"{b}.id").alias("earlier"), F.when(F.col(f"{a}.n_words") <= FEW_WORDS, 1).otherwise(2).alias("needed")]
+    def candidates(rows: DataFrame) -> DataFrame:
+        """Pairs of a line and an earlier one (columns that begin with "other ") that share enough words."""
+        earlier = F.struct(F.col("other doc_id").alias("doc_id"), F.col("other line_no").alias("line_no"))
+        needed = F.when(F.col("n_words") <= FEW_WORDS, 1).otherwise(2)
+        return share_enough(rows.select(F.struct("doc_id", "line_no").alias("id"), earlier.alias("earlier"), needed.alias("needed")))
 
-    pairs = keep(share_enough(cells.filter("line.id != first.id").filter(may_match("line", "first")).select(pair("line", "first"))), "first-pairs")
-    other = cells.select(F.col("word").alias("same_word"), F.col("line").alias("other"))
+    # Cheap comparisons of numbers come first, as they are made for every pair of lines under a word.
+    is_earlier = may_match() & F.expr("`other doc_id` < doc_id or `other doc_id` = doc_id and `other line_no` < line_no")
+    pairs = keep(candidates(cells.select(*line, *(F.col(f"first.{c}").alias(f"other {c}") for c in line)).filter(is_earlier)), "first-pairs")
     found = keep(similar(pairs, docs, ranks, min_chars), "first-matches")
-    still_open = cells.withColumn("id", F.col("line.id")).join(found.select("id").distinct(), "id", "left_anti")
-    rest = still_open.join(other, (F.col("word") == F.col("same_word")) & (F.col("other.id") < F.col("line.id")) & may_match("line", "other"))
-    rest = share_enough(rest.select(pair("line", "other"))).join(pairs, ["id", "earlier"], "left_anti")
+    matched = found.select("id.doc_id", "id.line_no").distinct()
+    others = cells.select(F.col("word").alias("other word"), *(F.col(c).alias(f"other {c}") for c in line))
+    rest = cells.drop("first").join(matched, ["doc_id", "line_no"], "left_anti").join(others, (F.col("word") == F.col("other word")) & is_earlier)
+    rest = candidates(rest).join(pairs, ["id", "earlier"], "left_anti")
     more = similar(keep(rest, "other-pairs"), docs, ranks, min_chars)
     best = equal.unionByName(found).unionByName(more).groupBy("id").agg(F.min(F.struct("earlier", "similarity")).alias("match"))
     return best.select("id.doc_id", "id.line_no", F.col("match.earlier.doc_id").alias("match_doc_id"), F.col("match.earlier.line_no").alias("match_line_no"), "match.similarity")

@@ -63,6 +63,22 @@ def test_short_lines_go_unless_spared(documents):
     assert found(min_chars=10) == {(2, 1)}
 
 
+def test_words_are_distinct_sorted_numbers_without_nulls(documents):
+    lines = line_dedup.lines_of(documents([(1, "b a  b c a b"), (2, "c b a"), (3, "a")]))
+    words = line_dedup.with_words(lines, line_dedup.word_ranks(lines))
+    assert not words.schema["words"].dataType.containsNull  # otherwise every number is sorted as an object
+    found = {row.doc_id: row.words for row in words.collect()}
+    assert found[1] == found[2] == sorted(set(found[1])) and len(found[1]) == 3
+    assert found[3][0] in found[1]
+
+
+def test_copies_of_a_line_stand_under_the_first_one(documents):
+    line = "a line of more than nine words that some texts repeat as it is"
+    rows = [(4, f"Own words\n{line}"), (2, line), (3, line), (3, line), (5, line.replace("some", "many")), (6, f"{line} here")]
+    found = {(r.doc_id, r.line_no): (r.match_doc_id, r.match_line_no, r.similarity) for r in repeated_lines(documents(rows)).collect()}
+    assert found == {(3, 0): (2, 0, 1.0), (4, 1): (2, 0, 1.0), (6, 0): (2, 0, 14 / 15)}
+
+
 def test_empty_table(documents):
     assert repeated_lines(documents([])).collect() == []
     assert drop_repeated_lines(documents([])).collect() == []
