@@ -137,8 +137,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     ranks = word_ranks(lines)
 
     # The words under which a line must meet a similar one; few words only meet as a whole.
+    # Short hashes take less room.  Where two words share one, more lines are compared and none is missed.
     prefix = F.slice("words", 1, (F.col("n_words") - F.ceil(F.col("n_words") * SIMILARITY - 1e-9) + 2).cast("int"))
-    prefix = F.when(F.col("n_words") <= FEW_WORDS, F.array(F.xxhash64("words"))).otherwise(prefix)
+    prefix = F.when(F.col("n_words") <= FEW_WORDS, F.array(F.hash("words"))).otherwise(F.transform(prefix, lambda word: F.hash(word)))
     text_key = [F.xxhash64("line").alias("text_key"), F.hash("line").alias("text_check")]
     lines = with_words(lines.select("doc_id", "line_no", "line", *text_key), ranks)
     lines = lines.select("doc_id", "line_no", "text_key", "text_check", "n_words", parity("words").alias("parity"), prefix.alias("prefix"))
